@@ -131,7 +131,8 @@ def start_dedup(feed: DataFrame, out_dir: str, checkpoint: str, delay: str = "30
 def late_flag(max_days: int = 35) -> F.Column:
     """Late: received more than ``max_days`` after the first day of the next month."""
     next_month = F.add_months(F.trunc("sales_month", "month"), 1)
-    deadline = F.date_add(next_month, max_days).cast("timestamp")
+    day = F.date_format(F.date_add(next_month, max_days), "yyyy-MM-dd")
+    deadline = F.to_timestamp(F.concat(day, F.lit("T00:00:00Z")))  # midnight UTC
     return F.col("received_at") > deadline
 
 
