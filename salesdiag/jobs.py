@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdiag.plans import coverage, deployment, diagnosis, feed, performance, quality, roster
+from salesdiag.plans import coverage, deployment, diagnosis, feed, performance, planning, quality, roster
 from salesdiag.sources import headers, sinks
 from salesdiag.sources.schema import conform_schema, read_table
 from salesdiag.sources.workbooks import decode_workbooks, ingest_workbooks, normalize_headers, workbook_scan
@@ -404,3 +404,17 @@ def streaming_dedup_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return spark.read.parquet(f"{out}/rows")
+
+
+# ------------------------------------------------------------ planning
+
+
+def territory_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proposed account moves that balance potential and workload per district."""
+    return planning.territory_rebalance(_raw(spark, tables_dir))
+
+
+def sales_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gradient-boosted model of the Q2 target scored on every line."""
+    scores, _ = planning.sales_regression(_raw(spark, tables_dir))
+    return scores
