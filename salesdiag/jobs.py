@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from salesdiag.plans import coverage, deployment, diagnosis, feed, performance, planning, quality, roster
 from salesdiag.sources import headers, sinks
 from salesdiag.sources.schema import conform_schema, read_table
-from salesdiag.sources.workbooks import decode_workbooks, ingest_workbooks, normalize_headers, workbook_scan
+from salesdiag.sources.workbooks import (
+    decode_workbooks,
+    ingest_workbooks,
+    normalize_headers,
+    unreadable_files,
+    workbook_scan,
+)
 from salesdiag.streaming import feed_stream
 
 BASE = "territory_rows"
@@ -418,3 +424,15 @@ def sales_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gradient-boosted model of the Q2 target scored on every line."""
     scores, _ = planning.sales_regression(_raw(spark, tables_dir))
     return scores
+
+
+def unreadable_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored files that are not readable workbooks, with the reason."""
+    return unreadable_files(decode_workbooks(_raw(spark, tables_dir, "workbook_files")))
+
+
+def workbook_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook rows held back by ingest: file, sheet row and the numeric
+    columns that held text."""
+    _, quarantine = ingest_workbooks(_raw(spark, tables_dir, "workbook_files"))
+    return quarantine

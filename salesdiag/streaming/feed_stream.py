@@ -64,21 +64,29 @@ def read_feed_stream(
 
 
 def _record_changes(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(frames))
-    received = rows["received_at"].astype("int64") // 1000
-    newest = rows.loc[received.idxmax()]
-    newest_us = int(received.max())
-    out = []
+    frames = list(frames)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    received = rows["received_at"].values.astype("datetime64[us]").astype("int64")
+    pos = int(received.argmax())
+    newest_us = int(received[pos])
+    mr = rows["mr_pos"].values[pos]
+    month = rows["sales_month"].values[pos]
+    amount = rows["amount"].values[pos]
+    amount = None if amount is None or amount != amount else float(amount)
     if state.exists:
         old_us, old_mr, old_month, old_amount = state.get
         if newest_us <= old_us:
             return
-        out.append((old_mr, old_month, -old_amount if old_amount == old_amount else None, -1))
-    amount = newest["amount"]
-    amount = None if pd.isna(amount) else float(amount)
-    out.append((newest["mr_pos"], newest["sales_month"], amount, 1))
-    state.update((newest_us, newest["mr_pos"], newest["sales_month"], amount))
-    yield pd.DataFrame(out, columns=["mr_pos", "sales_month", "amount", "records"])
+        out = {
+            "mr_pos": [old_mr, mr],
+            "sales_month": [old_month, month],
+            "amount": [None if old_amount is None else -old_amount, amount],
+            "records": [-1, 1],
+        }
+    else:
+        out = {"mr_pos": [mr], "sales_month": [month], "amount": [amount], "records": [1]}
+    state.update((newest_us, mr, month, amount))
+    yield pd.DataFrame(out)
 
 
 def monthly_changes(feed: DataFrame) -> DataFrame:

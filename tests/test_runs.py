@@ -85,3 +85,30 @@ def test_streaming_dedup_writes_each_row_once_across_restart(spark, sf0001, scra
         feed_stream.start_dedup(feed_stream.read_feed_stream(spark, landing), out, ckpt).awaitTermination()
     written = spark.read.parquet(out)
     assert rows_of(written) == rows_of(read_table(spark, sf0001, "monthly_actuals").distinct())
+
+
+def test_streaming_totals_with_versions_split_across_arrow_batches(spark, scratch, landing):
+    # Made-up feed: record 1 is sent, re-sent and restated within one batch;
+    # record 2 moves to another month when restated.
+    import datetime as dt
+
+    rows = [
+        (1, "M1", "H1", "B", dt.date(2024, 1, 1), 10.0, 1, dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 1), "b1"),
+        (1, "M1", "H1", "B", dt.date(2024, 1, 1), 10.0, 1, dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 1), "b1"),
+        (1, "M1", "H1", "B", dt.date(2024, 1, 1), -4.0, 1, dt.datetime(2024, 1, 5), dt.datetime(2024, 3, 1), "b2"),
+        (2, "M1", "H2", "B", dt.date(2024, 1, 1), 5.0, 1, dt.datetime(2024, 1, 6), dt.datetime(2024, 2, 2), "b1"),
+        (2, "M1", "H2", "B", dt.date(2024, 2, 1), 7.0, 1, dt.datetime(2024, 1, 6), dt.datetime(2024, 3, 2), "b2"),
+    ]
+    spark.createDataFrame(rows, feed_stream.FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/batch")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        q = feed_stream.start_monthly_totals(
+            feed_stream.read_feed_stream(spark, f"{landing}/batch"), f"{scratch}/changes", f"{scratch}/ckpt"
+        )
+        q.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
+    got = {(r.mr_pos, str(r.sales_month)): (r.amount, r.records) for r in feed_stream.monthly_totals(spark.read.parquet(f"{scratch}/changes")).collect()}
+    assert got == {("M1", "2024-01-01"): (-4.0, 1), ("M1", "2024-02-01"): (7.0, 1)}
