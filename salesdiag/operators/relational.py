@@ -5,10 +5,11 @@ Every operator is a lazy DataFrame transformation. The design rules:
 * Aggregate first, window later. Windows run only over aggregated summary rows
   (one per owner and place), never over base rows, so a very large owner or
   account cannot pile its raw rows into one task.
-* "First row per key" is a grouped ``min`` over a struct led by the row number.
-  It aggregates partially on the map side, so a key that holds a large share
-  of all rows is reduced before the shuffle instead of being sorted in one
-  window partition.
+* "First row per key" is a grouped ``min(row_id)`` with ``min_by(value,
+  row_id)`` (or a ``min`` over a struct led by the row number for text
+  values). It aggregates partially on the map side, so a key that holds a
+  large share of all rows is reduced before the shuffle instead of being
+  sorted in one window partition.
 * Grouping on columns that may be NULL drops those rows per aggregate, never
   once on the base table, because some totals include them.
 """
@@ -23,6 +24,12 @@ from pyspark.sql import functions as F
 from salesdiag.functions import all_not_null, measure, total
 
 
+# Column types whose aggregation buffers have a fixed width (hash-aggregatable).
+FIXED_WIDTH_TYPES = frozenset(
+    {"tinyint", "smallint", "int", "bigint", "float", "double", "boolean", "date", "timestamp", "timestamp_ntz"}
+)
+
+
 def require_columns(df: DataFrame, cols: Sequence[str], what: str = "input") -> None:
     """Fail with every missing column named, before any job is started."""
     have = set(df.columns)
@@ -64,6 +71,13 @@ def first_row_per_key(
     before the shuffle; ties on ``order_by`` fall to the remaining fields.
     """
     fields = [order_by] + [c for c in carry if c not in keys and c != order_by]
+    types = dict(df.dtypes)
+    if all(types[c] in FIXED_WIDTH_TYPES for c in fields):
+        # Fixed-width values: min and min_by keep hash aggregation.
+        aggs = [F.min(order_by).alias(order_by)] + [
+            F.min_by(F.col(c), F.col(order_by)).alias(c) for c in fields[1:]
+        ]
+        return df.groupBy(*keys).agg(*aggs).select(*keys, *fields)
     first = F.min(F.struct(*[F.col(c) for c in fields])).alias("_first")
     out = df.groupBy(*keys).agg(first)
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in fields])
@@ -120,10 +134,27 @@ def summed_with_first_rows(
     key part dropped). The potential is NULL when a group kept no first row,
     and 0.0 when it kept rows whose potential is missing.
     """
-    sales_sum = grouped_totals(df, keys, [sales])
-    firsts = first_row_per_key(df, dedup_keys, carry=list(keys) + [potential], order_by=order_by)
-    pot_sum = drop_null_keys(firsts, keys).groupBy(*keys).agg(total(potential).alias(potential))
-    return sales_sum.join(pot_sum, list(keys), "left")
+    # One hash aggregation over the base lines: per (group keys, dedup keys)
+    # the sales sum, the first row number and the potential on that row. All
+    # buffers are fixed-width, so the map side aggregates by hashing instead
+    # of sorting every line.
+    fine_keys = list(dict.fromkeys(list(keys) + list(dedup_keys)))
+    fine = df.groupBy(*fine_keys).agg(
+        F.sum(measure(sales)).alias("_sales"),
+        F.min(order_by).alias("_first"),
+        F.min_by(measure(potential), F.col(order_by)).alias("_pot"),
+    )
+    # The first line of a dedup key sits in its fine row with the smallest
+    # row number; a dedup key has one fine row per variant of the group keys.
+    won = F.col("_first") == F.min("_first").over(Window.partitionBy(*dedup_keys))
+    marked = fine.withColumn("_won", won)
+    return drop_null_keys(marked, keys).groupBy(*keys).agg(
+        F.coalesce(F.sum("_sales"), F.lit(0.0)).alias(sales),
+        F.when(
+            F.count(F.when(F.col("_won"), 1)) > 0,
+            F.coalesce(F.sum(F.when(F.col("_won"), F.col("_pot"))), F.lit(0.0)),
+        ).alias(potential),
+    )
 
 
 def number_rows(

@@ -169,7 +169,7 @@ def potential_conflicts(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
             F.max(pot).alias("max_potential"),
             F.count_distinct(pot).cast("long").alias("n_values"),
             F.count(F.lit(1)).alias("rows"),
-            F.min(F.struct(F.col("row_id"), pot.alias("p"))).alias("_first"),
+            F.min_by(pot, F.col("row_id")).alias("first_potential"),
         )
         .filter(F.col("n_values") >= 2)
     )
@@ -180,7 +180,7 @@ def potential_conflicts(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
         "max_potential",
         "n_values",
         "rows",
-        F.col("_first.p").alias("first_potential"),
+        "first_potential",
         "master_potential",
     )
 
