@@ -13,7 +13,7 @@ join: a global aggregate has exactly one row, so the broadcast size is fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesdiag.functions import flag, growth, measure, ratio, total
@@ -95,15 +95,15 @@ def span_deployment(
         distinct_count(member).alias("span_of_control"),
         total(measure_col).alias("_t"),
     )
-    per_code = per_pair.groupBy(code).agg(F.sum("_t").alias("productivity"))
-    bench = per_code.agg(
-        ratio(F.coalesce(F.sum("productivity"), F.lit(0.0)), F.count(F.col(code))).alias("_bench")
+    # The code's total over all its names (NULL names included) rides on each
+    # (code, name) row through a window over the small per-pair table.
+    with_total = per_pair.withColumn("productivity", F.sum("_t").over(Window.partitionBy(code)))
+    bench = per_pair.agg(
+        ratio(F.coalesce(F.sum("_t"), F.lit(0.0)), F.count_distinct(F.col(code))).alias("_bench")
     )
     lo, hi = span_range
-    rows = (
-        per_pair.filter(F.col(code).isNotNull() & F.col(name).isNotNull())
-        .join(per_code.filter(F.col(code).isNotNull()), code, "left")
-        .crossJoin(F.broadcast(bench))
+    rows = with_total.filter(F.col(code).isNotNull() & F.col(name).isNotNull()).crossJoin(
+        F.broadcast(bench)
     )
     span = F.col("span_of_control")
     return rows.select(
