@@ -27,14 +27,23 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def measure(c: str | Column) -> Column:
     """A double measure with NaN turned into NULL."""
-    c = col(c).cast("double")
-    return F.nanvl(c, F.lit(None).cast("double"))
+    if isinstance(c, str):
+        # One SQL expression is one call to the JVM instead of five.
+        return F.expr(f"nanvl(CAST({_quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE))")
+    return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
 
 
 def total(c: str | Column) -> Column:
     """Sum that skips NULL and NaN and is 0.0 when nothing is left."""
+    if isinstance(c, str):
+        q = _quoted(c)
+        return F.expr(f"coalesce(sum(nanvl(CAST({q} AS DOUBLE), CAST(NULL AS DOUBLE))), CAST(0 AS DOUBLE))")
     return F.coalesce(F.sum(measure(c)), F.lit(0.0))
 
 

@@ -4,6 +4,7 @@ inputs agree, approximations stay in bounds, the tree walk matches a direct
 walk, and report plans stay inside the JVM."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,4 +110,7 @@ def test_report_plans_have_no_python_and_no_unpartitioned_window(base):
     for r in diagnosis.REPORTS:
         plan = r.build(base)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-        assert "Window [" not in plan or "SinglePartition" not in plan
+        windows = [line for line in plan.splitlines() if "Window [" in line]
+        # A window node prints its partition keys as the second bracket group;
+        # an empty group would move all rows into one task.
+        assert all(not re.search(r"\], \[\](,|$)", line) for line in windows)
