@@ -91,7 +91,9 @@ def _record_changes(key, frames: Iterator[pd.DataFrame], state: GroupState) -> I
 
 def monthly_changes(feed: DataFrame) -> DataFrame:
     """Change log of (MR, month) contributions as record versions are replaced."""
-    return feed.groupBy("record_id").applyInPandasWithState(
+    # Only the columns the state function reads are converted for each record.
+    slim = feed.select("record_id", "mr_pos", "sales_month", "amount", "received_at")
+    return slim.groupBy("record_id").applyInPandasWithState(
         _record_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
