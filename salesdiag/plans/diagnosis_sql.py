@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the diagnosis registry, its exports and the
+"""DuckDB SQL restatements for the diagnosis registry, its exports and the
 views built on the reports (:mod:`salesdiag.plans.diagnosis`)."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""DuckDB reference queries for :mod:`salesdiag.plans.feed`, the roster and
+"""DuckDB SQL restatements for :mod:`salesdiag.plans.feed`, the roster and
 the streaming feed jobs (whose final results equal batch computations)."""
 
 from __future__ import annotations

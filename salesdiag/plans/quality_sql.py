@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the checks in :mod:`salesdiag.plans.quality`.
+"""DuckDB SQL restatements for the checks in :mod:`salesdiag.plans.quality`.
 
 Each restates a check with plain SQL over the stored tables so tests can
 compare it with the Spark plan.

@@ -1,6 +1,6 @@
-"""Small builders for the DuckDB reference queries kept beside each report.
+"""Small builders for the DuckDB SQL restatements kept beside each report.
 
-The reference queries restate each report with plain joins and sub-queries so
+The SQL restatements express each report with plain joins and sub-queries so
 that tests can compare the Spark plans with an independent formulation.
 """
 

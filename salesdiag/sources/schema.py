@@ -1,4 +1,4 @@
-"""Required-column contract of the base table and table loading."""
+"""Required columns of the base table, their types, and table loading."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with a reference query returns exactly the rows DuckDB computes
+"""Every job with an SQL restatement returns exactly the rows DuckDB computes
 from the same stored tables."""
 
 import duckdb
@@ -96,7 +96,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_sql_restatement(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     got = job(spark, folder)
