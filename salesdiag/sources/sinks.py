@@ -16,6 +16,7 @@ import os
 import sys
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pyarrow as pa
@@ -134,6 +135,7 @@ def write_reports(
     reports: Mapping[str, DataFrame],
     run_dir: str,
     only: Sequence[str] | None = None,
+    parallel: int = 4,
 ) -> list[str]:
     """Write the named reports that the run folder lacks; return those written.
 
@@ -143,8 +145,8 @@ def write_reports(
     marked complete when all reports exist.
     """
     make_dirs(spark, run_dir)
-    written = []
-    for name, df in reports.items():
+    todo = []
+    for name in reports:
         if only is not None and name not in only:
             continue
         final = f"{run_dir}/{name}"
@@ -152,11 +154,16 @@ def write_reports(
             if is_complete_dataset(spark, final):
                 continue
             rename(spark, final, f"{staging_dir(run_dir)}/discarded-{uuid.uuid4().hex}")
-        write_staged(spark, df, final)
-        written.append(name)
+        todo.append(name)
+    # Each report is its own Spark job; submitting them from a few threads lets
+    # the scheduler overlap small jobs instead of leaving executors idle.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo) or 1))) as pool:
+        futures = [pool.submit(write_staged, spark, reports[n], f"{run_dir}/{n}") for n in todo]
+        for f in futures:
+            f.result()
     if all(is_complete_dataset(spark, f"{run_dir}/{n}") for n in reports):
         touch(spark, f"{run_dir}/{COMPLETE_MARKER}")
-    return written
+    return todo
 
 
 def run_manifest(spark: SparkSession, run_dir: str, names: Sequence[str]) -> DataFrame:
