@@ -13,6 +13,7 @@ COLUMNS = (
     "hco_city_name hco_cd hco_potential_value lyq1_actual_sales lyq2_actual_sales tyq1_actual_sales "
     "tyq2_target r6m_actual_sales"
 ).split()
+# Made-up sales lines (codes, names and places are invented for the test).
 ROWS = [
     (1, "RM1", "DM1", "MR1", "Ann", "A", "G1", "P1", "A", "H1", 100, 10, 10, 10, 20, 30),
     (2, "RM1", "DM1", "MR1", "Ann", "A", "G1", "P1", "A", "H1", 100, 10, 10, 10, 20, 30),

@@ -23,6 +23,7 @@ RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationsh
 
 
 def hand_written() -> bytes:
+    """A made-up two-sheet workbook written as raw XML for the test."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr(
