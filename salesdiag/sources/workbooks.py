@@ -247,7 +247,7 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     headers = data_sheet_headers(decode_workbooks(files)).filter(F.col("header").isNotNull())
     headers = headers.withColumn(
         "header_trimmed", F.regexp_replace("header", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
-    )
+    ).checkpoint()  # decoded once for the collision check and the result
     clashes = (
         headers.groupBy("path", "header_trimmed")
         .count()
@@ -283,7 +283,9 @@ def ingest_workbooks(files: DataFrame, required: tuple[str, ...] = REQUIRED_COLU
     the offending columns. Fails, naming file and column, when a file's data
     sheet lacks a required column.
     """
-    decoded = decode_workbooks(files).filter(F.col("problem").isNull() & F.col("data_sheet"))
+    # Decoding is the costly step and both the column check and the row
+    # rebuild read its cells: decode once into a reliable checkpoint.
+    decoded = decode_workbooks(files).filter(F.col("problem").isNull() & F.col("data_sheet")).checkpoint()
     cells = decoded.withColumn("canon", _canonical_of(F.col("header"))).filter(
         F.col("canon").isNotNull()
     )
