@@ -210,9 +210,16 @@ def write_report(spark: SparkSession, tables_dir: str, display_name: str = "DM D
     return spark.read.parquet(out)
 
 
+def _diagnosis_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The eight reports from one line summary, checkpointed so the base lines
+    are scanned and shuffled once for all of them."""
+    summary = diagnosis.line_summary(_base(spark, tables_dir)).checkpoint()
+    return diagnosis.diagnosis_from_summary(summary)
+
+
 def full_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all eight reports into a new run folder; return the run manifest."""
-    reports = diagnosis.diagnosis(_raw(spark, tables_dir))
+    reports = _diagnosis_reports(spark, tables_dir)
     run_dir = f"{sinks.new_output_dir(spark, 'full_diagnosis')}/{sinks.run_folder_name(BASE)}"
     sinks.write_reports(spark, reports, run_dir)
     return sinks.run_manifest(spark, run_dir, list(reports))
@@ -220,14 +227,14 @@ def full_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_diagnosis(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
     """Finish a stopped diagnosis run folder; return the run manifest."""
-    reports = diagnosis.diagnosis(_raw(spark, tables_dir))
+    reports = _diagnosis_reports(spark, tables_dir)
     sinks.write_reports(spark, reports, run_dir)
     return sinks.run_manifest(spark, run_dir, list(reports))
 
 
 def write_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All eight reports into one xlsx workbook; return its sheet manifest."""
-    reports = diagnosis.diagnosis(_raw(spark, tables_dir))
+    reports = _diagnosis_reports(spark, tables_dir)
     path = f"{sinks.new_output_dir(spark, 'write_diagnosis')}/{sinks.run_folder_name(BASE)}.xlsx"
     sheets = [(r.display_name, reports[r.display_name], r.keys) for r in diagnosis.REPORTS]
     sinks.write_workbook(sheets, path)

@@ -116,11 +116,14 @@ def mr_city_coverage(df: DataFrame) -> DataFrame:
     )
 
 
-def dm_city_coverage(df: DataFrame) -> DataFrame:
+def dm_city_coverage(df: DataFrame, potential: str = POTENTIAL) -> DataFrame:
     """Per DM and served city: sales, account-de-duplicated potential, cities
-    covered, top cities, base-city alignment and cross-province work."""
+    covered, top cities, base-city alignment and cross-province work.
+
+    ``potential`` names the column holding each line's potential (a line
+    summary passes the potential of its first line)."""
     cov = territory_coverage(
-        df, "dm_pos", DM_KEYS, "hco_city_name", "dm_base_city_name", dedup_by=DM_DEDUP
+        df, "dm_pos", DM_KEYS, "hco_city_name", "dm_base_city_name", dedup_by=DM_DEDUP, potential=potential
     )
     crosses = F.col("dm_base_province_name") != F.col("hco_province_name")
     w = owner_window("dm_pos")
@@ -132,7 +135,7 @@ def dm_city_coverage(df: DataFrame) -> DataFrame:
         "hco_province_name",
         "hco_city_name",
         SALES,
-        POTENTIAL,
+        F.col(potential).alias(POTENTIAL),
         F.col("num_places").alias("num_cities_covered"),
         F.col("top_sales").alias("top_sales_city"),
         F.col("top_potential").alias("top_potential_city"),
@@ -142,12 +145,18 @@ def dm_city_coverage(df: DataFrame) -> DataFrame:
     )
 
 
-def rm_coverage(df: DataFrame) -> DataFrame:
+def rm_coverage(df: DataFrame, potential: str = POTENTIAL) -> DataFrame:
     """Per RM and served province: sales, de-duplicated potential, provinces
     covered, top provinces, base alignment, cross-province work and provinces
-    shared by two or more RMs."""
+    shared by two or more RMs (``potential`` as in :func:`dm_city_coverage`)."""
     cov = territory_coverage(
-        df, "rm_position_cd", RM_KEYS, "hco_province_name", "rm_base_province_name", dedup_by=RM_DEDUP
+        df,
+        "rm_position_cd",
+        RM_KEYS,
+        "hco_province_name",
+        "rm_base_province_name",
+        dedup_by=RM_DEDUP,
+        potential=potential,
     )
     crosses = F.col("rm_base_province_name") != F.col("hco_province_name")
     w = owner_window("rm_position_cd")
@@ -159,7 +168,7 @@ def rm_coverage(df: DataFrame) -> DataFrame:
         "rm_base_province_name",
         "hco_province_name",
         SALES,
-        POTENTIAL,
+        F.col(potential).alias(POTENTIAL),
         F.col("num_places").alias("num_provinces_covered"),
         F.col("top_sales").alias("top_sales_province"),
         F.col("top_potential").alias("top_potential_province"),

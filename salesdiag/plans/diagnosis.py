@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesdiag.functions import flag
+from salesdiag.functions import flag, measure
 from salesdiag.operators import number_rows
 from salesdiag.plans import coverage, deployment, performance
 from salesdiag.sources.schema import conform_schema
@@ -112,19 +112,71 @@ def diagnosis(df: DataFrame) -> dict[str, DataFrame]:
     return {r.display_name: r.build(base) for r in REPORTS}
 
 
+# Group keys of the line summary: every key any report groups or de-duplicates by.
+SUMMARY_KEYS: tuple[str, ...] = tuple(
+    dict.fromkeys(
+        coverage.MR_KEYS
+        + coverage.DM_KEYS
+        + coverage.RM_KEYS
+        + coverage.DM_DEDUP
+        + coverage.RM_DEDUP
+        + ("mr_pos", "dm_pos", "rm_position_cd", "pt_group", "hco_cd")
+    )
+)
+SUMMED = (
+    "r6m_actual_sales",
+    "lyq1_actual_sales",
+    "lyq2_actual_sales",
+    "tyq1_actual_sales",
+    "tyq2_target",
+    "hco_potential_value",
+)
+FIRST_POTENTIAL = "first_potential"
+
+
+def line_summary(base: DataFrame) -> DataFrame:
+    """One row per distinct combination of all report keys and the account.
+
+    Carries the measures summed (NULL when all are missing), the first row
+    number and the potential on that row. Every report of the diagnosis
+    gives the same rows from this summary as from the lines, because sums add
+    up, distinct counts only see key columns, and the first line of an
+    account lies in the summary row with the smallest first row number.
+    """
+    return base.groupBy(*SUMMARY_KEYS).agg(
+        *[F.sum(measure(m)).alias(m) for m in SUMMED],
+        F.min("row_id").alias("row_id"),
+        F.min_by(measure("hco_potential_value"), F.col("row_id")).alias(FIRST_POTENTIAL),
+    )
+
+
+def diagnosis_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
+    """All eight reports, in order, from a :func:`line_summary`."""
+    out = {}
+    for r in REPORTS:
+        if r.build in (coverage.dm_city_coverage, coverage.rm_coverage):
+            out[r.display_name] = r.build(summary, potential=FIRST_POTENTIAL)
+        else:
+            out[r.display_name] = r.build(summary)
+    return out
+
+
 def result_name(display_name: str) -> str:
     """Dataset name of an exported report: ``DM Deployment`` -> ``DM_Deployment_result``."""
     return display_name.replace(" ", "_") + "_result"
 
 
 def diagnosis_summary(df: DataFrame) -> DataFrame:
-    """Rows and 'Yes' rows ('Y' for personnel deployment) per report and flag."""
-    base = conform_schema(df)
+    """Rows and 'Yes' rows ('Y' for personnel deployment) per report and flag.
+
+    All reports come from one line summary, so the single plan shuffles the
+    base lines once and reuses that exchange in every branch."""
+    reports = diagnosis_from_summary(line_summary(conform_schema(df)))
     parts = []
     for r in REPORTS:
         if not r.flags:
             continue
-        rep = r.build(base)
+        rep = reports[r.display_name]
         counts = rep.agg(
             F.count(F.lit(1)).alias("row_count"),
             *[F.count(F.when(F.col(f) == r.yes, 1)).alias(f) for f in r.flags],
