@@ -169,9 +169,10 @@ def result_name(display_name: str) -> str:
 def diagnosis_summary(df: DataFrame) -> DataFrame:
     """Rows and 'Yes' rows ('Y' for personnel deployment) per report and flag.
 
-    All reports come from one line summary, so the single plan shuffles the
-    base lines once and reuses that exchange in every branch."""
-    reports = diagnosis_from_summary(line_summary(conform_schema(df)))
+    All reports come from one line summary written to a reliable checkpoint
+    (this runs one job when called), so the base lines are scanned and
+    shuffled once instead of once per report branch."""
+    reports = diagnosis_from_summary(line_summary(conform_schema(df)).checkpoint())
     parts = []
     for r in REPORTS:
         if not r.flags:
