@@ -443,3 +443,20 @@ def workbook_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     columns that held text."""
     _, quarantine = ingest_workbooks(_raw(spark, tables_dir, "workbook_files"))
     return quarantine
+
+
+def off_portfolio_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peer groups selling brands the brand master does not list for them."""
+    return quality.off_portfolio_lines(_raw(spark, tables_dir), _raw(spark, tables_dir, "product_brands"))
+
+
+def territory_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district: potential spread per representative before and after the
+    proposed rebalancing, and the number of moves."""
+    return planning.territory_balance(planning.territory_rebalance(_raw(spark, tables_dir)))
+
+
+def sales_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the sales model next to predicting the mean."""
+    _, metrics = planning.sales_regression(_raw(spark, tables_dir))
+    return metrics

@@ -308,3 +308,33 @@ def hospital_pareto(df: DataFrame, owner: str = "dm_pos", share: float = 0.8) ->
         k80.cast("long").alias("accounts_for_80"),
         ratio(k80, "accounts").alias("share"),
     )
+
+
+def off_portfolio_lines(rows: DataFrame, brands: DataFrame) -> DataFrame:
+    """Lines sold by a peer group the brand master does not list for the brand.
+
+    Lines are first reduced to one row per (peer group, brand), since the test
+    depends on those two values only; the reduced rows are then matched with
+    the brand master. Brands missing from the master are reported with
+    ``known_brand`` false.
+    """
+    per_pair = (
+        rows.filter(F.col("pt_group").isNotNull() & F.col("product_cd").isNotNull())
+        .groupBy("pt_group", "product_cd")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            distinct_count("mr_pos").alias("mrs"),
+            total("r6m_actual_sales").alias("r6m_actual_sales"),
+        )
+    )
+    master = brands.select("product_cd", "pt_groups", F.lit(True).alias("known_brand"))
+    joined = per_pair.join(master, "product_cd", "left")
+    listed = F.coalesce(F.array_contains("pt_groups", F.col("pt_group")), F.lit(False))
+    return joined.filter(~listed).select(
+        "pt_group",
+        "product_cd",
+        "lines",
+        "mrs",
+        "r6m_actual_sales",
+        F.coalesce("known_brand", F.lit(False)).alias("known_brand"),
+    )

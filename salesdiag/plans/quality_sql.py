@@ -165,3 +165,14 @@ SELECT dm_pos, accounts, total_potential,
        {div("(CASE WHEN total_potential <= 0 THEN 0 ELSE COALESCE(k80, accounts) END)", "accounts")} AS share
 FROM g
 """
+
+OFF_PORTFOLIO_LINES_SQL = f"""
+WITH p AS (
+  SELECT pt_group, product_cd, COUNT(*) AS lines, COUNT(DISTINCT mr_pos) AS mrs,
+         {tot("r6m_actual_sales")} AS r6m_actual_sales
+  FROM territory_rows WHERE pt_group IS NOT NULL AND product_cd IS NOT NULL
+  GROUP BY pt_group, product_cd)
+SELECT p.pt_group, p.product_cd, lines, mrs, r6m_actual_sales, b.product_cd IS NOT NULL AS known_brand
+FROM p LEFT JOIN product_brands b ON p.product_cd = b.product_cd
+WHERE NOT COALESCE(list_contains(b.pt_groups, p.pt_group), FALSE)
+"""

@@ -76,3 +76,16 @@ def test_incremental_refresh_after_removed_lines(spark, rows):
     old_base, new_base = conform_schema(rows), conform_schema(new_rows)
     rm = incremental.refresh_rm_coverage(coverage.rm_coverage(old_base), new_base, changed)
     assert rows_of(rm) == rows_of(coverage.rm_coverage(new_base))
+
+
+def test_off_portfolio_lines_flags_unlisted_and_unknown_brands(spark):
+    # Made-up lines and brand master: G1 may sell A only; brand Z is unknown.
+    from salesdiag.plans import quality
+
+    rows = spark.createDataFrame(
+        [("M1", "G1", "A", 1.0), ("M1", "G1", "B", 2.0), ("M2", "G1", "B", 3.0), ("M3", "G2", "Z", 4.0), ("M4", None, "B", 5.0)],
+        "mr_pos string, pt_group string, product_cd string, r6m_actual_sales double",
+    )
+    brands = spark.createDataFrame([("A", ["G1"]), ("B", ["G2"])], "product_cd string, pt_groups array<string>")
+    got = {(r.pt_group, r.product_cd): (r.lines, r.mrs, r.r6m_actual_sales, r.known_brand) for r in quality.off_portfolio_lines(rows, brands).collect()}
+    assert got == {("G1", "B"): (2, 2, 5.0, True), ("G2", "Z"): (1, 1, 4.0, False)}
