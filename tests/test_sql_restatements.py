@@ -65,6 +65,7 @@ CASES = {
     "pharmacy_rollup": (jobs.pharmacy_rollup, quality_sql.PHARMACY_ROLLUP_SQL),
     "potential_decile_recompute": (jobs.potential_decile_recompute, quality_sql.POTENTIAL_DECILE_RECOMPUTE_SQL),
     "hospital_pareto": (jobs.hospital_pareto, quality_sql.HOSPITAL_PARETO_SQL),
+    "off_portfolio_lines": (jobs.off_portfolio_lines, quality_sql.OFF_PORTFOLIO_LINES_SQL),
     "feed_latest_restatement": (jobs.feed_latest_restatement, feed_sql.FEED_LATEST_RESTATEMENT_SQL),
     "monthly_rollup_to_base": (jobs.monthly_rollup_to_base, feed_sql.MONTHLY_ROLLUP_TO_BASE_SQL),
     "r6m_rolling": (jobs.r6m_rolling, feed_sql.R6M_ROLLING_SQL),
