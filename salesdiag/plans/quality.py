@@ -149,12 +149,21 @@ def hospital_enrichment(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 
 def orphan_hospital_rows(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Account codes on base rows that the master lacks (NULL is one group)."""
-    orphans = rows.join(hospitals.select("hco_cd"), "hco_cd", "left_anti")
+    """Account codes on base rows that the master lacks (NULL is one group).
+
+    Lines are reduced to (account, MR) pairs before the anti join, so an
+    account holding a large share of all lines is aggregated map-side rather
+    than shuffled line by line into one join task.
+    """
+    pairs = rows.groupBy("hco_cd", "mr_pos").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(measure("r6m_actual_sales")).alias("_s"),
+    )
+    orphans = pairs.join(hospitals.select("hco_cd"), "hco_cd", "left_anti")
     return orphans.groupBy("hco_cd").agg(
-        F.count(F.lit(1)).alias("rows"),
-        total("r6m_actual_sales").alias("r6m_actual_sales"),
-        distinct_count("mr_pos").alias("mrs"),
+        F.sum("_n").cast("long").alias("rows"),
+        F.coalesce(F.sum("_s"), F.lit(0.0)).alias("r6m_actual_sales"),
+        F.count("mr_pos").cast("long").alias("mrs"),
     )
 
 
