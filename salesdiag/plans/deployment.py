@@ -7,8 +7,8 @@
 * ``span_of_control``: distinct direct reports at every hierarchy level.
 * ``overall_benchmarks``: the whole-table figures these reports compare with.
 
-Whole-table benchmarks are one-row aggregates attached with a broadcast cross
-join: a global aggregate has exactly one row, so the broadcast size is fixed.
+Whole-table benchmarks are one-row aggregates used as scalar subqueries: each
+is computed once and compared as a value, without a join.
 """
 
 from __future__ import annotations
@@ -45,11 +45,14 @@ def segment_deployment(df: DataFrame, segment: str = "hco_province_name") -> Dat
         F.coalesce(F.sum(F.when(seg_known, F.col(TARGET))), F.lit(0.0)).alias("_t"),
         F.coalesce(F.sum(F.when(seg_known, F.col("mr_pos"))), F.lit(0)).alias("_n"),
         F.coalesce(F.sum(PRIOR), F.lit(0.0)).alias("_p"),
-    ).select(
-        (ratio("_t", "_n") * 4).alias("_overall_productivity"),
-        growth("_t", "_p").alias("_overall_growth"),
     )
-    out = stats.filter(seg_known).crossJoin(F.broadcast(overall))
+    # One-row benchmarks enter as scalar subqueries: computed once, no join.
+    levels = overall.select(
+        F.struct((ratio("_t", "_n") * 4).alias("p"), growth("_t", "_p").alias("g"))
+    ).scalar()
+    # Bound to one column so the subquery is planned once.
+    out = stats.filter(seg_known).withColumn("_overall", levels)
+    overall_productivity, overall_growth = F.col("_overall.p"), F.col("_overall.g")
     productivity = ratio(TARGET, "mr_pos") * 4
     growth_rate = growth(TARGET, PRIOR)
     return out.select(
@@ -60,7 +63,7 @@ def segment_deployment(df: DataFrame, segment: str = "hco_province_name") -> Dat
         productivity.alias("productivity"),
         growth_rate.alias("growth_rate"),
         flag(
-            (productivity < F.col("_overall_productivity")) & (growth_rate < F.col("_overall_growth")),
+            (productivity < overall_productivity) & (growth_rate < overall_growth),
             "Y",
             "N",
         ).alias("violation"),
@@ -99,12 +102,10 @@ def span_deployment(
     # (code, name) row through a window over the small per-pair table.
     with_total = per_pair.withColumn("productivity", F.sum("_t").over(Window.partitionBy(code)))
     bench = per_pair.agg(
-        ratio(F.coalesce(F.sum("_t"), F.lit(0.0)), F.count_distinct(F.col(code))).alias("_bench")
-    )
+        ratio(F.coalesce(F.sum("_t"), F.lit(0.0)), F.count_distinct(F.col(code)))
+    ).scalar()
     lo, hi = span_range
-    rows = with_total.filter(F.col(code).isNotNull() & F.col(name).isNotNull()).crossJoin(
-        F.broadcast(bench)
-    )
+    rows = with_total.filter(F.col(code).isNotNull() & F.col(name).isNotNull())
     span = F.col("span_of_control")
     return rows.select(
         code,
@@ -113,7 +114,7 @@ def span_deployment(
         flag(span.between(lo, hi)).alias("span_range_check"),
         "productivity",
         flag(
-            (span < low_span) & (F.col("productivity") < F.lit(floor) * F.col("_bench"))
+            (span < low_span) & (F.col("productivity") < F.lit(floor) * bench)
         ).alias("violation"),
     )
 
@@ -190,9 +191,9 @@ def overall_benchmarks(df: DataFrame) -> DataFrame:
         df.filter(F.col("hco_province_name").isNotNull())
         .groupBy("hco_province_name")
         .agg(distinct_count("mr_pos").alias("n"))
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("province_headcount"))
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long"))
     )
-    return whole.crossJoin(F.broadcast(heads)).select(
+    return whole.withColumn("province_headcount", heads.scalar()).select(
         "total_target",
         "total_prior_q2",
         "distinct_dms",

@@ -53,9 +53,6 @@ def _period_sum(cond: F.Column) -> F.Column:
     return F.coalesce(F.sum(F.when(cond, measure("amount"))), F.lit(0.0))
 
 
-QUARTERS = {1: ((1,), (3,)), 2: ((4,), (6,)), 3: ((7,), (9,)), 4: ((10,), (12,))}
-
-
 def _quarter(year: int, q: int) -> F.Column:
     first = 3 * (q - 1) + 1
     return _in_months((year, first), (year, first + 2))
@@ -73,13 +70,6 @@ def monthly_rollup_to_base(feed: DataFrame, last_year: int = 2023, this_year: in
     return cur.groupBy("mr_pos", "hco_cd", "product_cd").agg(*aggs)
 
 
-def month_calendar(spark, first: _dt.date, last: _dt.date) -> DataFrame:
-    """One row per month start from ``first`` to ``last`` (a fixed, small table)."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("sales_month")
-    )
-
-
 def r6m_rolling(feed: DataFrame, first: _dt.date = _dt.date(2023, 1, 1), last: _dt.date = _dt.date(2024, 9, 1)) -> DataFrame:
     """Monthly and rolling six-month sales per MR over a fixed month range."""
     cur = feed_latest_restatement(feed).filter(F.col("mr_pos").isNotNull())
@@ -88,9 +78,8 @@ def r6m_rolling(feed: DataFrame, first: _dt.date = _dt.date(2023, 1, 1), last: _
         .groupBy("mr_pos", "sales_month")
         .agg(total("amount").alias("month_amount"))
     )
-    mrs = cur.select("mr_pos").distinct()
-    calendar = month_calendar(feed.sparkSession, first, last)
-    grid = mrs.crossJoin(F.broadcast(calendar))
+    months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    grid = cur.select("mr_pos").distinct().select("mr_pos", F.explode(months).alias("sales_month"))
     filled = grid.join(monthly, ["mr_pos", "sales_month"], "left").withColumn(
         "month_amount", F.coalesce("month_amount", F.lit(0.0))
     )

@@ -183,8 +183,8 @@ def sales_regression(df: DataFrame, label: str = "tyq2_target", max_iter: int =
     scored = model.transform(data).select(
         "row_id", "label", "prediction", (F.col("_fold") >= 8).alias("held_out")
     )
-    mean = train.agg(F.avg("label").alias("m"))
-    test = scored.filter(F.col("held_out") & F.col("label").isNotNull()).crossJoin(F.broadcast(mean))
+    mean = train.agg(F.avg("label")).scalar()
+    test = scored.filter(F.col("held_out") & F.col("label").isNotNull()).withColumn("m", mean)
     metrics = test.agg(
         F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse"),
         F.sqrt(F.avg((F.col("m") - F.col("label")) ** 2)).alias("baseline_rmse"),

@@ -274,14 +274,14 @@ def potential_decile_recompute(hospitals: DataFrame) -> DataFrame:
         F.col("hco_potential_value").isNotNull()
     )
     numbered = number_rows(valued, ["hco_potential_value", "hco_cd"], "_i")
-    n = valued.agg(F.count(F.lit(1)).alias("_n"))
-    decile = F.ceil(F.lit(10) * F.col("_i") / F.col("_n")).cast("int")
-    return numbered.crossJoin(F.broadcast(n)).select(
+    n = valued.agg(F.count(F.lit(1))).scalar()
+    decile = F.ceil(F.lit(10) * F.col("_i") / n).cast("int")
+    return numbered.withColumn("_decile", decile).select(
         "hco_cd",
         "hco_potential_value",
-        decile.alias("decile"),
+        F.col("_decile").alias("decile"),
         F.col("source_decile").cast("long"),
-        (F.col("source_decile").isNull() | (F.col("source_decile") != decile)).alias("changed"),
+        (F.col("source_decile").isNull() | (F.col("source_decile") != F.col("_decile"))).alias("changed"),
     )
 
 
