@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesdiag.functions import flag, growth, ratio, total
+from salesdiag.functions import flag, growth, measure, ratio, total
 from salesdiag.operators import distinct_count, grouped_totals, require_columns
 from salesdiag.plans.sqltext import div, tot, yes
 
@@ -88,9 +88,17 @@ def peer_performance(df: DataFrame, metrics: DataFrame) -> DataFrame:
     return rows.select(*out)
 
 
+def mr_group_sums(df: DataFrame) -> DataFrame:
+    """The four measures summed per (MR code, MR name, peer group), NULL keys
+    kept. MR totals, memberships and group metrics all come out of it exactly:
+    sums add up and distinct counts only see key columns."""
+    return df.groupBy("mr_pos", "mr_name", "pt_group").agg(*[F.sum(measure(m)).alias(m) for m in MEASURES])
+
+
 def mr_performance(df: DataFrame) -> DataFrame:
     """MR performance against the peer-group metrics of the same input."""
-    return peer_performance(df, pt_group_metrics(df))
+    sums = mr_group_sums(df)
+    return peer_performance(sums, pt_group_metrics(sums))
 
 
 def largest_region(df: DataFrame) -> DataFrame:
