@@ -28,3 +28,37 @@ def test_first_row_per_key_keeps_smallest_row_number(spark):
     text = {(r.a, r.b): (r.row_id, r.note) for r in first_row_per_key(df, ["a", "b"], ["note", "val"]).collect()}
     assert text == {("x", None): (2, "early"), (None, None): (1, "n0")}
     assert df.groupBy("a", "b").agg(F.min("row_id")).count() == 2
+
+
+def test_tree_walk_reports_ok_orphan_and_cycle_chains(spark):
+    # Made-up roster: A is the top, B and C report up to it, D points to a
+    # missing X, and E and F point at each other.
+    import datetime as dt
+
+    from salesdiag.plans import roster
+
+    day = dt.date(2024, 1, 1)
+    stamp = dt.datetime(2024, 1, 1)
+    rows = [
+        ("A", "AD", None),
+        ("B", "RM", "A"),
+        ("C", "DM", "B"),
+        ("D", "DM", "X"),
+        ("E", "DM", "F"),
+        ("F", "RM", "E"),
+    ]
+    df = spark.createDataFrame(
+        [(code, level, parent, None, None, None, None, None, day, None, stamp) for code, level, parent in rows],
+        "position_cd string, position_level string, parent_position_cd string, holder_name string, "
+        "base_province_name string, base_city_name string, pt_group string, region string, "
+        "valid_from date, valid_to date, updated_at timestamp",
+    )
+    got = {r.position_cd: (r.status, r.root_cd, r.depth, r.path) for r in roster.org_tree_paths(df, dt.date(2024, 9, 30)).collect()}
+    assert got == {
+        "A": ("ok", "A", 0, ["A"]),
+        "B": ("ok", "A", 1, ["A", "B"]),
+        "C": ("ok", "A", 2, ["A", "B", "C"]),
+        "D": ("orphan", "X", 1, ["X", "D"]),
+        "E": ("cycle", None, None, None),
+        "F": ("cycle", None, None, None),
+    }
