@@ -112,3 +112,23 @@ def test_streaming_totals_with_versions_split_across_arrow_batches(spark, scratc
         spark.conf.set(key, before)
     got = {(r.mr_pos, str(r.sales_month)): (r.amount, r.records) for r in feed_stream.monthly_totals(spark.read.parquet(f"{scratch}/changes")).collect()}
     assert got == {("M1", "2024-01-01"): (-4.0, 1), ("M1", "2024-02-01"): (7.0, 1)}
+
+
+def test_late_quarantine_survives_restart(spark, sf0001, scratch, landing):
+    staged = f"{scratch}/staged"
+    _split_feed(f"{sf0001}/monthly_actuals.parquet", staged, 2)
+    out, ckpt = f"{scratch}/split", f"{scratch}/ckpt"
+    for i in range(2):
+        os.rename(f"{staged}/part-{i:03d}.parquet", f"{landing}/part-{i:03d}.parquet")
+        for q in feed_stream.start_late_split(feed_stream.read_feed_stream(spark, landing), out, ckpt):
+            q.awaitTermination()
+    got = feed_stream.late_summary(spark.read.parquet(f"{out}/on_time"), spark.read.parquet(f"{out}/quarantine"))
+    rows = read_table(spark, sf0001, "monthly_actuals").distinct().withColumn("_late", feed_stream.late_flag(35))
+    amt = F.coalesce(F.col("amount"), F.lit(0.0))
+    want = rows.groupBy("sales_month").agg(
+        F.count(F.when(~F.col("_late"), 1)).cast("long").alias("on_time_rows"),
+        F.count(F.when(F.col("_late"), 1)).cast("long").alias("late_rows"),
+        F.coalesce(F.sum(F.when(~F.col("_late"), amt)), F.lit(0.0)).alias("on_time_amount"),
+        F.coalesce(F.sum(F.when(F.col("_late"), amt)), F.lit(0.0)).alias("late_amount"),
+    )
+    assert rows_of(got) == rows_of(want)
