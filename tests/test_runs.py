@@ -132,3 +132,23 @@ def test_late_quarantine_survives_restart(spark, sf0001, scratch, landing):
         F.coalesce(F.sum(F.when(F.col("_late"), amt)), F.lit(0.0)).alias("late_amount"),
     )
     assert rows_of(got) == rows_of(want)
+
+
+def test_upserts_are_idempotent_and_order_free(spark, sf001):
+    from salesdiag.plans import roster
+
+    feed_rows = read_table(spark, sf001, "monthly_actuals")
+    once = feed.feed_latest_restatement(feed_rows)
+    # Re-delivering every batch into the current-version table changes nothing.
+    again = feed.merge_current(feed.latest_versions(feed_rows), feed_rows)
+    assert rows_of(again) == rows_of(once)
+    assert rows_of(feed.feed_latest_restatement(feed_rows.unionByName(feed_rows).repartition(5))) == rows_of(once)
+
+    lines = read_table(spark, sf001, "territory_rows")
+    current, _ = feed.base_extract_upsert(lines)
+    rerun, _ = feed.base_extract_upsert(lines.unionByName(lines).repartition(7))
+    assert rows_of(rerun) == rows_of(current)
+
+    positions = read_table(spark, sf001, "positions")
+    history = roster.roster_upsert(positions)
+    assert rows_of(roster.roster_upsert(positions.unionByName(positions).repartition(3))) == rows_of(history)
