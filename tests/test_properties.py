@@ -114,3 +114,21 @@ def test_report_plans_have_no_python_and_no_unpartitioned_window(base):
         # A window node prints its partition keys as the second bracket group;
         # an empty group would move all rows into one task.
         assert all(not re.search(r"\], \[\](,|$)", line) for line in windows)
+
+
+def test_reports_correct_when_one_account_holds_a_third_of_lines(spark, sf001, scratch):
+    # Built for the test: every third line is moved onto one account.
+    import duckdb
+
+    from conftest import norm
+    from salesdiag.plans import coverage as cov
+
+    rows = read_table(spark, sf001, "territory_rows")
+    hot = rows.withColumn("hco_cd", F.when(F.col("row_id") % 3 == 0, F.lit("HOT")).otherwise(F.col("hco_cd")))
+    hot.write.parquet(f"{scratch}/territory_rows.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW territory_rows AS SELECT * FROM read_parquet('{scratch}/territory_rows.parquet/*.parquet')")
+    base = conform_schema(read_table(spark, scratch, "territory_rows"))
+    for build, sql in ((cov.dm_city_coverage, cov.DM_CITY_COVERAGE_SQL), (cov.rm_coverage, cov.RM_COVERAGE_SQL)):
+        want = sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+        assert rows_of(build(base)) == want
