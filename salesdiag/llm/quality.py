@@ -54,6 +54,7 @@ def laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     repeats = np.zeros(len(runs), bool)
     for lag in LAGS:
         repeats[lag:] |= runs[lag:] == runs[:-lag]
+    repeats &= data[:-8] > 0
     return data[:-8] + repeats * np.int16(256), (np.cumsum(spans) - spans) // STRIDE
 
 

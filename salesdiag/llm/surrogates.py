@@ -47,7 +47,8 @@ ENTITY = re.compile(
 )
 CAPITAL, SMALL = "A-ZÀ-ÖØ-ÞА-Я", "a-zß-öø-ÿа-яё"
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora".split()
-PERSON = re.compile(rf"\b([{CAPITAL}][{SMALL}]+)(?:\.? )(?:([{CAPITAL}]\.) )?([{CAPITAL}][{SMALL}]+(?:-[{CAPITAL}][{SMALL}]+)?)\b")
+# A look-ahead, so that a title, a given and a family name form two pairs.
+PERSON = re.compile(rf"\b(?=([{CAPITAL}][{SMALL}]+)\.? (?:[{CAPITAL}]\. )?([{CAPITAL}][{SMALL}]+(?:-[{CAPITAL}][{SMALL}]+)?)\b)")
 SIGNS = re.compile(r"[0-9@]")
 
 
@@ -153,7 +154,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
         if m[1] in LISTED or m[1] in TITLES:
             if m[1] in LISTED:
                 names[m[1]] = "given"
-            names[m[3]] = "given" if m[3] in LISTED else "family"
+            names[m[2]] = "given" if m[2] in LISTED else "family"
     if names:
         either = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
         taken = found.copy()
