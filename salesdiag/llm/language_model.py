@@ -151,7 +151,7 @@ def score_documents(docs: DataFrame, listed_words: int = 1 << 17, first_document
 
     sample = learned.filter(F.length("text") < 100_000).orderBy(F.xxhash64("doc_id")).limit(first_documents).select("text").toArrow()
     first = [words.read(t)[1] for t in sample.column("text").to_pylist()]
-    net = rnn.train(rnn.new_net(words.frequent, words.rest), first, first_updates, passes=3)
+    net = rnn.train(rnn.new_net(words.frequent, words.rest), first, first_updates, passes=3, width=64)
     vocabulary = spark.sparkContext.broadcast(words)
     net = spark.sparkContext.broadcast(averaged_training(learned, vocabulary, spark.sparkContext.broadcast(net)))
 

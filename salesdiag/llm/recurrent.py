@@ -13,10 +13,10 @@ import heapq
 
 import numpy as np
 
-PER_CLASS, WORD_CLASSES, ENDING_CLASSES = 64, 32, 96
+PER_CLASS, WORD_CLASSES, ENDING_CLASSES = 64, 16, 64
 FREQUENT = PER_CLASS * WORD_CLASSES
 CLASSES = WORD_CLASSES + ENDING_CLASSES
-STATE = 32
+STATE = 24
 
 Net = dict[str, np.ndarray]
 
@@ -60,12 +60,33 @@ def lanes(texts: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def softmax(x: np.ndarray) -> np.ndarray:
+    """Of each column, in place."""
+    x -= x.max(0)
+    np.exp(x, out=x)
+    x /= x.sum(0)
+    return x
+
+
+def log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the softmax of each column at one place. Changes ``x``."""
+    x -= x.max(0)
+    own = x[chosen, np.arange(len(chosen))]
+    return own - np.log(np.exp(x, out=x).sum(0))
+
+
+def weighed(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """One column of sums for each state. Columns make the sums over classes fast."""
+    x = weights.T @ states.T
+    x += bias[:, None]
+    return x
 
 
 def class_of(tokens: np.ndarray) -> np.ndarray:
@@ -90,7 +111,9 @@ def run_window(net: Net, before: np.ndarray, fresh: np.ndarray, state: np.ndarra
         own = state @ net["state"]
         gates = sigmoid(given[t, :, : 2 * STATE] + own[:, : 2 * STATE])
         stay, reset = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(given[t, :, 2 * STATE :] + reset * own[:, 2 * STATE :])
+        new = reset * own[:, 2 * STATE :]
+        new += given[t, :, 2 * STATE :]
+        np.tanh(new, out=new)
         if keep is not None:
             keep.append((state, own[:, 2 * STATE :], stay, reset, new))
         state = new + stay * (state - new)
@@ -100,10 +123,9 @@ def run_window(net: Net, before: np.ndarray, fresh: np.ndarray, state: np.ndarra
 
 def log_chances(net: Net, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Natural log probability of each token: of its class, and of a frequent word in it."""
-    out = log_softmax(states @ net["class"] + net["class_bias"])[np.arange(len(tokens)), class_of(tokens)]
+    out = log_share(weighed(states, net["class"], net["class_bias"]), class_of(tokens))
     for c, rows in by_class(tokens):
-        words = log_softmax(states[rows] @ net["word"][c] + net["word_bias"][c])
-        out[rows] += words[np.arange(len(rows)), tokens[rows] % PER_CLASS]
+        out[rows] += log_share(weighed(states[rows], net["word"][c], net["word_bias"][c]), tokens[rows] % PER_CLASS)
     return out
 
 
@@ -120,7 +142,7 @@ def windows(texts: list[np.ndarray], width: int, length: int):
         yield text[a : a + length], flat[at[a : a + length]], before[a : a + length], fresh[a : a + length]
 
 
-def log_likelihoods(net: Net, texts: list[np.ndarray], width: int = 512, length: int = 32) -> np.ndarray:
+def log_likelihoods(net: Net, texts: list[np.ndarray], width: int = 256, length: int = 32) -> np.ndarray:
     """Natural log likelihood of each complete text (arrays of tokens, the end last)."""
     out = np.zeros(len(texts))
     if not texts:
@@ -134,7 +156,7 @@ def log_likelihoods(net: Net, texts: list[np.ndarray], width: int = 512, length:
     return out
 
 
-def train(net: Net, texts: list[np.ndarray], updates: int | None = None, passes: int = 1, width: int = 64, length: int = 20, rate: float = 0.05) -> Net:
+def train(net: Net, texts: list[np.ndarray], updates: int | None = None, passes: int = 1, width: int = 256, length: int = 24, rate: float = 0.05) -> Net:
     """Truncated backpropagation through time: one update (Adagrad) per window, until all
     texts were used ``passes`` times or there were ``updates``."""
     net = {k: v.copy() for k, v in net.items()}
@@ -147,7 +169,9 @@ def train(net: Net, texts: list[np.ndarray], updates: int | None = None, passes:
             state, slopes = slopes_of(net, text >= 0, tokens, before, fresh, state)
             for k, g in slopes.items():
                 past[k] += g * g
-                net[k] -= rate * g / np.sqrt(past[k])
+                g *= rate
+                g /= np.sqrt(past[k])
+                net[k] -= g
             done += 1
             if done == updates:
                 return net
@@ -160,31 +184,39 @@ def slopes_of(net: Net, real: np.ndarray, tokens: np.ndarray, before: np.ndarray
     states, last = run_window(net, before, fresh, state, keep)
     flat, wanted, scale = states[real], tokens[real], np.float32(1 / max(1, real.sum()))
     slopes = {"word": np.zeros_like(net["word"]), "word_bias": np.zeros_like(net["word_bias"])}
-    wrong = np.exp(log_softmax(flat @ net["class"] + net["class_bias"]))
-    wrong[np.arange(len(wanted)), class_of(wanted)] -= 1
+    wrong = softmax(weighed(flat, net["class"], net["class_bias"]))
+    wrong[class_of(wanted), np.arange(len(wanted))] -= 1
     wrong *= scale
-    slopes["class"], slopes["class_bias"] = flat.T @ wrong, wrong.sum(0)
-    back = wrong @ net["class"].T
+    slopes["class"], slopes["class_bias"] = (wrong @ flat).T, wrong.sum(1)
+    back = (net["class"] @ wrong).T
     for c, rows in by_class(wanted):
-        wrong = np.exp(log_softmax(flat[rows] @ net["word"][c] + net["word_bias"][c]))
-        wrong[np.arange(len(rows)), wanted[rows] % PER_CLASS] -= 1
+        own = flat[rows]
+        wrong = softmax(weighed(own, net["word"][c], net["word_bias"][c]))
+        wrong[wanted[rows] % PER_CLASS, np.arange(len(rows))] -= 1
         wrong *= scale
-        slopes["word"][c], slopes["word_bias"][c] = flat[rows].T @ wrong, wrong.sum(0)
-        back[rows] += wrong @ net["word"][c].T
+        slopes["word"][c], slopes["word_bias"][c] = (wrong @ own).T, wrong.sum(1)
+        back[rows] += (net["word"][c] @ wrong).T
     to_states = np.zeros_like(states)
     to_states[real] = back
-    to_input = np.empty((*before.shape, 3 * STATE), np.float32)
-    slopes["state"], later = np.zeros_like(net["state"]), np.zeros_like(state)
+    # What the slopes at a state are multiplied by on their way into its step.
+    old, own, stay, reset, new = map(np.array, zip(*keep, strict=True))
+    by_new = (1 - stay) * (1 - new * new)
+    by_stay, by_reset = (old - new) * stay * (1 - stay), own * reset * (1 - reset)
+    goes_on, back_in = ~fresh[:, :, None], np.ascontiguousarray(net["state"].T)
+    to_own, later = np.empty((*before.shape, 3 * STATE), states.dtype), np.zeros_like(state)
+    to_new = np.empty_like(states)
     for t in range(len(before) - 1, -1, -1):
-        old, own, stay, reset, new = keep[t]
         up = later + to_states[t]
-        to_new = up * (1 - stay) * (1 - new * new)
-        to_stay = up * (old - new) * stay * (1 - stay)
-        to_reset = to_new * own * reset * (1 - reset)
-        to_input[t] = np.concatenate([to_stay, to_reset, to_new], 1)
-        to_own = np.concatenate([to_stay, to_reset, to_new * reset], 1)
-        slopes["state"] += old.T @ to_own
-        later = (up * stay + to_own @ net["state"].T) * ~fresh[t][:, None]
+        np.multiply(up, by_new[t], out=to_new[t])
+        np.multiply(up, by_stay[t], out=to_own[t, :, :STATE])
+        np.multiply(to_new[t], by_reset[t], out=to_own[t, :, STATE : 2 * STATE])
+        np.multiply(to_new[t], reset[t], out=to_own[t, :, 2 * STATE :])
+        later = up * stay[t]
+        later += to_own[t] @ back_in
+        later *= goes_on[t]
+    slopes["state"] = old.reshape(-1, STATE).T @ to_own.reshape(-1, 3 * STATE)
+    to_input = to_own
+    to_input[:, :, 2 * STATE :] = to_new
     order = np.argsort(before.reshape(-1), kind="stable")
     read = before.reshape(-1)[order]
     starts = np.flatnonzero(np.r_[True, read[1:] != read[:-1]])
