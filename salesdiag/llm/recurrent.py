@@ -41,7 +41,8 @@ def new_net(words: np.ndarray, endings: np.ndarray, seed: int = 0) -> Net:
 
 def lanes(texts: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Lay texts out in ``width`` lanes of about equal length: the text number and the
-    position in it of every (step, lane), or -1 where a lane has ended."""
+    position in it of every (step, lane), or -1 where a lane has ended. Longer lanes
+    come first."""
     heap = [(0, i) for i in range(min(width, len(texts)) or 1)]
     own: list[list[int]] = [[] for _ in heap]
     for k in sorted(range(len(texts)), key=lambda k: -len(texts[k])):
@@ -49,6 +50,7 @@ def lanes(texts: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
         own[lane].append(k)
         heapq.heappush(heap, (size + len(texts[k]), lane))
     steps = max(size for size, _ in heap)
+    own = [own[lane] for _, lane in sorted(heap, reverse=True)]
     text, place = np.full((steps, len(own)), -1, np.int32), np.zeros((steps, len(own)), np.int32)
     for lane, ks in enumerate(own):
         at = 0
@@ -130,7 +132,7 @@ def log_chances(net: Net, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 def windows(texts: list[np.ndarray], width: int, length: int):
-    """Windows of lanes: text numbers, tokens, the tokens before them and fresh starts.
+    """Windows of the lanes that have not ended: text numbers, tokens, the tokens before them and fresh starts.
     The last token of a text is its end, which is also what stands before its first."""
     text, place = lanes(texts, width)
     first = np.cumsum([0, *[len(t) for t in texts[:-1]]])
@@ -139,7 +141,8 @@ def windows(texts: list[np.ndarray], width: int, length: int):
     fresh = place == 0
     before = np.where(fresh, flat[-1], flat[np.maximum(at - 1, 0)])
     for a in range(0, len(text), length):
-        yield text[a : a + length], flat[at[a : a + length]], before[a : a + length], fresh[a : a + length]
+        part = np.s_[a : a + length, : np.count_nonzero(text[a] >= 0)]
+        yield text[part], flat[at[part]], before[part], fresh[part]
 
 
 def log_likelihoods(net: Net, texts: list[np.ndarray], width: int = 256, length: int = 32) -> np.ndarray:
@@ -149,7 +152,7 @@ def log_likelihoods(net: Net, texts: list[np.ndarray], width: int = 256, length:
         return out
     state = None
     for text, tokens, before, fresh in windows(texts, width, length):
-        state = np.zeros((text.shape[1], STATE), np.float32) if state is None else state
+        state = np.zeros((text.shape[1], STATE), np.float32) if state is None else state[: text.shape[1]]
         states, state = run_window(net, before, fresh, state)
         real = text >= 0
         out += np.bincount(text[real], log_chances(net, states[real], tokens[real]), len(texts))
@@ -165,7 +168,7 @@ def train(net: Net, texts: list[np.ndarray], updates: int | None = None, passes:
     for _ in range(passes if texts else 0):
         state = None
         for text, tokens, before, fresh in windows(texts, width, length):
-            state = np.zeros((text.shape[1], STATE), np.float32) if state is None else state
+            state = np.zeros((text.shape[1], STATE), np.float32) if state is None else state[: text.shape[1]]
             state, slopes = slopes_of(net, text >= 0, tokens, before, fresh, state)
             for k, g in slopes.items():
                 past[k] += g * g
