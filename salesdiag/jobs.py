@@ -386,27 +386,26 @@ def org_tree_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_stream.read_feed_stream(spark, tables_dir, "monthly_actuals.parquet")
+    # A pattern, because a stream accepts a single file only as the match of one.
+    return feed_stream.read_feed_stream(spark, f"{tables_dir.rstrip('/')}/monthly_actuals.parque[t]")
 
 
 def streaming_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the feed into a change log of monthly totals; return the totals."""
+    """Stream the feed into a log of record versions; return the monthly totals."""
     out = sinks.new_output_dir(spark, "streaming_monthly_totals")
     q = feed_stream.start_monthly_totals(
-        _feed_stream(spark, tables_dir), f"{out}/changes", f"{out}/_checkpoint"
+        _feed_stream(spark, tables_dir), f"{out}/versions", f"{out}/_checkpoint"
     )
     q.awaitTermination()
-    return feed_stream.monthly_totals(spark.read.parquet(f"{out}/changes"))
+    return feed_stream.monthly_totals(spark.read.parquet(f"{out}/versions"))
 
 
 def streaming_late_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed into accepted and quarantined rows; return the per-month summary."""
     out = sinks.new_output_dir(spark, "streaming_late_quarantine")
-    for q in feed_stream.start_late_split(
-        _feed_stream(spark, tables_dir), out, f"{out}/_checkpoint"
-    ):
-        q.awaitTermination()
-    return feed_stream.late_summary(spark.read.parquet(f"{out}/on_time"), spark.read.parquet(f"{out}/quarantine"))
+    q = feed_stream.start_late_split(_feed_stream(spark, tables_dir), f"{out}/rows", f"{out}/_checkpoint")
+    q.awaitTermination()
+    return feed_stream.late_summary(spark.read.parquet(f"{out}/rows"))
 
 
 def streaming_dedup_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -165,19 +165,24 @@ def number_rows(
 ) -> DataFrame:
     """Add consecutive numbers 1..n in ``order`` without a single-task sort.
 
-    Range-partition and sort on the order, number rows inside each partition,
-    then add the row counts of all earlier partitions. The offsets table has
-    one row per partition, so broadcasting it is bounded by the partition
-    count, not by the data.
+    The rows are range-partitioned and sorted once and written to the checkpoint
+    folder, so that the numbers inside the partitions and the partition sizes
+    come from the same rows. The offsets table has one row per partition, so
+    broadcasting it is bounded by the partition count, not by the data.
     """
     cols = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
     if num_partitions is None:
         num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The generated id holds the partition in its upper bits and the row's
+    # position within the partition in the lower 33.
     local = (
         df.repartitionByRange(num_partitions, *cols)
         .sortWithinPartitions(*cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+        .withColumn("_part", F.shiftright("_id", 33))
+        .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+        .drop("_id")
     )
     sizes = local.groupBy("_part").agg(F.max("_local").alias("_n"))
     offsets = sizes.select(

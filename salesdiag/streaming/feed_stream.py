@@ -5,31 +5,25 @@ through Spark's file sink, whose commit log gives exactly-once output across
 restarts from the same checkpoint, and runs with ``availableNow`` so a call
 processes what has arrived and stops.
 
-* :func:`start_monthly_totals` keeps the current version of each record in
-  ``applyInPandasWithState`` and emits a change log: when a restatement
-  arrives, the old contribution is retracted and the new one added. Totals
-  are the sum of the change log, so nothing is double counted.
-* :func:`start_dedup` drops exact re-sent rows with a watermark on
-  ``received_at``, so dedup state is bounded.
-* :func:`start_late_split` classifies rows as on time or late for their month
-  and writes them to an accepted and a quarantine table.
-
-At cluster scale, configure the RocksDB state store provider for the
-per-record state of the totals job.
+* :func:`start_monthly_totals` appends the columns that totals need to a log
+  of record versions. The totals count the latest version of each record, so a
+  restatement replaces the old amount and nothing is counted twice.
+* :func:`start_dedup` writes every delivered version once. ``record_id`` and
+  ``received_at`` identify a version, and no version is forgotten, however late
+  a copy arrives.
+* :func:`start_late_split` writes each version once, in a partition for those
+  in time for their month or one for late ones.
+
+The de-duplication state holds two columns per version; at cluster scale,
+configure the RocksDB state store provider for it.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 FEED_SCHEMA = T.StructType(
     [
@@ -46,62 +40,19 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
-DELTA_SCHEMA = "mr_pos string, sales_month date, amount double, records long"
-STATE_SCHEMA = "received_us long, mr_pos string, sales_month date, amount double"
-
-
-def read_feed_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching
-    ``file_glob``) as a stream of feed rows."""
+def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files at ``path``, one file or a folder in which files
+    arrive, as a stream of feed rows."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def _record_changes(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(frames)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    received = rows["received_at"].values.astype("datetime64[us]").astype("int64")
-    pos = int(received.argmax())
-    newest_us = int(received[pos])
-    mr = rows["mr_pos"].values[pos]
-    month = rows["sales_month"].values[pos]
-    amount = rows["amount"].values[pos]
-    amount = None if amount is None or amount != amount else float(amount)
-    if state.exists:
-        old_us, old_mr, old_month, old_amount = state.get
-        if newest_us <= old_us:
-            return
-        out = {
-            "mr_pos": [old_mr, mr],
-            "sales_month": [old_month, month],
-            "amount": [None if old_amount is None else -old_amount, amount],
-            "records": [-1, 1],
-        }
-    else:
-        out = {"mr_pos": [mr], "sales_month": [month], "amount": [amount], "records": [1]}
-    state.update((newest_us, mr, month, amount))
-    yield pd.DataFrame(out)
-
-
-def monthly_changes(feed: DataFrame) -> DataFrame:
-    """Change log of (MR, month) contributions as record versions are replaced."""
-    # Only the columns the state function reads are converted for each record.
-    slim = feed.select("record_id", "mr_pos", "sales_month", "amount", "received_at")
-    return slim.groupBy("record_id").applyInPandasWithState(
-        _record_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return reader.parquet(path)
 
 
 def start_monthly_totals(feed: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Write the change log of monthly contributions to ``out_dir``."""
+    """Append the record versions of the feed to the log in ``out_dir``."""
     return (
-        monthly_changes(feed)
+        feed.select("record_id", "mr_pos", "sales_month", "amount", "received_at")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -110,27 +61,28 @@ def start_monthly_totals(feed: DataFrame, out_dir: str, checkpoint: str) -> Stre
     )
 
 
-def monthly_totals(changes: DataFrame) -> DataFrame:
-    """Totals per (MR, month) with at least one current record, from the change log."""
+def monthly_totals(versions: DataFrame) -> DataFrame:
+    """Totals per (MR, month) with at least one current record, from the log of
+    record versions."""
+    latest = versions.groupBy("record_id").agg(
+        F.max_by(F.struct("mr_pos", "sales_month", "amount"), "received_at").alias("now")
+    )
     return (
-        changes.filter(F.col("mr_pos").isNotNull())
+        latest.select("now.*")
+        .filter(F.col("mr_pos").isNotNull())
         .groupBy("mr_pos", "sales_month")
-        .agg(
-            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"),
-            F.sum("records").cast("long").alias("records"),
-        )
-        .filter(F.col("records") > 0)
+        .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"), F.count(F.lit(1)).alias("records"))
     )
 
 
-def deduplicated(feed: DataFrame, delay: str = "30 days") -> DataFrame:
-    """Rows equal in every column kept once; state bounded by a watermark."""
-    return feed.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(list(FEED_SCHEMA.names))
+def deduplicated(feed: DataFrame) -> DataFrame:
+    """Every record version once."""
+    return feed.dropDuplicates(["record_id", "received_at"])
 
 
-def start_dedup(feed: DataFrame, out_dir: str, checkpoint: str, delay: str = "30 days") -> StreamingQuery:
+def start_dedup(feed: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     return (
-        deduplicated(feed, delay)
+        deduplicated(feed)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -146,36 +98,26 @@ def late_flag(max_days: int = 35) -> F.Column:
     return F.col("received_at") > deadline
 
 
-def start_late_split(
-    feed: DataFrame, out_dir: str, checkpoint: str, max_days: int = 35, delay: str = "30 days"
-) -> list[StreamingQuery]:
-    """Accepted rows to ``<out>/on_time``, late rows to ``<out>/quarantine``."""
-    rows = deduplicated(feed, delay).withColumn("late", late_flag(max_days))
-    queries = []
-    for name, cond in (("on_time", ~F.col("late")), ("quarantine", F.col("late"))):
-        queries.append(
-            rows.filter(cond)
-            .drop("late")
-            .writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .trigger(availableNow=True)
-            .start(f"{out_dir}/{name}")
-        )
-    return queries
-
-
-def late_summary(on_time: DataFrame, late: DataFrame) -> DataFrame:
-    """Per sales month: rows and amounts accepted and quarantined."""
-    tagged = on_time.withColumn("_late", F.lit(False)).unionByName(late.withColumn("_late", F.lit(True)))
-    amt = F.coalesce(F.col("amount"), F.lit(0.0))
-    return tagged.groupBy("sales_month").agg(
-        F.count(F.when(~F.col("_late"), 1)).cast("long").alias("on_time_rows"),
-        F.count(F.when(F.col("_late"), 1)).cast("long").alias("late_rows"),
-        F.coalesce(F.sum(F.when(~F.col("_late"), amt)), F.lit(0.0)).alias("on_time_amount"),
-        F.coalesce(F.sum(F.when(F.col("_late"), amt)), F.lit(0.0)).alias("late_amount"),
+def start_late_split(feed: DataFrame, out_dir: str, checkpoint: str, max_days: int = 35) -> StreamingQuery:
+    """Write every version to the partition ``late=false`` or ``late=true`` of ``out_dir``."""
+    return (
+        deduplicated(feed)
+        .withColumn("late", F.coalesce(late_flag(max_days), F.lit(False)))
+        .writeStream.format("parquet")
+        .partitionBy("late")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(out_dir)
     )
 
 
-# Ship this module's code with the tasks that call it, so executors need only
-# pyspark, pyarrow and pandas installed, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def late_summary(split: DataFrame) -> DataFrame:
+    """Per sales month: rows and amounts accepted and quarantined."""
+    late = F.col("late").cast("boolean")
+    amt = F.coalesce(F.col("amount"), F.lit(0.0))
+    return split.groupBy("sales_month").agg(
+        F.count(F.when(~late, 1)).cast("long").alias("on_time_rows"),
+        F.count(F.when(late, 1)).cast("long").alias("late_rows"),
+        F.coalesce(F.sum(F.when(~late, amt)), F.lit(0.0)).alias("on_time_amount"),
+        F.coalesce(F.sum(F.when(late, amt)), F.lit(0.0)).alias("late_amount"),
+    )

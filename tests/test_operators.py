@@ -19,6 +19,16 @@ def test_number_rows_matches_sorted_enumeration(spark):
     assert [by_n[i + 1] for i in range(len(data))] == expected
 
 
+def test_number_rows_is_complete_when_partitions_are_sampled(spark):
+    # 300,000 rows with a column outside the sort key.
+    df = spark.range(300_000).select((F.col("id") * 7919 % 300_007).alias("k"), F.lit("text").alias("other"))
+    got = number_rows(df, ["k"], "n", num_partitions=8)
+    ordered = got.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(ordered) == (300_000, 1, 300_000)
+    a = got.select("k", "n").toPandas().sort_values("k")
+    assert a["n"].is_monotonic_increasing
+
+
 def test_first_row_per_key_keeps_smallest_row_number(spark):
     # Made-up lines: NULL keys match each other; text and numeric carries.
     rows = [(5, "x", None, "late", 1.0), (2, "x", None, "early", 2.0), (3, None, None, "n1", 3.0), (1, None, None, "n0", None)]

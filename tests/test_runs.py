@@ -114,15 +114,31 @@ def test_streaming_totals_with_versions_split_across_arrow_batches(spark, scratc
     assert got == {("M1", "2024-01-01"): (-4.0, 1), ("M1", "2024-02-01"): (7.0, 1)}
 
 
+def test_old_deliveries_that_arrive_last_are_kept(spark, sf0001, scratch, landing):
+    # Made-up order of arrival: the newest half of the feed comes first.
+    staged = f"{scratch}/staged"
+    _split_feed(f"{sf0001}/monthly_actuals.parquet", staged, 2)
+    for i in (1, 0):
+        os.rename(f"{staged}/part-{i:03d}.parquet", f"{landing}/part-{i:03d}.parquet")
+        feed_stream.start_dedup(feed_stream.read_feed_stream(spark, landing), f"{scratch}/rows", f"{scratch}/ckpt").awaitTermination()
+    want = read_table(spark, sf0001, "monthly_actuals").distinct()
+    assert rows_of(spark.read.parquet(f"{scratch}/rows")) == rows_of(want)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    _split_feed(f"{sf0001}/monthly_actuals.parquet", f"{scratch}/tables/monthly_actuals.parquet", 3)
+    for job in (jobs.streaming_monthly_totals, jobs.streaming_late_quarantine, jobs.streaming_dedup_feed):
+        assert rows_of(job(spark, f"{scratch}/tables")) == rows_of(job(spark, sf0001))
+
+
 def test_late_quarantine_survives_restart(spark, sf0001, scratch, landing):
     staged = f"{scratch}/staged"
     _split_feed(f"{sf0001}/monthly_actuals.parquet", staged, 2)
     out, ckpt = f"{scratch}/split", f"{scratch}/ckpt"
     for i in range(2):
         os.rename(f"{staged}/part-{i:03d}.parquet", f"{landing}/part-{i:03d}.parquet")
-        for q in feed_stream.start_late_split(feed_stream.read_feed_stream(spark, landing), out, ckpt):
-            q.awaitTermination()
-    got = feed_stream.late_summary(spark.read.parquet(f"{out}/on_time"), spark.read.parquet(f"{out}/quarantine"))
+        feed_stream.start_late_split(feed_stream.read_feed_stream(spark, landing), out, ckpt).awaitTermination()
+    got = feed_stream.late_summary(spark.read.parquet(out))
     rows = read_table(spark, sf0001, "monthly_actuals").distinct().withColumn("_late", feed_stream.late_flag(35))
     amt = F.coalesce(F.col("amount"), F.lit(0.0))
     want = rows.groupBy("sales_month").agg(
