@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdiag.plans import coverage, deployment, diagnosis, feed, performance, planning, quality, roster
+from salesdiag.plans import coverage, deployment, diagnosis, feed, performance, planning, quality, roster, sources_to_base
+from salesdiag.plans.workbook_runs import diagnose_workbooks
 from salesdiag.sources import headers, sinks
-from salesdiag.sources.schema import conform_schema, read_table
+from salesdiag.sources.schema import REQUIRED_COLUMNS, conform_schema, ordered_by_values, read_table
 from salesdiag.sources.workbooks import (
     decode_workbooks,
     ingest_workbooks,
@@ -172,6 +173,15 @@ def legacy_diagnosis(spark: SparkSession, tables_dir: str, display_name: str = "
     return diagnosis.run_report(conform_schema(canonical, keep=()), display_name)
 
 
+def legacy_full_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eight reports on the legacy extract, each written as its own dataset; returned in long form."""
+    canonical = ordered_by_values(headers.map_columns(_raw(spark, tables_dir, "legacy_rows")))
+    reports = diagnosis.diagnosis_from_summary(diagnosis.line_summary(conform_schema(canonical)).checkpoint())
+    run_dir = f"{sinks.new_output_dir(spark, 'legacy_full_diagnosis')}/{sinks.run_folder_name('legacy_rows')}"
+    sinks.write_reports(spark, reports, run_dir)
+    return diagnosis.diagnosis_cells({name: spark.read.parquet(f"{run_dir}/{name}") for name in reports})
+
+
 def migrate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rename the legacy extract's headers and write it to a new location."""
     out = f"{sinks.new_output_dir(spark, 'migrate_table')}/legacy_rows_canonical"
@@ -200,6 +210,13 @@ def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/base_table")
 
 
+def workbook_diagnosis(spark: SparkSession, tables_dir: str, out_dir: str | None = None, sheet: str | None = None) -> DataFrame:
+    """Diagnose every stored workbook alone; write one workbook each below ``out_dir``."""
+    out_dir = out_dir or sinks.new_output_dir(spark, "diagnosed_workbooks")
+    findings, _ = diagnose_workbooks(_raw(spark, tables_dir, "workbook_files"), out_dir, sheet)
+    return findings
+
+
 # ------------------------------------------------------------ exports
 
 
@@ -355,6 +372,32 @@ def base_extract_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/current")
 
 
+def diagnosis_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings that appeared, changed or vanished with the latest month's extracts."""
+    rows = _raw(spark, tables_dir)
+
+    def reports(lines: DataFrame) -> dict[str, DataFrame]:
+        base = conform_schema(feed.surviving_lines(lines))
+        return diagnosis.diagnosis_from_summary(diagnosis.line_summary(base).checkpoint())
+
+    columns = ["source_file", "row_id", "product_cd", *REQUIRED_COLUMNS]
+    rows = rows.select(*columns)
+    return diagnosis.diagnosis_changes(reports(feed.before_latest_extract(rows)), reports(rows))
+
+
+def base_table_from_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the base table from feed, roster, account master and targets; write it and read it back."""
+    tables = [_raw(spark, tables_dir, t) for t in ("monthly_actuals", "positions", "hospitals", BASE)]
+    out = f"{sinks.new_output_dir(spark, 'base_table_from_sources')}/base_table"
+    sinks.write_dataset(sources_to_base.base_table_from_sources(*tables), out)
+    return spark.read.parquet(out)
+
+
+def account_code_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account codes found by name and city for lines whose code is missing or unknown."""
+    return sources_to_base.account_code_recovery(_raw(spark, tables_dir), _raw(spark, tables_dir, "hospitals"))
+
+
 # ------------------------------------------------------------ roster
 
 

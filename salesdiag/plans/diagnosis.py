@@ -7,8 +7,9 @@ remaining functions are drill-downs and summaries of those reports.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -161,6 +162,52 @@ def diagnosis_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def report_cells(report: DataFrame, entry: Report) -> DataFrame:
+    """A report in long form: one row per report row and column outside its key, with the
+    value in ``text_value`` or ``number_value``. All reports share this shape."""
+    types = dict(report.dtypes)
+
+    def cell(c: str) -> F.Column:
+        text = types[c] == "string"
+        return F.struct(
+            F.lit(c).alias("column_name"),
+            (F.col(c) if text else F.lit(None).cast("string")).alias("text_value"),
+            (F.lit(None) if text else F.col(c)).cast("double").alias("number_value"),
+        )
+
+    return report.select(
+        F.lit(entry.display_name).alias("report_name"),
+        F.array(*entry.keys).alias("row_key"),
+        F.explode(F.array(*[cell(c) for c in report.columns if c not in entry.keys])).alias("_cell"),
+    ).select("report_name", "row_key", "_cell.*")
+
+
+def diagnosis_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """All reports of a diagnosis in long form."""
+    return reduce(DataFrame.unionByName, [report_cells(reports[r.display_name], r) for r in REPORTS])
+
+
+def flag_values(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """``report``, ``row_key``, ``flag`` and ``value`` of every flag of a diagnosis."""
+    parts = []
+    for r in REPORTS:
+        if r.flags:
+            flags = F.explode(F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f).alias("value")) for f in r.flags]))
+            parts.append(reports[r.display_name].select(F.lit(r.name).alias("report"), F.array(*r.keys).alias("row_key"), flags.alias("_f")))
+    return reduce(DataFrame.unionByName, parts).select("report", "row_key", "_f.*")
+
+
+def diagnosis_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Flags that differ between two diagnoses. A row that only one of them has gives
+    NULL for the other; NULL key parts match each other."""
+    sides = flag_values(before).withColumn("_after", F.lit(False)).unionByName(flag_values(after).withColumn("_after", F.lit(True)))
+    return (
+        sides.groupBy("report", "row_key", "flag")
+        .agg(F.max(F.when(~F.col("_after"), F.col("value"))).alias("before"), F.max(F.when(F.col("_after"), F.col("value"))).alias("after"))
+        .filter(~F.col("before").eqNullSafe(F.col("after")))
+    )
+
+
 def result_name(display_name: str) -> str:
     """Dataset name of an exported report: ``DM Deployment`` -> ``DM_Deployment_result``."""
     return display_name.replace(" ", "_") + "_result"

@@ -143,23 +143,28 @@ def _unmatchable(df: DataFrame) -> F.Column:
     return bad | F.col("hco_cd").isin("", "N/A")
 
 
-def base_extract_upsert(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge monthly base extracts: per (MR, account, brand) the line of the
-    latest extract month (then the largest row_id) survives.
-
-    Returns ``(current, quarantine)``; lines whose key cannot be matched go to
-    quarantine. The merge is a grouped ``max_by``, so it is order-free and
-    idempotent.
-    """
+def extract_month() -> F.Column:
+    """Month (YYYYMM) at the end of a line's source file name, NULL without one."""
     month = F.regexp_extract("source_file", EXTRACT_MONTH, 1)
-    tagged = rows.withColumn("_month", F.when(month != "", month))
-    keep = ["row_id", "source_file", "tyq2_target", "r6m_actual_sales"]
-    order = F.struct(F.col("_month"), F.col("row_id"))
-    current = (
-        tagged.filter(~_unmatchable(tagged))
-        .groupBy(*UPSERT_KEY)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in keep]), order).alias("_v"))
-        .select(*UPSERT_KEY, *[F.col(f"_v.{c}").alias(c) for c in keep])
-    )
-    quarantine = tagged.filter(_unmatchable(tagged)).drop("_month")
-    return current, quarantine
+    return F.when(month != "", month)
+
+
+def surviving_lines(rows: DataFrame) -> DataFrame:
+    """Per (MR, account, brand) the complete line of the latest extract month, then of the
+    largest row_id. Lines whose key cannot be matched are left out."""
+    keep = [c for c in rows.columns if c not in UPSERT_KEY]
+    line = F.max_by(F.struct(*[F.col(c) for c in keep]), F.struct(extract_month(), F.col("row_id")))
+    return rows.filter(~_unmatchable(rows)).groupBy(*UPSERT_KEY).agg(line.alias("_v")).select(*UPSERT_KEY, "_v.*")
+
+
+def before_latest_extract(rows: DataFrame) -> DataFrame:
+    """Lines of all extracts but those of the latest month."""
+    latest = rows.select(F.max(extract_month())).scalar()
+    return rows.filter(extract_month() < latest)
+
+
+def base_extract_upsert(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge monthly base extracts. Returns the surviving lines and, as quarantine, those
+    whose key cannot be matched. The merge is order-free and idempotent."""
+    keep = [*UPSERT_KEY, "row_id", "source_file", "tyq2_target", "r6m_actual_sales"]
+    return surviving_lines(rows.select(*keep)), rows.filter(_unmatchable(rows))

@@ -51,6 +51,13 @@ def conform_schema(df: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFram
     )
 
 
+def ordered_by_values(df: DataFrame) -> DataFrame:
+    """Give rows without numbers a ``row_id`` made of all their values, so that reports which
+    keep an account's first line keep the smallest one. Values compare from the first
+    column to the last, NULL lowest and NaN highest; no sort of the table is needed."""
+    return df.withColumn("row_id", F.struct(*[F.col(c) for c in df.columns]))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored Parquet table of a tables folder (``<dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -153,6 +153,7 @@ def write_reports(
         if path_exists(spark, final):
             if is_complete_dataset(spark, final):
                 continue
+            make_dirs(spark, staging_dir(run_dir))
             rename(spark, final, f"{staging_dir(run_dir)}/discarded-{uuid.uuid4().hex}")
         todo.append(name)
     # Each report is its own Spark job; submitting them from a few threads lets
@@ -239,14 +240,18 @@ def write_workbook(sheets: Sequence[tuple[str, DataFrame, Sequence[str]]], path:
         n = _write_bytes(path, [buf.getvalue()])
         yield pd.DataFrame({"bytes": [n]})
 
-    out = parts.coalesce(1).mapInPandas(assemble, "bytes long")
+    # A shuffle, so that each sheet is encoded by its own task.
+    out = parts.repartition(1).mapInPandas(assemble, "bytes long")
     return int(out.collect()[0]["bytes"])
 
 
 def workbook_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Per sheet of a written workbook: name, index, header list and data rows."""
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    cells = decode_workbooks(files).filter(F.col("problem").isNull())
+    cells = decode_workbooks(files).checkpoint()
+    damaged = cells.filter(F.col("problem").isNotNull()).first()
+    if damaged:
+        raise OSError(f"{damaged.path} cannot be read back: {damaged.problem}")
     header = (
         cells.filter(F.col("sheet_row") == 1)
         .groupBy("sheet_index", "sheet_name")

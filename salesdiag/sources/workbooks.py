@@ -2,22 +2,23 @@
 
 A workbook cannot be split, so parallelism is per file: ``mapInArrow`` decodes
 each file inside a task (see :mod:`salesdiag.sources.xlsx`) and yields Arrow
-batches of cells. Everything after decoding is ordinary DataFrame work:
-header mapping is a literal map expression, rows are rebuilt by a grouped
-aggregation on (file, sheet row), and row numbers come from a distributed
-numbering of the file paths.
+batches of cells, or of whole rows under canonical names. Row numbers come from
+a distributed numbering of the file paths.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from salesdiag.operators import number_rows
 from salesdiag.sources.headers import LEGACY_TO_CANONICAL
@@ -39,22 +40,8 @@ CELL_SCHEMA = T.StructType(
         T.StructField("problem", T.StringType()),
     ]
 )
-_ARROW_SCHEMA = pa.schema(
-    [
-        ("path", pa.string()),
-        ("sheet_index", pa.int32()),
-        ("sheet_name", pa.string()),
-        ("sheet_row", pa.int64()),
-        ("column_index", pa.int32()),
-        ("header", pa.string()),
-        ("text_value", pa.string()),
-        ("number_value", pa.float64()),
-        ("error_value", pa.string()),
-        ("data_sheet", pa.bool_()),
-        ("problem", pa.string()),
-    ]
-)
 _BATCH = 8192
+ROW_BITS = 21  # a sheet has at most 2**20 rows
 
 # Cell texts that mean "missing" in an extract.
 MISSING_MARKERS = ("NA", "N/A", "NULL", "")
@@ -116,81 +103,74 @@ def _header_text(text, number) -> str | None:
     return None
 
 
-def _decode_file(path: str, content: bytes) -> Iterator[dict]:
-    """Cells of one workbook as dicts; header cells are held back until it is
-    known whether their sheet is the data sheet."""
-    data_sheet = None
-    current = None
-    headers: dict[int, str | None] = {}
-    pending: list = []
-    seen_data = False
-
-    def flush(is_data: bool):
-        for c in pending:
-            yield _row(path, c, headers.get(c.column), is_data)
-        pending.clear()
-
-    for cell in read_cells(content):
-        if cell.sheet_index != current:
-            if pending:
-                yield from flush(False)
-            current, headers, seen_data = cell.sheet_index, {}, False
-        if cell.row == 1:
-            headers[cell.column] = _header_text(cell.text, cell.number)
-            pending.append(cell)
-            continue
-        if not seen_data:
-            seen_data = True
-            if data_sheet is None:
-                data_sheet = cell.sheet_index
-            yield from flush(data_sheet == cell.sheet_index)
-        yield _row(path, cell, headers.get(cell.column), data_sheet == cell.sheet_index)
-    if pending:
-        yield from flush(False)
-
-
-def _row(path, c, header, is_data) -> dict:
-    return {
-        "path": path,
-        "sheet_index": c.sheet_index,
-        "sheet_name": c.sheet_name,
-        "sheet_row": c.row,
-        "column_index": c.column,
-        "header": header,
-        "text_value": c.text,
-        "number_value": c.number,
-        "error_value": c.error,
-        "data_sheet": is_data,
-        "problem": None,
-    }
+@dataclass(frozen=True)
+class Outline:
+    """What a first pass over a workbook finds: header texts by sheet and column,
+    sheet names, and the first sheet with a cell below its header row."""
+
+    headers: dict[int, dict[int, str | None]]
+    names: dict[int, str]
+    data_sheet: int | None
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    buf: list[dict] = []
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            content = contents[i].as_py()
-            rows: list[dict] = []
-            try:
-                for r in _decode_file(path, content or b""):
-                    rows.append(r)
+def outline(content: bytes) -> Outline:
+    """Read a workbook to its end; raises when any part of it is damaged. Rows are
+    only taken from files that pass, so memory stays bounded and a damaged file
+    gives no rows at all."""
+    headers: dict[int, dict[int, str | None]] = {}
+    names: dict[int, str] = {}
+    data_sheet = None
+    for c in read_cells(content):
+        names[c.sheet_index] = c.sheet_name
+        own = headers.setdefault(c.sheet_index, {})
+        if c.row == 1:
+            own[c.column] = _header_text(c.text, c.number)
+        elif data_sheet is None:
+            data_sheet = c.sheet_index
+    return Outline(headers, names, data_sheet)
+
+
+def _file_cells(path: str, content: bytes, found: Outline) -> Iterator[dict]:
+    for c in read_cells(content):
+        yield {
+            "path": path,
+            "sheet_index": c.sheet_index,
+            "sheet_name": c.sheet_name,
+            "sheet_row": c.row,
+            "column_index": c.column,
+            "header": found.headers[c.sheet_index].get(c.column),
+            "text_value": c.text,
+            "number_value": c.number,
+            "error_value": c.error,
+            "data_sheet": c.sheet_index == found.data_sheet,
+        }
+
+
+def _decode_files(files: DataFrame, decode: Callable[[str, bytes, Outline], Iterator[dict]], schema: T.StructType) -> DataFrame:
+    """Run ``decode`` on every file that can be read to its end; the others give one
+    row with ``path`` and ``problem``. Files are spread over tasks by path."""
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        for batch in batches:
+            for path, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                content = value.as_py() or b""
+                try:
+                    found = outline(content)
+                except Exception as exc:  # an unreadable file is reported, not fatal
+                    rows.append({"path": path, "problem": f"{type(exc).__name__}: {exc}"})
+                    continue
+                for row in decode(path, content, found):
+                    rows.append(row)
                     if len(rows) >= _BATCH:
-                        buf.extend(rows)
+                        yield pa.RecordBatch.from_pylist(rows, schema=arrow)
                         rows = []
-                        if len(buf) >= _BATCH:
-                            yield pa.RecordBatch.from_pylist(buf, schema=_ARROW_SCHEMA)
-                            buf = []
-            except Exception as exc:  # an unreadable file is reported, not fatal
-                rows = [dict.fromkeys(_ARROW_SCHEMA.names)]
-                rows[0].update(path=path, problem=f"{type(exc).__name__}: {exc}")
-            buf.extend(rows)
-            if len(buf) >= _BATCH:
-                yield pa.RecordBatch.from_pylist(buf, schema=_ARROW_SCHEMA)
-                buf = []
-    if buf:
-        yield pa.RecordBatch.from_pylist(buf, schema=_ARROW_SCHEMA)
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
+
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path", "content").repartition(tasks, "path").mapInArrow(run, schema)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -200,7 +180,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     ``files`` needs ``path`` and ``content`` (binary), as in a stored workbook
     table or ``spark.read.format('binaryFile')``.
     """
-    return files.select("path", "content").mapInArrow(_decode_batches, CELL_SCHEMA)
+    return _decode_files(files, _file_cells, CELL_SCHEMA)
 
 
 def workbook_cells(decoded: DataFrame) -> DataFrame:
@@ -252,7 +232,7 @@ def normalize_headers(files: DataFrame) -> DataFrame:
         headers.groupBy("path", "header_trimmed")
         .count()
         .filter(F.col("count") > 1)
-        .limit(20)
+        .orderBy("path", "header_trimmed")
         .collect()
     )
     if clashes:
@@ -261,88 +241,102 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     return headers
 
 
-def _canonical_of(header: F.Column) -> F.Column:
-    pairs = []
-    for legacy, canon in LEGACY_TO_CANONICAL.items():
-        pairs += [F.lit(legacy), F.lit(canon)]
-    trimmed = F.regexp_replace(header, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
-    return F.element_at(F.create_map(*pairs), trimmed)
-
-
-def _number_as_text(n: F.Column) -> F.Column:
-    return F.when(n == F.floor(n), F.format_string("%d", n.cast("long"))).otherwise(n.cast("string"))
-
+ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("sheet_row", T.LongType()),
+        *[T.StructField(c, T.DoubleType() if c in NUMERIC_COLUMNS else T.StringType()) for c in INGEST_COLUMNS],
+        T.StructField("bad_columns", T.ArrayType(T.StringType())),
+        T.StructField("problem", T.StringType()),
+        T.StructField("readable", T.BooleanType()),
+    ]
+)
 
-def ingest_workbooks(files: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Canonical base rows and quarantined rows from stored workbooks.
 
-    Returns ``(rows, quarantine)``. Data rows are those of each file's data
-    sheet below the header; headers are trimmed and mapped to canonical names.
-    Empty, error and marker cells ('NA', 'N/A', 'NULL', '') are NULL; a text in
-    a numeric column sends the row to quarantine with its path, sheet row and
-    the offending columns. Fails, naming file and column, when a file's data
-    sheet lacks a required column.
+def _row_decoder(required: Sequence[str], sheet: str | None) -> Callable[[str, bytes, Outline], Iterator[dict]]:
+    """Whole rows of a file's data sheet, or of the sheet called ``sheet``, under canonical names."""
+
+    def decode(path: str, content: bytes, found: Outline) -> Iterator[dict]:
+        chosen = found.data_sheet or min(found.names, default=None)
+        if sheet is not None:
+            chosen = next((i for i, name in found.names.items() if name == sheet), None)
+            if chosen is None:
+                yield {"path": path, "problem": f"no filled sheet {sheet!r}", "readable": True}
+                return
+        named = {i: LEGACY_TO_CANONICAL.get((h or "").strip()) for i, h in found.headers.get(chosen, {}).items()}
+        columns = {i: c for i, c in named.items() if c in INGEST_COLUMNS}
+        have = list(columns.values())
+        missing = [c for c in required if c not in have]
+        twice = sorted({c for c in have if have.count(c) > 1})
+        if missing or twice:
+            reasons = [f"{c} missing" for c in missing] + [f"{c} under several headers" for c in twice]
+            yield {"path": path, "problem": ", ".join(reasons), "readable": True}
+            return
+        own = (c for c in read_cells(content) if c.sheet_index == chosen and c.row > 1)
+        for number, cells in groupby(own, key=lambda c: c.row):
+            row = {"path": path, "sheet_row": number, "bad_columns": []}
+            for c in cells:
+                name = columns.get(c.column)
+                if name is None or c.error is not None or c.text in MISSING_MARKERS:
+                    continue
+                if name not in NUMERIC_COLUMNS:
+                    row[name] = _header_text(c.text, c.number)
+                elif c.text is None:
+                    row[name] = c.number
+                else:
+                    row["bad_columns"].append(name)
+            row["bad_columns"].sort()
+            yield row
+
+    return decode
+
+
+@dataclass(frozen=True)
+class LoadedWorkbooks:
+    """``rows`` for the base table, ``quarantine`` (rows with text in a numeric column)
+    and ``problems`` (``path``, ``problem`` and whether the file is a ``readable``
+    workbook) of files that gave no rows."""
+
+    rows: DataFrame
+    quarantine: DataFrame
+    problems: DataFrame
+
+
+def load_workbooks(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS, sheet: str | None = None) -> LoadedWorkbooks:
+    """Canonical base rows of stored workbooks; files with problems do not stop the others.
+
+    Data rows are those below the header of each file's first sheet with data, or of the
+    sheet called ``sheet``. Headers are trimmed and mapped to canonical names. Empty,
+    error and marker cells ('NA', 'N/A', 'NULL', '') are NULL. ``row_id`` holds the
+    file's number above the lowest 21 bits and the sheet row in them.
     """
-    # Decoding is the costly step and both the column check and the row
-    # rebuild read its cells: decode once into a reliable checkpoint.
-    decoded = decode_workbooks(files).filter(F.col("problem").isNull() & F.col("data_sheet")).checkpoint()
-    cells = decoded.withColumn("canon", _canonical_of(F.col("header"))).filter(
-        F.col("canon").isNotNull()
-    )
-    wanted = [c for c in INGEST_COLUMNS]
-    need = [c for c in required if c in wanted]
-    present = (
-        cells.filter(F.col("sheet_row") == 1)
-        .groupBy("path")
-        .agg(F.collect_set("canon").alias("cols"))
-    )
-    missing_expr = F.array_except(F.array(*[F.lit(c) for c in need]), F.col("cols"))
-    missing = (
-        present.select("path", missing_expr.alias("missing"))
-        .filter(F.size("missing") > 0)
-        .limit(20)
-        .collect()
-    )
-    if missing:
-        named = "; ".join(f"{r['path']}: {', '.join(r['missing'])}" for r in missing)
-        raise ValueError(f"workbook data sheet lacks required column(s): {named}")
-
-    data = cells.filter(F.col("sheet_row") > 1)
-    text = F.col("text_value")
-    is_marker = text.isin(*MISSING_MARKERS)
-    numeric = F.col("canon").isin(*sorted(NUMERIC_COLUMNS))
-    as_number = F.when(F.col("error_value").isNull(), F.col("number_value"))
-    as_text = F.when(F.col("error_value").isNull() & ~F.coalesce(is_marker, F.lit(False)), F.coalesce(text, _number_as_text(F.col("number_value"))))
-    bad = numeric & text.isNotNull() & ~is_marker
-    cell_value = data.select(
-        "path",
-        "sheet_row",
-        "canon",
-        F.when(numeric, as_number).alias("num"),
-        F.when(~numeric, as_text).alias("txt"),
-        F.when(bad, F.col("canon")).alias("bad_col"),
-    )
-    aggs = []
-    for c in wanted:
-        src = "num" if c in NUMERIC_COLUMNS else "txt"
-        aggs.append(F.max(F.when(F.col("canon") == c, F.col(src))).alias(c))
-    rows = cell_value.groupBy("path", "sheet_row").agg(
-        *aggs, F.array_sort(F.collect_set("bad_col")).alias("bad_columns")
-    )
+    # Decoding is the costly step and all three results read it: decode once.
+    decoded = _decode_files(files, _row_decoder(required, sheet), ROW_SCHEMA).checkpoint()
     file_no = number_rows(files.select("path").distinct(), ["path"], "file_no")
-    rows = rows.join(file_no, "path").withColumn(
-        "row_id", (F.col("file_no") * F.lit(1 << 21) + F.col("sheet_row")).cast("long")
-    )
-    good = rows.filter(F.size("bad_columns") == 0).select(
+    rows = decoded.filter(F.col("problem").isNull()).join(file_no, "path").select(
         F.col("path").alias("source_file"),
-        F.col("sheet_row").cast("long"),
-        "row_id",
-        *[F.col(c).cast("double" if c in NUMERIC_COLUMNS else "string").alias(c) for c in wanted],
+        "sheet_row",
+        (F.shiftleft("file_no", ROW_BITS) + F.col("sheet_row")).alias("row_id"),
+        *INGEST_COLUMNS,
+        "bad_columns",
     )
-    quarantine = rows.filter(F.size("bad_columns") > 0).select(
-        F.col("path").alias("source_file"), "sheet_row", "row_id", "bad_columns"
+    problems = decoded.filter(F.col("problem").isNotNull())
+    return LoadedWorkbooks(
+        rows.filter(F.size("bad_columns") == 0).drop("bad_columns"),
+        rows.filter(F.size("bad_columns") > 0).select("source_file", "sheet_row", "row_id", "bad_columns"),
+        problems.select("path", "problem", F.coalesce("readable", F.lit(False)).alias("readable")),
     )
-    return good, quarantine
+
+
+def ingest_workbooks(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Rows and quarantine of :func:`load_workbooks`. Fails, naming every such file and its
+    columns, when a readable workbook lacks a required column or has it twice. Files
+    that are no readable workbook give no rows; :func:`unreadable_files` lists them."""
+    loaded = load_workbooks(files, required)
+    faults = loaded.problems.filter("readable").orderBy("path").collect()
+    if faults:
+        raise ValueError("workbook data sheets do not fit: " + "; ".join(f"{r.path}: {r.problem}" for r in faults))
+    return loaded.rows, loaded.quarantine
 
 
 # Ship this module's code with the tasks that call it, so executors need only

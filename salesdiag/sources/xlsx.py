@@ -68,7 +68,21 @@ def _text_of(elem: ET.Element) -> str:
         elif tag == _M + "r":
             for t in child.iter(_M + "t"):
                 parts.append(t.text or "")
-    return "".join(parts)
+    return unescaped("".join(parts))
+
+
+# Characters that XML cannot hold, or changes, are written as _xHHHH_; so is the first
+# underscore of a text that looks like that itself.
+_UNSAFE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+
+
+def escaped(text: str) -> str:
+    return _UNSAFE.sub(lambda m: f"_x{ord(m[0]):04X}_", text)
+
+
+def unescaped(text: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
 
 
 def _shared_strings(zf: zipfile.ZipFile, path: str | None) -> list[str]:
@@ -159,7 +173,7 @@ def _decode_cell(c: ET.Element, strings: list[str]):
     if kind == "s":
         return (strings[int(raw)], None, None)
     if kind in ("str", "d"):
-        return (raw, None, None)
+        return (unescaped(raw), None, None)
     if kind == "e":
         return (None, None, raw)
     if kind == "b":
@@ -199,7 +213,7 @@ def format_cell(ref: str, value) -> str:
 
 
 def _inline(ref: str, text: str) -> str:
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(escaped(text))}</t></is></c>'
 
 
 def sheet_xml(header: list[str], rows: Iterable[Iterable]) -> Iterator[str]:

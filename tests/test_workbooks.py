@@ -6,7 +6,10 @@ import io
 import zipfile
 
 import pytest
+from conftest import rows_of
 
+from salesdiag.plans import diagnosis
+from salesdiag.plans.workbook_runs import diagnose_workbooks
 from salesdiag.sources import sinks
 from salesdiag.sources.headers import CANONICAL_TO_LEGACY
 from salesdiag.sources.workbooks import (
@@ -139,3 +142,61 @@ def test_workbook_round_trip(spark, scratch):
     texts = {(c.sheet_name, c.sheet_row, c.column_index): (c.text_value, c.number_value) for c in cells}
     assert texts[("Left", 3, 2)] == ("inf", None)
     assert ("Left", 4, 1) not in texts
+
+
+GOOD_ROW = ["R1", "Rm", "P", "C", "D1", "Dm", "P", "C", "M1", "Mr", "C", "G", "P", "C", "H1", "Hosp", 5.0, "B", 1.0, 2.0, 3.0, 4.0, 6.0]
+HEADERS = [LEGACY[c] for c in INGEST_CANON]
+
+
+def test_large_damaged_workbook_gives_no_rows(spark):
+    # Made up: the sheet's XML breaks off after 20,000 good rows.
+    xml = "".join(sheet_xml(HEADERS, [GOOD_ROW] * 20_000))
+    buf = io.BytesIO()
+    write_workbook(buf, [("Sheet1", [xml[: -len("</sheetData></worksheet>")]])])
+    files = files_frame(spark, [("cut.xlsx", buf.getvalue()), ("good.xlsx", _legacy_workbook([GOOD_ROW], HEADERS))])
+    assert {r.path for r in workbook_scan(files).select("path").distinct().collect()} == {"good.xlsx"}
+    assert [r.path for r in unreadable_files(decode_workbooks(files)).collect()] == ["cut.xlsx"]
+    assert [r.source_file for r in ingest_workbooks(files)[0].collect()] == ["good.xlsx"]
+
+
+def test_ingest_names_every_file_without_known_headers(spark):
+    odd = _legacy_workbook([["x"]], ["no such header"])
+    twice = _legacy_workbook([[*GOOD_ROW, "x"]], [*HEADERS, " " + HEADERS[0]])
+    with pytest.raises(ValueError) as failure:
+        ingest_workbooks(files_frame(spark, [*[(f"f{i}.xlsx", odd) for i in range(25)], ("twice.xlsx", twice)]))
+    assert all(f"f{i}.xlsx: mr_pos missing" in str(failure.value) for i in range(25))
+    assert "twice.xlsx: rm_position_cd under several headers" in str(failure.value)
+
+
+def test_ingest_keeps_rows_that_only_have_unmapped_cells(spark):
+    content = _legacy_workbook([[*GOOD_ROW, None], [None] * len(HEADERS) + ["note"]], [*HEADERS, "Remark"])
+    rows = ingest_workbooks(files_frame(spark, [("a.xlsx", content)]))[0].orderBy("sheet_row").collect()
+    assert [(r.sheet_row, r.mr_pos) for r in rows] == [(2, "M1"), (3, None)]
+
+
+def test_control_characters_survive_export(spark, scratch):
+    texts = ["a\x0bb", "a\r\nb", "_x000B_", "_x_", "\ufffe", "plain"]
+    sinks.write_workbook([("S", spark.createDataFrame([(t,) for t in texts], "k string"), ["k"])], f"{scratch}/book.xlsx")
+    cells = workbook_scan(spark.read.format("binaryFile").load(f"{scratch}/book.xlsx")).collect()
+    assert sorted(c.text_value for c in cells) == sorted(texts)
+
+
+def test_each_workbook_is_diagnosed_alone(spark, scratch):
+    other = [*GOOD_ROW[:-1], 60.0]
+    buf = io.BytesIO()
+    write_workbook(buf, [("Notes", sheet_xml(["x"], [["y"]])), ("Data", sheet_xml(HEADERS, [GOOD_ROW, other]))])
+    files = files_frame(spark, [
+        ("s3a://b/north/x.xlsx", buf.getvalue()), ("s3a://b/south/x.xlsx", buf.getvalue()),
+        ("bad.xlsx", b"made up, not a workbook"), ("other.xlsx", _legacy_workbook([GOOD_ROW], HEADERS)),
+    ])
+    findings, outcomes = diagnose_workbooks(files, scratch, sheet="Data")
+    outcomes = {r.path: r for r in outcomes.collect()}
+    assert outcomes["other.xlsx"].problem == "no filled sheet 'Data'" and "BadZipFile" in outcomes["bad.xlsx"].problem
+    written = [outcomes[f"s3a://b/{side}/x.xlsx"].output for side in ("north", "south")]
+    assert len(set(written)) == 2 and all(w.startswith(f"{scratch}/b/") and w.endswith("_diagnosis.xlsx") for w in written)
+    assert [r.sheet_name for r in sinks.workbook_manifest(spark, written[0]).orderBy("sheet_index").collect()] == list(diagnosis.REPORT_NAMES)
+    lines = [dict(zip(INGEST_CANON, r, strict=True)) | {"row_id": i} for i, r in enumerate([GOOD_ROW, other])]
+    expected = rows_of(diagnosis.diagnosis_cells(diagnosis.diagnosis(spark.createDataFrame(lines))))
+    for side in ("north", "south"):
+        assert rows_of(findings.filter(findings.path == f"s3a://b/{side}/x.xlsx").drop("path")) == expected
+    assert findings.select("path").distinct().count() == 2
