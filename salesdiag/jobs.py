@@ -119,7 +119,7 @@ def position_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DM city coverage rows of the DM with the most base rows."""
     base = _base(spark, tables_dir)
     busiest = diagnosis.busiest_position(base, "dm_pos")
-    return diagnosis.position_lookup(coverage.dm_city_coverage(base), "dm_pos", F.broadcast(busiest))
+    return diagnosis.position_lookup(coverage.dm_city_coverage(base), "dm_pos", busiest.scalar())
 
 
 def flagged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,7 +466,7 @@ def streaming_dedup_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def territory_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed account moves that balance potential and workload per district."""
-    return planning.territory_rebalance(_raw(spark, tables_dir))
+    return planning.territory_rebalance(_raw(spark, tables_dir), _raw(spark, tables_dir, "hospitals"))
 
 
 def sales_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,7 +495,8 @@ def off_portfolio_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def territory_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per district: potential spread per representative before and after the
     proposed rebalancing, and the number of moves."""
-    return planning.territory_balance(planning.territory_rebalance(_raw(spark, tables_dir)))
+    plan = territory_rebalance(spark, tables_dir).checkpoint()
+    return planning.territory_balance(plan, planning.district_mrs(_raw(spark, tables_dir)))
 
 
 def sales_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:

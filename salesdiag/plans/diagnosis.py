@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesdiag.functions import flag, measure
@@ -252,12 +252,13 @@ def busiest_position(df: DataFrame, code: str) -> DataFrame:
     return best.select(F.col("b.c").alias(code))
 
 
-def position_lookup(report: DataFrame, code_col: str, codes: DataFrame | str) -> DataFrame:
+def position_lookup(report: DataFrame, code_col: str, codes: DataFrame | Column | str) -> DataFrame:
     """Rows of a report for given position code(s), matched exactly.
 
-    ``codes`` is a single code or a frame of codes in column ``code_col``.
+    ``codes`` is a single code, as a value or scalar subquery, or a frame of codes in
+    column ``code_col``. The filter on a single code reaches the lines below the report.
     """
-    if isinstance(codes, str):
+    if isinstance(codes, str | Column):
         return report.filter(F.col(code_col) == F.lit(codes))
     return report.join(codes.select(code_col).distinct(), code_col, "left_semi")
 

@@ -32,7 +32,7 @@ def latest_versions(feed: DataFrame) -> DataFrame:
 
 def feed_latest_restatement(feed: DataFrame) -> DataFrame:
     """Current version of every sales record with its key fields and amount."""
-    return latest_versions(feed).select("record_id", *FEED_COLUMNS)
+    return latest_versions(feed.select("record_id", *FEED_COLUMNS))
 
 
 def merge_current(current: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -70,9 +70,15 @@ def monthly_rollup_to_base(feed: DataFrame, last_year: int = 2023, this_year: in
     return cur.groupBy("mr_pos", "hco_cd", "product_cd").agg(*aggs)
 
 
+def _mr_amounts(feed: DataFrame) -> DataFrame:
+    """Current amounts by MR and month; only the columns this needs are shuffled."""
+    needed = feed.select("record_id", "mr_pos", "sales_month", "amount", "received_at")
+    return latest_versions(needed).filter(F.col("mr_pos").isNotNull())
+
+
 def r6m_rolling(feed: DataFrame, first: _dt.date = _dt.date(2023, 1, 1), last: _dt.date = _dt.date(2024, 9, 1)) -> DataFrame:
     """Monthly and rolling six-month sales per MR over a fixed month range."""
-    cur = feed_latest_restatement(feed).filter(F.col("mr_pos").isNotNull())
+    cur = _mr_amounts(feed)
     monthly = (
         cur.filter((F.col("sales_month") >= F.lit(first)) & (F.col("sales_month") <= F.lit(last)))
         .groupBy("mr_pos", "sales_month")
@@ -89,7 +95,7 @@ def r6m_rolling(feed: DataFrame, first: _dt.date = _dt.date(2023, 1, 1), last: _
 
 def quarter_growth_by_territory(feed: DataFrame, last_year: int = 2023, this_year: int = 2024) -> DataFrame:
     """Year-on-year growth of quarters 1 to 3 per MR from the current feed."""
-    cur = feed_latest_restatement(feed).filter(F.col("mr_pos").isNotNull())
+    cur = _mr_amounts(feed)
     aggs = []
     for q in (1, 2, 3):
         aggs += [
@@ -114,7 +120,7 @@ def feed_vs_extract_reconciliation(
         .agg(total("r6m_actual_sales").alias("extract_r6m"))
         .withColumn("in_extract", F.lit(True))
     )
-    cur = feed_latest_restatement(feed).filter(F.col("mr_pos").isNotNull())
+    cur = _mr_amounts(feed)
     in_window = (F.col("sales_month") >= F.lit(first)) & (F.col("sales_month") <= F.lit(last))
     fed = cur.groupBy("mr_pos").agg(
         F.coalesce(F.sum(F.when(in_window, measure("amount"))), F.lit(0.0)).alias("feed_r6m")

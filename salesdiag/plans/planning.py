@@ -11,6 +11,7 @@ of lines, because lines are reduced to accounts before the shuffle.
 
 from __future__ import annotations
 
+import bisect
 import sys
 
 import numpy as np
@@ -31,15 +32,18 @@ REBALANCE_SCHEMA = (
 )
 
 
-def district_accounts(df: DataFrame) -> DataFrame:
+def district_accounts(df: DataFrame, hospitals: DataFrame | None = None) -> DataFrame:
     """One row per (DM, account): potential from the first line, line count,
     and the current MR (largest recent sales on the account, ties to the
     smallest code)."""
     real_account = F.col("hco_cd").isNotNull() & ~F.col("hco_cd").isin(*PLACEHOLDER_CODES)
     keyed = df.filter(F.col("dm_pos").isNotNull() & real_account & F.col("mr_pos").isNotNull())
     firsts = first_row_per_key(keyed, ["dm_pos", "hco_cd"], carry=["hco_potential_value"]).select(
-        "dm_pos", "hco_cd", F.coalesce(measure("hco_potential_value"), F.lit(0.0)).alias("potential")
+        "dm_pos", "hco_cd", measure("hco_potential_value").alias("potential")
     )
+    if hospitals is not None:
+        master = hospitals.select("hco_cd", measure("hco_potential_value").alias("_known"))
+        firsts = firsts.join(master, "hco_cd", "left").withColumn("potential", F.coalesce("potential", "_known"))
     per_mr = keyed.groupBy("dm_pos", "hco_cd", "mr_pos").agg(
         F.coalesce(F.sum(measure("r6m_actual_sales")), F.lit(0.0)).alias("sales"),
         F.count(F.lit(1)).alias("lines"),
@@ -49,7 +53,7 @@ def district_accounts(df: DataFrame) -> DataFrame:
         F.sum("lines").alias("workload"),
     )
     return firsts.join(owner, ["dm_pos", "hco_cd"]).select(
-        "dm_pos", "hco_cd", "potential", "workload", F.col("_o.mr").alias("current_mr")
+        "dm_pos", "hco_cd", F.coalesce("potential", F.lit(0.0)).alias("potential"), "workload", F.col("_o.mr").alias("current_mr")
     )
 
 
@@ -77,32 +81,34 @@ def _balance(pdf: pd.DataFrame) -> pd.DataFrame:
         work_share = work / work.sum() if work.sum() > 0 else np.zeros_like(work)
         weight = 0.5 * pot_share + 0.5 * work_share
         owner = accounts["current_mr"].tolist()
-        load = {m: 0.0 for m in mrs}
-        for w, m in zip(weight, owner):
-            load[m] += w
-        for _ in range(len(owner)):
+        held: dict[str, list[tuple[float, int]]] = {m: [] for m in mrs}
+        for i in np.argsort(weight, kind="stable").tolist():
+            held[owner[i]].append((weight[i], i))
+        load = {m: sum(w for w, _ in held[m]) for m in mrs}
+        while True:
             hi = max(mrs, key=lambda m: (load[m], m))
             lo = min(mrs, key=lambda m: (load[m], m))
             gap = load[hi] - load[lo]
-            best, best_gap = None, gap
-            for i, m in enumerate(owner):
-                if m == hi and 0 < weight[i] < gap:
-                    new_gap = abs(gap - 2 * weight[i])
-                    if new_gap < best_gap - 1e-12:
-                        best, best_gap = i, new_gap
-            if best is None:
+            # Accounts are held by weight, so the best one stands next to half the gap.
+            at = bisect.bisect_left(held[hi], (gap / 2, -1))
+            near = [k for k in (at - 1, at) if 0 <= k < len(held[hi])]
+            best = min(near, key=lambda k: abs(gap - 2 * held[hi][k][0]), default=None)
+            if best is None or abs(gap - 2 * held[hi][best][0]) >= gap - 1e-12:
                 break
-            owner[best] = lo
-            load[hi] -= weight[best]
-            load[lo] += weight[best]
+            w, i = held[hi].pop(best)
+            bisect.insort(held[lo], (w, i))
+            owner[i] = lo
+            load[hi] -= w
+            load[lo] += w
         accounts["proposed_mr"] = owner
     accounts["moved"] = accounts["proposed_mr"] != accounts["current_mr"]
     return accounts[["dm_pos", "hco_cd", "potential", "workload", "current_mr", "proposed_mr", "moved"]]
 
 
-def territory_rebalance(df: DataFrame) -> DataFrame:
-    """Proposed account moves between representatives within each district."""
-    accounts = district_accounts(df)
+def territory_rebalance(df: DataFrame, hospitals: DataFrame | None = None) -> DataFrame:
+    """Proposed account moves between representatives within each district. Potentials
+    missing on the lines come from the account master ``hospitals``."""
+    accounts = district_accounts(df, hospitals)
     spare = district_mrs(df).join(accounts.select("dm_pos", F.col("current_mr").alias("mr_pos")).distinct(), ["dm_pos", "mr_pos"], "left_anti")
     # Representatives without accounts join their district as rows without an account.
     rows = accounts.withColumn("mr_pos", F.col("current_mr")).unionByName(
@@ -118,17 +124,21 @@ def territory_rebalance(df: DataFrame) -> DataFrame:
     return rows.groupBy("dm_pos").applyInPandas(_balance, REBALANCE_SCHEMA)
 
 
-def territory_balance(plan: DataFrame) -> DataFrame:
-    """Per district: spread (max - min) of potential per representative before
-    and after the proposed moves, and the number of moves."""
-    before = plan.groupBy("dm_pos", F.col("current_mr").alias("mr")).agg(F.sum("potential").alias("p"))
-    after = plan.groupBy("dm_pos", F.col("proposed_mr").alias("mr")).agg(F.sum("potential").alias("p"))
+def territory_balance(plan: DataFrame, representatives: DataFrame | None = None) -> DataFrame:
+    """Per district: spread (max - min) of potential per representative before and after
+    the proposed moves, and the number of moves. ``representatives`` (``dm_pos``, ``mr_pos``)
+    adds those without any account, who count with 0."""
+    sides = plan.select("dm_pos", F.col("current_mr").alias("mr"), F.col("potential").alias("before"), F.lit(0.0).alias("after")).unionByName(
+        plan.select("dm_pos", F.col("proposed_mr").alias("mr"), F.lit(0.0).alias("before"), F.col("potential").alias("after"))
+    )
+    if representatives is not None:
+        sides = sides.unionByName(representatives.select("dm_pos", F.col("mr_pos").alias("mr"), F.lit(0.0).alias("before"), F.lit(0.0).alias("after")))
+    loads = sides.groupBy("dm_pos", "mr").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    spreads = loads.groupBy("dm_pos").agg(
+        (F.max("before") - F.min("before")).alias("spread_before"), (F.max("after") - F.min("after")).alias("spread_after")
+    )
     moves = plan.groupBy("dm_pos").agg(F.count(F.when(F.col("moved"), 1)).alias("moves"))
-    return _spread(before, "spread_before").join(_spread(after, "spread_after"), "dm_pos").join(moves, "dm_pos")
-
-
-def _spread(loads: DataFrame, name: str) -> DataFrame:
-    return loads.groupBy("dm_pos").agg((F.max("p") - F.min("p")).alias(name))
+    return spreads.join(moves, "dm_pos")
 
 
 # ------------------------------------------------------------ sales model
@@ -153,7 +163,7 @@ def sales_model_frame(df: DataFrame, label: str = "tyq2_target") -> DataFrame:
         "row_id",
         *cols,
         measure(label).alias("label"),
-        (F.abs(F.xxhash64("row_id")) % 10).alias("_fold"),
+        F.pmod(F.xxhash64("mr_pos", "hco_cd", "product_cd"), F.lit(10)).alias("_fold"),
     )
 
 
@@ -164,8 +174,8 @@ def sales_regression(df: DataFrame, label: str = "tyq2_target", max_iter: int =
     Returns ``(scores, metrics)``: one row per line (row_id, label,
     prediction, held_out) and one row of held-out RMSE and R-squared next to
     the same figures for predicting the training mean. Lines whose label is
-    missing are scored but not trained on. Folds come from a hash of row_id,
-    so the split is stable.
+    missing are scored but not trained on. Folds come from a hash of MR,
+    account and brand, so copies of a line stay on one side.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -173,11 +183,14 @@ def sales_regression(df: DataFrame, label: str = "tyq2_target", max_iter: int =
 
     data = sales_model_frame(df, label)
     train = data.filter((F.col("_fold") < 8) & F.col("label").isNotNull())
+    # A tree must be able to tell all values of a category apart.
+    kinds = train.agg(*[F.count_distinct(c) for c in FEATURES_CATEGORICAL]).first()
+    bins = max(64, *[n + 2 for n in kinds])
     idx = [f"{c}_idx" for c in FEATURES_CATEGORICAL]
     stages = [
         StringIndexer(inputCols=list(FEATURES_CATEGORICAL), outputCols=idx, handleInvalid="keep"),
         VectorAssembler(inputCols=list(FEATURES_NUMERIC) + idx, outputCol="features"),
-        GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=5, maxBins=64, seed=seed),
+        GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=5, maxBins=bins, seed=seed),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(data).select(

@@ -52,7 +52,10 @@ HIERARCHY_COLUMNS = (
 
 
 def hierarchy_conflicts(df: DataFrame) -> DataFrame:
-    """Positions whose rows disagree on parent, holder name or base city."""
+    """Positions whose rows disagree on parent, holder name or base city. Lines are reduced
+    to their distinct hierarchy values before they are split by level."""
+    columns = dict.fromkeys(c for _, *level in HIERARCHY_COLUMNS for c in level)
+    df = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_lines"))
     stacked = F.explode(
         F.array(
             *[
@@ -67,12 +70,12 @@ def hierarchy_conflicts(df: DataFrame) -> DataFrame:
             ]
         )
     )
-    rows = df.select(stacked.alias("s")).select("s.*").filter(F.col("position_cd").isNotNull())
+    rows = df.select("_lines", stacked.alias("s")).select("_lines", "s.*").filter(F.col("position_cd").isNotNull())
     out = rows.groupBy("level", "position_cd").agg(
         distinct_count("parent").alias("parents"),
         distinct_count("name").alias("names"),
         distinct_count("base").alias("base_cities"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("_lines").alias("rows"),
     )
     return out.filter((F.col("parents") > 1) | (F.col("names") > 1) | (F.col("base_cities") > 1))
 
@@ -116,7 +119,10 @@ def duplicate_row_groups(df: DataFrame) -> DataFrame:
     """Groups of lines equal in every business column (NULL = NULL, NaN = NaN),
     with the first row number, the group size and all row numbers."""
     business = [c for c in df.columns if c not in NON_BUSINESS_COLUMNS]
-    groups = df.groupBy(*business).agg(
+    # Lines whose hash occurs once cannot have copies; only the others are grouped by all columns.
+    hashed = df.withColumn("_hash", F.xxhash64(*business))
+    repeated = hashed.groupBy("_hash").count().filter("count > 1").select("_hash")
+    groups = hashed.join(repeated, "_hash", "left_semi").groupBy(*business).agg(
         F.min("row_id").alias("first_row_id"),
         F.count(F.lit(1)).alias("copies"),
         F.collect_list("row_id").alias("row_ids"),

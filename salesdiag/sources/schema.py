@@ -43,7 +43,7 @@ def conform_schema(df: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFram
     """Check that the 21 required columns exist, then cast them to their types
     with NaN as NULL. Text is passed through unchanged (no trimming)."""
     require_columns(df, REQUIRED_COLUMNS, "base table")
-    kept = [c for c in keep if c in df.columns]
+    kept = [c for c in keep if c in df.columns and c not in REQUIRED_COLUMNS]
     return df.select(
         *[F.col(c) for c in kept],
         *[F.col(c).cast("string").alias(c) for c in REQUIRED_TEXT],

@@ -149,3 +149,9 @@ def test_missing_required_column_is_named(spark):
     df = frame(spark, golden_rows()).drop("pt_group", "hco_cd")
     with pytest.raises(ValueError, match="pt_group.*hco_cd|hco_cd.*pt_group"):
         conform_schema(df)
+
+
+def test_segment_may_be_a_column_of_the_reports(spark, sf0001):
+    from salesdiag import jobs
+
+    assert jobs.segment_deployment(spark, sf0001, "pt_group").count() > 0

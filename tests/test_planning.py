@@ -2,6 +2,8 @@
 widens the potential spread; the sales model beats the mean on held-out
 lines; an incremental refresh equals a full recompute."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,28 @@ def test_rebalance_of_one_small_district(spark):
     assert sum(r.moved for r in plan.values()) == 1
 
 
+def test_idle_representatives_count_in_the_spread(spark):
+    # Made-up district: M1 holds both accounts, one with its potential only in the master.
+    df = spark.createDataFrame(
+        [(1, "D1", "M1", "H1", 40.0, 1.0), (2, "D1", "M1", "H2", None, 1.0), (3, "D1", "M2", None, None, 0.0)],
+        "row_id long, dm_pos string, mr_pos string, hco_cd string, hco_potential_value double, r6m_actual_sales double",
+    )
+    master = spark.createDataFrame([("H2", 40.0)], "hco_cd string, hco_potential_value double")
+    plan = planning.territory_rebalance(df, master)
+    (b,) = planning.territory_balance(plan, planning.district_mrs(df)).collect()
+    assert (b.spread_before, b.spread_after, b.moves) == (80.0, 0.0, 1)
+
+
+def test_large_district_is_balanced_without_a_limit_on_moves():
+    # Made up: one of twenty representatives holds all 100,000 accounts.
+    n = 100_000
+    accounts = pd.DataFrame({"dm_pos": "D", "hco_cd": [f"H{i}" for i in range(n)], "potential": np.arange(n) % 97 + 1.0, "workload": 1, "current_mr": "M00", "mr_pos": "M00"})
+    idle = pd.DataFrame({"dm_pos": "D", "mr_pos": [f"M{i:02}" for i in range(1, 20)]})
+    plan = planning._balance(pd.concat([accounts, idle], ignore_index=True))
+    loads = plan.groupby("proposed_mr")["workload"].sum() / n + plan.groupby("proposed_mr")["potential"].sum() / plan["potential"].sum()
+    assert len(plan) == n and len(loads) == 20 and loads.max() - loads.min() < 1e-3
+
+
 def test_sales_model_beats_the_mean_on_held_out_lines(spark, rows):
     scores, metrics = planning.sales_regression(rows, max_iter=20)
     assert scores.count() == rows.count()
