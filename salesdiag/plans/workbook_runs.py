@@ -18,8 +18,8 @@ def output_path(out_dir: str, source: str) -> str:
     """Diagnosis workbook of a source file: below ``out_dir`` in folders named as the source's
     own, so files of one name in different folders stay apart."""
     folders = re.sub(r"^[a-zA-Z][\w+.-]*:/*", "", source).strip("/").split("/")[:-1]
-    inside = "/".join(f for f in folders if f not in ("", ".", ".."))
-    return f"{out_dir.rstrip('/')}/{inside}/{sinks.run_folder_name(sinks.input_stem(source))}.xlsx".replace(f"{out_dir.rstrip('/')}//", f"{out_dir.rstrip('/')}/")
+    inside = [f for f in folders if f not in ("", ".", "..")]
+    return "/".join([out_dir.rstrip("/"), *inside, f"{sinks.run_folder_name(sinks.input_stem(source))}.xlsx"])
 
 
 def diagnose_workbooks(files: DataFrame, out_dir: str, sheet: str | None = None, parallel: int = 4) -> tuple[DataFrame, DataFrame]:
