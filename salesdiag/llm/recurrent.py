@@ -131,10 +131,22 @@ def log_chances(net: Net, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return out
 
 
-def windows(texts: list[np.ndarray], width: int, length: int):
+def even_lanes(texts: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``lanes``, but all texts in a row are cut into lanes of equal length. A text
+    that goes on in the next lane starts there without state, which training can bear."""
+    sizes = np.array([len(t) for t in texts])
+    total = sizes.sum()
+    steps = -(-total // width)
+    text, place = np.full(steps * width, -1, np.int32), np.zeros(steps * width, np.int32)
+    text[:total] = np.repeat(np.arange(len(texts)), sizes)
+    place[:total] = np.arange(total) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return text.reshape(width, steps).T, place.reshape(width, steps).T
+
+
+def windows(texts: list[np.ndarray], width: int, length: int, layout=lanes):
     """Windows of the lanes that have not ended: text numbers, tokens, the tokens before them and fresh starts.
     The last token of a text is its end, which is also what stands before its first."""
-    text, place = lanes(texts, width)
+    text, place = layout(texts, width)
     first = np.cumsum([0, *[len(t) for t in texts[:-1]]])
     flat = np.concatenate(texts).astype(np.int32)
     at = np.where(text >= 0, first[text] + place, 0)
@@ -167,7 +179,7 @@ def train(net: Net, texts: list[np.ndarray], updates: int | None = None, passes:
     done = 0
     for _ in range(passes if texts else 0):
         state = None
-        for text, tokens, before, fresh in windows(texts, width, length):
+        for text, tokens, before, fresh in windows(texts, width, length, even_lanes):
             state = np.zeros((text.shape[1], STATE), np.float32) if state is None else state[: text.shape[1]]
             state, slopes = slopes_of(net, text >= 0, tokens, before, fresh, state)
             for k, g in slopes.items():
