@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdiag.plans import coverage, deployment, diagnosis, feed, performance, planning, quality, roster, sources_to_base
+from salesdiag.plans import coverage, deployment, diagnosis, feed, incremental, performance, planning, quality, roster, sources_to_base
 from salesdiag.plans.workbook_runs import diagnose_workbooks
 from salesdiag.sources import headers, sinks
 from salesdiag.sources.schema import REQUIRED_COLUMNS, conform_schema, ordered_by_values, read_table
@@ -228,10 +228,24 @@ def write_report(spark: SparkSession, tables_dir: str, display_name: str = "DM D
 
 
 def _diagnosis_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The eight reports from one line summary, checkpointed so the base lines
-    are scanned and shuffled once for all of them."""
-    summary = diagnosis.line_summary(_base(spark, tables_dir)).checkpoint()
-    return diagnosis.diagnosis_from_summary(summary)
+    """The eight reports from one stored line summary: the base lines are scanned and
+    shuffled once for all of them, and each report reads only its own columns."""
+    return diagnosis.diagnosis_from_summary(stored_summary(spark, _base(spark, tables_dir)))
+
+
+def stored_summary(spark: SparkSession, base: DataFrame) -> DataFrame:
+    """The line summary of ``base``, written as Parquet to a new folder and read back."""
+    path = f"{sinks.new_output_dir(spark, 'line_summary')}/summary"
+    sinks.write_dataset(diagnosis.line_summary(base), path)
+    return spark.read.parquet(path)
+
+
+def refreshed_diagnosis(spark: SparkSession, summary: DataFrame, new_base: DataFrame, changed: DataFrame) -> DataFrame:
+    """All eight reports of ``new_base`` in long form, from the line ``summary`` that an earlier
+    diagnosis stored and the lines ``changed`` since then."""
+    path = f"{sinks.new_output_dir(spark, 'line_summary')}/summary"
+    sinks.write_dataset(incremental.refresh_summary(summary, new_base, changed), path)
+    return diagnosis.diagnosis_cells(diagnosis.diagnosis_from_summary(spark.read.parquet(path)))
 
 
 def full_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,10 +257,14 @@ def full_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_diagnosis(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
-    """Finish a stopped diagnosis run folder; return the run manifest."""
-    reports = _diagnosis_reports(spark, tables_dir)
-    sinks.write_reports(spark, reports, run_dir)
-    return sinks.run_manifest(spark, run_dir, list(reports))
+    """Finish a stopped diagnosis run folder; return the run manifest. Nothing is
+    computed when only the mark of a complete run is missing, or nothing at all."""
+    names = diagnosis.REPORT_NAMES
+    if all(sinks.is_complete_dataset(spark, f"{run_dir}/{name}") for name in names):
+        sinks.touch(spark, f"{run_dir}/{sinks.COMPLETE_MARKER}")
+    else:
+        sinks.write_reports(spark, _diagnosis_reports(spark, tables_dir), run_dir)
+    return sinks.run_manifest(spark, run_dir, names)
 
 
 def write_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
-"""Incremental refresh of the owner-partitioned coverage reports.
+"""Incremental refresh of the diagnosis.
 
-When a new extract arrives, only owners that appear on changed lines can see
+All eight reports derive from the line summary, whose rows each depend on the lines of
+one MR and account. :func:`refresh_summary` recomputes those that changed lines touch.
+
+Stored coverage reports can also be refreshed by themselves. When a new extract arrives,
+only owners that appear on changed lines can see
 different coverage rows: every column of DM and RM city coverage is computed
 per owner (the shared-province flag of RM coverage is per province, so RM
 coverage is refreshed for every RM serving an affected province). The refresh
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 
 from salesdiag.operators import drop_null_keys
 from salesdiag.plans import coverage
+from salesdiag.plans.diagnosis import line_summary
 from salesdiag.sources.headers import CANONICAL_COLUMNS
 
 
@@ -32,6 +37,16 @@ def _affected(changed: DataFrame, owner: str) -> DataFrame:
     return changed.select(owner).filter(F.col(owner).isNotNull()).distinct()
 
 
+def refresh_summary(stored: DataFrame, new_base: DataFrame, changed: DataFrame) -> DataFrame:
+    """The line summary of ``new_base`` from the ``stored`` one. Summary rows are computed
+    anew only for pairs of MR and account on ``changed`` lines, be they added, altered or
+    removed. Lines that stay must keep their ``row_id``. NULL keys match each other."""
+    pairs = changed.select(F.col("mr_pos").alias("_mr"), F.col("hco_cd").alias("_account")).distinct()
+    touched = F.col("mr_pos").eqNullSafe(F.col("_mr")) & F.col("hco_cd").eqNullSafe(F.col("_account"))
+    fresh = line_summary(new_base.join(pairs, touched, "left_semi"))
+    return stored.join(pairs, touched, "left_anti").unionByName(fresh)
+
+
 def refresh_dm_city_coverage(previous: DataFrame, new_base: DataFrame, changed: DataFrame) -> DataFrame:
     """DM city coverage of ``new_base`` from the stored ``previous`` report,
     recomputing only DMs that appear on changed lines."""

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from salesdiag.plans import coverage, incremental, planning
+from salesdiag import jobs
+from salesdiag.plans import coverage, diagnosis, incremental, planning
 from salesdiag.sources.schema import conform_schema, read_table
 
 
@@ -102,6 +103,22 @@ def test_incremental_refresh_after_removed_lines(spark, rows):
     assert rows_of(rm) == rows_of(coverage.rm_coverage(new_base))
 
 
+def test_refreshed_diagnosis_equals_full_recompute(spark, rows):
+    # Lines are added, removed and altered; some keys are NULL in both versions.
+    part = F.crc32(F.col("row_id").cast("string").cast("binary")) % 100
+    pairs = F.pmod(F.xxhash64("mr_pos", "hco_cd"), F.lit(10))
+    old = rows.filter((pairs > 0) | (part > 10))
+    new = rows.filter((pairs != 1) | (part > 20)).withColumn(
+        "r6m_actual_sales", F.when((pairs == 2) & (part < 30), F.col("r6m_actual_sales") + 1).otherwise(F.col("r6m_actual_sales"))
+    )
+    changed = incremental.changed_lines(old, new)
+    stored, new_base = jobs.stored_summary(spark, conform_schema(old)), conform_schema(new)
+    kept = stored.join(changed, stored.mr_pos.eqNullSafe(changed.mr_pos) & stored.hco_cd.eqNullSafe(changed.hco_cd), "left_anti")
+    assert 0 < kept.count() < stored.count()
+    got = jobs.refreshed_diagnosis(spark, stored, new_base, changed)
+    assert rows_of(got) == rows_of(diagnosis.diagnosis_cells(diagnosis.diagnosis(new_base)))
+
+
 def test_off_portfolio_lines_flags_unlisted_and_unknown_brands(spark):
     # Made-up lines and brand master: G1 may sell A only; brand Z is unknown.
     from salesdiag.plans import quality
