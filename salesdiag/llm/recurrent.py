@@ -17,9 +17,6 @@ PER_CLASS, WORD_CLASSES, ENDING_CLASSES = 64, 16, 64
 FREQUENT = PER_CLASS * WORD_CLASSES
 CLASSES = WORD_CLASSES + ENDING_CLASSES
 STATE = 24
-# States lie within -1 and 1. Output weights are kept within these bounds, so that no sum
-# comes near the range of single precision and softmaxes need no search for the maximum.
-BOUND = 2
 
 Net = dict[str, np.ndarray]
 
@@ -38,7 +35,7 @@ def new_net(words: np.ndarray, endings: np.ndarray, seed: int = 0) -> Net:
         "class": np.zeros((STATE, CLASSES), np.float32),
         "class_bias": np.log(classes / classes.sum()).astype(np.float32),
         "word": np.zeros((WORD_CLASSES, STATE, PER_CLASS), np.float32),
-        "word_bias": np.log((full + 0.01) / (full + 0.01).sum()).astype(np.float32).reshape(WORD_CLASSES, PER_CLASS),
+        "word_bias": np.log(full + 0.01).astype(np.float32).reshape(WORD_CLASSES, PER_CLASS),
     }
 
 
@@ -72,17 +69,17 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def slopes_at(x: np.ndarray, chosen: np.ndarray, scale: np.float32) -> np.ndarray:
-    """The slopes of the softmax loss of each column, whose right place is ``chosen``,
-    times ``scale``. In place."""
+def softmax(x: np.ndarray) -> np.ndarray:
+    """Of each column, in place."""
+    x -= x.max(0)
     np.exp(x, out=x)
-    x *= scale / x.sum(0)
-    x[chosen, np.arange(len(chosen))] -= scale
+    x /= x.sum(0)
     return x
 
 
 def log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The logarithm of the softmax of each column at one place. Changes ``x``."""
+    x -= x.max(0)
     own = x[chosen, np.arange(len(chosen))]
     return own - np.log(np.exp(x, out=x).sum(0))
 
@@ -100,9 +97,8 @@ def class_of(tokens: np.ndarray) -> np.ndarray:
 
 def by_class(tokens: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """The positions of the frequent words of each class."""
-    classes = class_of(tokens).astype(np.int16)  # short numbers sort in linear time
-    order = np.argsort(classes, kind="stable")
-    bounds = np.cumsum(np.r_[0, np.bincount(classes, minlength=WORD_CLASSES)[:WORD_CLASSES]])
+    order = np.argsort(class_of(tokens), kind="stable")
+    bounds = np.searchsorted(class_of(tokens)[order], np.arange(WORD_CLASSES + 1))
     return [(c, order[a:b]) for c, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a]
 
 
@@ -191,8 +187,6 @@ def train(net: Net, texts: list[np.ndarray], updates: int | None = None, passes:
                 g *= rate
                 g /= np.sqrt(past[k])
                 net[k] -= g
-            for k in ("class", "word"):
-                np.clip(net[k], -BOUND, BOUND, out=net[k])
             done += 1
             if done == updates:
                 return net
@@ -205,12 +199,16 @@ def slopes_of(net: Net, real: np.ndarray, tokens: np.ndarray, before: np.ndarray
     states, last = run_window(net, before, fresh, state, keep)
     flat, wanted, scale = states[real], tokens[real], np.float32(1 / max(1, real.sum()))
     slopes = {"word": np.zeros_like(net["word"]), "word_bias": np.zeros_like(net["word_bias"])}
-    wrong = slopes_at(weighed(flat, net["class"], net["class_bias"]), class_of(wanted), scale)
+    wrong = softmax(weighed(flat, net["class"], net["class_bias"]))
+    wrong[class_of(wanted), np.arange(len(wanted))] -= 1
+    wrong *= scale
     slopes["class"], slopes["class_bias"] = (wrong @ flat).T, wrong.sum(1)
     back = (net["class"] @ wrong).T
     for c, rows in by_class(wanted):
         own = flat[rows]
-        wrong = slopes_at(weighed(own, net["word"][c], net["word_bias"][c]), wanted[rows] % PER_CLASS, scale)
+        wrong = softmax(weighed(own, net["word"][c], net["word_bias"][c]))
+        wrong[wanted[rows] % PER_CLASS, np.arange(len(rows))] -= 1
+        wrong *= scale
         slopes["word"][c], slopes["word_bias"][c] = (wrong @ own).T, wrong.sum(1)
         back[rows] += (net["word"][c] @ wrong).T
     to_states = np.zeros_like(states)
@@ -234,7 +232,7 @@ def slopes_of(net: Net, real: np.ndarray, tokens: np.ndarray, before: np.ndarray
     slopes["state"] = old.reshape(-1, STATE).T @ to_own.reshape(-1, 3 * STATE)
     to_input = to_own
     to_input[:, :, 2 * STATE :] = to_new
-    order = np.argsort(before.reshape(-1).astype(np.int16), kind="stable")
+    order = np.argsort(before.reshape(-1), kind="stable")
     read = before.reshape(-1)[order]
     starts = np.flatnonzero(np.r_[True, read[1:] != read[:-1]])
     slopes["input"] = np.zeros_like(net["input"])
