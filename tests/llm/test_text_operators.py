@@ -140,8 +140,8 @@ def test_viterbi_equals_trying_every_sequence():
 
 def test_recurrent_slopes_equal_differences():
     rng = np.random.default_rng(0)
-    texts = [np.r_[rng.integers(1, 2100, n), 0].astype(np.int32) for n in (5, 9, 3, 12)]
-    net = recurrent.new_net(np.arange(2048, 0, -1), np.ones(recurrent.ENDING_CLASSES))
+    texts = [np.r_[rng.integers(1, recurrent.FREQUENT + 52, n), 0].astype(np.int32) for n in (5, 9, 3, 12)]
+    net = recurrent.new_net(np.arange(recurrent.FREQUENT, 0, -1), np.ones(recurrent.ENDING_CLASSES))
     net = {k: v + rng.standard_normal(v.shape) * 0.1 for k, v in net.items()}
     text, tokens, before, fresh = next(recurrent.windows(texts, 2, 50))
     real, state = text >= 0, np.zeros((2, recurrent.STATE))
