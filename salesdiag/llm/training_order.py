@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -138,8 +139,29 @@ def read_shards(files: list[str], slot: int = 0, length: int = 2048, per_shard:
                 yield np.frombuffer(record, "<u2", length)
 
 
+def shard_rows(spark: SparkSession, folder: str, length: int = 2048, per_shard: int = 4096) -> DataFrame:
+    """The sequences in the files of ``write_shards``, with the columns of
+    ``in_training_order``. A task holds one file at a time, as its fixed stride tells
+    every sequence's slot."""
+    stride = 2 * length + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                shard = int(re.search(r"/part-(\d+)[^/]*$", path)[1])
+                rows = [x.tobytes() for x in np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, stride)[:, :-1]]
+                slot = shard * per_shard + np.arange(len(rows))
+                yield pa.RecordBatch.from_arrays([pa.array([shard] * len(rows), pa.int32()), pa.array(slot), pa.array(rows, pa.binary())], ["shard", "slot", "tokens"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    return files.select("path", "content").mapInArrow(run, "shard int, slot long, tokens binary")
+
+
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as token sequences in training order, with the byte-level vocabulary
-    of 50,256 tokens in the folder that TOKENIZER_DIR names."""
+    """Write all documents as shards of token sequences in training order to a new folder
+    ``shards-...`` below spark.checkpoint.dir, and return the sequences in them. The
+    byte-level vocabulary of 50,256 tokens lies in the folder that TOKENIZER_DIR names."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return in_training_order(read_table(spark, tables_dir, "documents"), ranks)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/shards-{uuid.uuid4().hex}"
+    write_shards(in_training_order(read_table(spark, tables_dir, "documents"), ranks), folder)
+    return shard_rows(spark, folder)

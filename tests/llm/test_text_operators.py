@@ -192,6 +192,8 @@ def test_training_order_round_trip(spark, scratch):
     files = sorted(glob.glob(scratch + "/shards/part-*"))
     read = [x.tolist() for x in training_order.read_shards(files, 0, 64, 50)]
     assert [x.tolist() for x in training_order.read_shards(files, 77, 64, 50)] == read[77:]
+    rows = training_order.shard_rows(spark, scratch + "/shards", 64, 50).orderBy("slot").collect()
+    assert len(files) > 2 and rows == ordered.orderBy("slot").collect()
     back = [read[s] for s in training_order.slots(np.arange(len(read)), len(read), 1)]
     with open(path, "rb") as file:
         tokens = training_order.encoding(file.read())
@@ -203,3 +205,18 @@ def test_training_order_round_trip(spark, scratch):
             own.append(t)
     assert found[: len(texts)] == [t or "" for t in texts] and not any(found[len(texts) :])
     assert training_order.in_training_order(docs(spark, []), path).collect() == []
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a rank file")
+def test_training_sequences_are_written_as_shards(spark, sf0001):
+    pattern = spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/shards-*"
+    before = set(glob.glob(pattern))
+    rows = training_order.training_sequences(spark, sf0001).orderBy("slot").collect()
+    (folder,) = set(glob.glob(pattern)) - before
+    files = sorted(glob.glob(f"{folder}/part-*"))
+    assert sum(map(os.path.getsize, files)) == len(rows) * 4097
+    assert [r.tokens for r in rows] == [x.tobytes() for x in training_order.read_shards(files)]
+    assert [(r.shard, r.slot) for r in rows] == [(i // 4096, i) for i in range(len(rows))]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ordered = training_order.in_training_order(spark.read.parquet(f"{sf0001}/documents.parquet"), path)
+    assert ordered.orderBy("slot").collect() == rows
