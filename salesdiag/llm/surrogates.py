@@ -32,6 +32,17 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): "Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Сергей".split(),
 }
 LISTED = {name: names for names in GIVEN_NAMES.values() for name in names}
+# Further given names that tell a person. They are respelled, not exchanged.
+MORE_NAMES = set(
+    "Aaron Abdul Abdullah Abigail Adam Adriana Adrian Agnieszka Aisha Akira Alan Albert Alberto Alejandra Alejandro Alessandro Alessia Alexandra Alexandre Alfred Ali Alicia Amanda Amir Amy Ana Anders Andrea Andreas Andrei Andrzej Angela Anita Anja Anthony Antoine Anton Arjun Arthur Astrid Ayşe "
+    "Beatriz Benjamin Bernard Bernd Birgit Björn Brandon Brenda Brian Brigitte Bruno Camille Carmen Carol Caroline Catherine Cécile Céline Christian Christina Christine Christoph Christopher Claudia Claude Cristina Cynthia Daniela Danielle Deborah Deepak Denise Dennis Diana Dieter Dietmar Dmitri Donald Donna Dorothy Douglas "
+    "Eduardo Elizabeth Elisabeth Eleanor Enrique Eric Erik Esther Ethan Eva Evelyn Fabio Federico Fernanda Fernando Florian Francesca Francesco Francisco François Françoise Friedrich Fritz Gabriel Gabriela Gary Gerald Gerhard Giovanni Giulia Giuseppe Gloria Gonzalo Gregory Guillaume Guillermo Gustavo Günter Günther "
+    "Hassan Heather Heinrich Heinz Helga Helmut Henrik Henry Hiroshi Hugo Hussein Ian Ibrahim Ignacio Igor Ines Irina Isabella Isabelle Ivan Jacob Jacques Jakob Jan Jane Janet Jason Jean Jeffrey Jennifer Jens Jeremy Jessica Joan Joanna Joaquín Johan Johann Johannes Jonathan Jorge José Joseph Joshua Joyce Judith Julie Julien Justin Jürgen "
+    "Karin Karl Katarzyna Katherine Kathleen Katrin Keith Kelly Kenji Kenneth Kevin Khalid Kimberly Klaus Krzysztof Kumar Lakshmi Lars Lauren Laurent Lawrence Leila Leon Lisa Lorenzo Lucas Luis Lukas Łukasz Magdalena Małgorzata Manuel Manfred Marco Marcel Margaret Marina Mario Marion Mark Markus Marta Martha Martina Mateo Matteo Matthew Matthias Maurice Megan Mehmet Melissa Michelle Miguel Mohamed Mohammed Muhammad Mustafa "
+    "Nadia Natalia Natalie Nathalie Nathan Nicholas Nicolas Nicole Nikolai Nina Noah Nora Olga Oscar Otto Paola Pamela Patrick Paula Pavel Pedro Philip Philippe Piotr Priya Rachel Rafael Rahul Rajesh Ralph Ramón Raymond Rebecca Renate Ricardo Richard Roberto Roger Roland Ronald Rosa Ruth Ryan Sabine Salma Samantha Samuel Sandra Sandeep Sanjay Santiago Sara Scott Sean Sebastian Sébastien Sergei Sergio Sharon Shirley Silvia Simon Sofía Stephanie Stephen Steven Sunita Suresh Susanne Svetlana Sven "
+    "Takashi Tatiana Teresa Theodore Theresa Thorsten Timothy Tobias Tomasz Tomás Torsten Ulrich Uwe Valeria Vanessa Vera Vicente Vijay Virginia Vladimir Walter Werner Wolfgang Xavier Yasmin Yolanda Youssef Yuki Yuri Yves Zofia "
+    "Алина Алла Анастасия Антон Артём Вадим Валентина Валерий Вера Виктор Виктория Виталий Галина Георгий Денис Евгений Евгения Игорь Илья Кирилл Константин Ксения Лариса Людмила Максим Марина Надежда Никита Олег Павел Пётр Роман Семён Тамара Юлия Юрий Яна".split()
+)
 # Symbols that may stand for each other, so that a made-up word stays pronounceable.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
 PLACE = {c: (alphabet, i) for alphabet in ALPHABETS for i, c in enumerate(alphabet)}
@@ -39,16 +50,27 @@ HEX = {c: ("0123456789abcdef", i) for i, c in enumerate("0123456789abcdef")} | {
 
 ENTITY = re.compile(
     r"(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
-    r"|(?<![\w.])(?:(?P<secret>(?=[0-9a-f]*[a-f])(?=[0-9a-f]*\d)[0-9a-f]{32,})"
+    r"|(?<![\w.])(?:(?P<secret>(?=[0-9A-Fa-f]*[A-Fa-f])(?=[0-9A-Fa-f]*\d)[0-9A-Fa-f]{32,})"
     r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
     r"|(?P<card>\d(?:[ -]?\d){12,18})"
     r"|(?P<social>\d{3}-\d{2}-\d{4})"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]?\d{3,4}|\+\d{8,15}))(?!\w)"
+    # After a country code digits stand in any groups; +1 and +7 have ten of them.
+    r"|(?P<phone>\+[17](?:[ \xa0\u202f().\/-]{0,2}\d){10}|\+\d(?:[ \xa0\u202f().\/-]{0,2}\d){7,15}|(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]?\d{3,4}))(?!\w)"
 )
-CAPITAL, SMALL = "A-ZÀ-ÖØ-ÞА-Я", "a-zß-öø-ÿа-яё"
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora".split()
+EXTENDED = [chr(c) for c in range(0x100, 0x250)]
+CAPITAL = "A-ZÀ-ÖØ-ÞА-ЯЁ" + "".join(c for c in EXTENDED if c.isupper())
+SMALL = "a-zß-öø-ÿа-яё" + "".join(c for c in EXTENDED if c.islower())
+TITLES = set("Mr Mrs Ms Miss Dr Prof Professor Doctor Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Srta Signor Signora Господин Госпожа".split())
+WORD = rf"(?:[{CAPITAL}]['’])?(?:Mc|Mac)?[{CAPITAL}][{SMALL}]+(?:-[{CAPITAL}][{SMALL}]+)?"
 # A look-ahead, so that a title, a given and a family name form two pairs.
-PERSON = re.compile(rf"\b(?=([{CAPITAL}][{SMALL}]+)\.? (?:[{CAPITAL}]\. )?([{CAPITAL}][{SMALL}]+(?:-[{CAPITAL}][{SMALL}]+)?)\b)")
+PERSON = re.compile(rf"\b(?=([{CAPITAL}][{SMALL}]+(?:-[{CAPITAL}][{SMALL}]+)?)\.? (?:[{CAPITAL}]\. )?(?:(?:van|von|de|del|der|den|la|di|da|dos|bin|al) ){{0,2}}({WORD})\b)")
+# Words that introduce a name, whatever the name is.
+INTRODUCED = re.compile(
+    r"\b(?:[Mm]y name is|[Ss]igned by|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут|(?:[Ff]ull |[Ll]ast |[Ff]irst )?[Nn]ame:|[Aa]uthor:|[Cc]ontact:)"
+    rf" ({WORD}(?: (?:[{CAPITAL}]\. )?{WORD}){{0,2}})\b"
+)
+# A name in front of its email address.
+ADDRESSED = re.compile(rf"\b({WORD}(?: (?:[{CAPITAL}]\. )?{WORD}){{1,2}}),? [<(\[]?$")
 SIGNS = re.compile(r"[0-9@]")
 
 
@@ -123,6 +145,11 @@ def new_phone(text: str, key: bytes) -> str:
     return text[:at] + respelled(text[at:], key)
 
 
+def new_secret(text: str, key: bytes) -> str:
+    """Keeps upper case."""
+    return respelled(text.lower(), key, HEX).upper() if text.isupper() else respelled(text, key, HEX)
+
+
 def new_given(text: str, key: bytes) -> str:
     names = LISTED[text]
     return names[permuted(names.index(text), len(names), key)]
@@ -130,7 +157,7 @@ def new_given(text: str, key: bytes) -> str:
 
 MAKERS: dict[str, Callable[[str, bytes], str]] = {
     "email": new_email,
-    "secret": lambda text, key: respelled(text, key, HEX),
+    "secret": new_secret,
     "address": new_address,
     "card": new_card,
     "social": respelled,
@@ -147,14 +174,19 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
 
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every entity. Names count where a known given name or a
-    title stands before a capitalised word, and from then on each part by itself."""
+    title stands before a capitalised word, after words that introduce a name, and in
+    front of an email address; then each part counts by itself in the whole text."""
     found = [(m.start(), m.end(), m.lastgroup) for m in ENTITY.finditer(text)] if SIGNS.search(text) else []
-    names: dict[str, str] = {}
+    parts: list[str] = []
     for m in PERSON.finditer(text):
-        if m[1] in LISTED or m[1] in TITLES:
-            if m[1] in LISTED:
-                names[m[1]] = "given"
-            names[m[2]] = "given" if m[2] in LISTED else "family"
+        if m[1] in LISTED or m[1] in MORE_NAMES or m[1] in TITLES:
+            parts += [m[2]] if m[1] in TITLES else [m[1], m[2]]
+    for m in INTRODUCED.finditer(text):
+        parts += re.findall(WORD, m[1])
+    for a, _, kind in found:
+        if kind == "email" and (m := ADDRESSED.search(text, max(0, a - 80), a)):
+            parts += re.findall(WORD, m[1])
+    names = {part: "given" if part in LISTED else "family" for part in parts if part not in TITLES}
     if names:
         either = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
         taken = found.copy()

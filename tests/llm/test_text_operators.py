@@ -89,6 +89,34 @@ def test_surrogates_are_one_to_one_and_keep_the_rest():
     assert len(cards) == 10_000
 
 
+def test_surrogates_of_upper_case_secrets():
+    token = "0123456789ABCDEF" * 2 + "89AB"  # made up for the test
+    new, count = surrogates.pseudonymised(f'TOKEN = "{token}"', b"k" * 32)
+    assert count == 1 and token not in new and new == new.upper() and len(new) == len(token) + 10
+
+
+def test_surrogates_of_phone_numbers_in_any_grouping():
+    # Invented numbers.
+    for phone in ("+44 20 7946 0958", "+33 1 23 45 67 89", "+49 (0)30 1234567", "+1 523 555 1055", "+442079460958"):
+        new, count = surrogates.pseudonymised(f"Call {phone}, please", b"k" * 32)
+        assert count == 1 and phone not in new and new.startswith("Call +") and new.endswith(", please")
+    assert surrogates.pseudonymised("+1 523 555 1055 20 times", b"k" * 32)[0].endswith(" 20 times")
+
+
+def test_surrogates_of_names_outside_the_replacement_list():
+    # Invented people.
+    for text, names in (
+        ("We met Priya Raman and Kevin O'Connor. Raman left.", ["Priya", "Raman", "Kevin", "Connor"]),
+        ("Hello, my name is Thandeka Mokoena.", ["Thandeka", "Mokoena"]),
+        ("From: Oluwaseun Adeyemi <oa17@site.example.org>", ["Oluwaseun", "Adeyemi"]),
+        ("Then Łukasz Wiśniewski and Jan van der Meer spoke.", ["Łukasz", "Wiśniewski", "Meer"]),
+    ):
+        new = surrogates.pseudonymised(text, b"k" * 32)[0]
+        assert not [n for n in names if n in new]
+    for clean in ("The United States and New York", "Licensed under the Apache License, Version 2.0."):
+        assert surrogates.pseudonymised(clean, b"k" * 32) == (clean, 0)
+
+
 def test_surrogates_pass_other_columns_through(spark):
     given = docs(spark, ODD)
     got = surrogates.replace_personal_data(given, "k").orderBy("doc_id").collect()
