@@ -27,10 +27,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each near-duplicate group.
-    Documents without id stay."""
-    extra = near_duplicates(docs, shingle=3, radius=2).filter("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group: that of the smallest id, and the
+    first of several rows with this id. One without id is kept only if no other has one."""
+    # Ids may repeat or be missing, so rows are told apart by a number that is stored with them.
+    written = f"{spark.sparkContext.getCheckpointDir()}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(written)
+    numbered = spark.read.parquet(written)
+    groups = near_duplicates(numbered, shingle=3, radius=2, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

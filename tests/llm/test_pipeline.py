@@ -7,3 +7,12 @@ def test_stages_keep_the_columns_and_take_effect(spark, sf0001):
     assert packed.count() > 0
     assert packed.join(documents, "doc_id", "left_anti").isEmpty()
     assert packed.groupBy("bin_id").sum("words").filter("`sum(words)` > 2048").isEmpty()
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    # Copies that share an id, copies without id, and another text under the id of a copy.
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(a, 1), (b, 2), (c, None)]
