@@ -13,10 +13,10 @@ import heapq
 
 import numpy as np
 
-PER_CLASS, WORD_CLASSES, ENDING_CLASSES = 64, 16, 64
+PER_CLASS, WORD_CLASSES, ENDING_CLASSES = 64, 32, 96
 FREQUENT = PER_CLASS * WORD_CLASSES
 CLASSES = WORD_CLASSES + ENDING_CLASSES
-STATE = 24
+STATE = 32
 
 Net = dict[str, np.ndarray]
 
