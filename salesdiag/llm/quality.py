@@ -144,11 +144,12 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 8, batch: int =
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, total_bytes: int) -> tuple[list[bytes], np.ndarray]:
     """At most ``rows`` labelled training documents and ``total_bytes`` of text, chosen
-    by a hash of their id. This bounds what is sent to the driver."""
+    by a hash of their id. This bounds what is sent to the driver. Single texts of more
+    than a quarter of ``total_bytes`` are left out, so that none takes the others' place."""
     marked = labels.filter("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     marked = marked.filter(in_training_part("doc_id", 4, 2)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    joined = texts.join(F.broadcast(marked), "doc_id")
+    joined = texts.join(F.broadcast(marked), "doc_id").filter(F.length("text") <= total_bytes // 4)
     upto = F.sum(F.length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
     kept = joined.withColumn("upto", upto).filter(F.col("upto") <= total_bytes).select("text", "quality").toArrow()
     return kept.column("text").to_pylist(), kept.column("quality").to_numpy()
@@ -160,7 +161,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, s
     then ``score`` and ``predicted``.
 
     The network learns from at most ``sample_rows`` labelled documents and
-    ``sample_bytes`` of text that are not held out, and sees nothing but text. One row
+    ``sample_bytes`` of text that are not held out, none of them longer than a quarter of
+    ``sample_bytes`` (8 MB by default), and sees nothing but text. One row
     per input row; NULL texts score like empty ones. Labels other than 0 and 1 are
     ignored; a document labelled twice counts once. Without labels every score is that
     of an untrained network. Columns called ``score``

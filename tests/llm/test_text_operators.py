@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from salesdiag.llm import language, language_model, mixing, packing, quality, recurrent, surrogates, training_order
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, entities string, slot string, n string"
@@ -139,6 +140,15 @@ def test_quality_network_learns_and_ignores_batching(spark):
     assert quality.score_quality(docs(spark, []), labels.limit(0)).collect() == []
 
 
+def test_quality_sample_survives_a_very_long_text(spark):
+    texts = ["a" * 5000, *["b" * 100] * 30]
+    given = docs(spark, texts).withColumn("text", F.when(F.col("doc_id") % 2 == 0, F.repeat("text", 50)).otherwise(F.col("text")))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(31)], "doc_id long, quality int")
+    kept, _ = quality.labelled_sample(given, labels, 100, 10_000)
+    short = given.filter("doc_id % 2 = 1").filter(quality.in_training_part("doc_id", 4, 2)).count()
+    assert len(kept) == short > 5 and set(map(len, kept)) == {100}
+
+
 def test_languages_and_spans(spark):
     rng = np.random.default_rng(0)
     words = {"en": "the and of house water with", "de": "der und von haus wasser mit", "ru": "и на вода дом это"}
