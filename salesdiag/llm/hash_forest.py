@@ -21,7 +21,7 @@ BITS = 32
 def forest_search(k: int, trees: int, share: float, seed: int):
     """Search function for one block of queries and one of candidates. A query ascends
     until it has seen ``share`` times as many entries as the block has vectors, over all
-    trees, repeats included."""
+    trees, repeats included, and one tree alone has shown ``k`` entries besides its own."""
 
     def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         if not len(queries) or not len(points):
@@ -38,7 +38,8 @@ def forest_search(k: int, trees: int, share: float, seed: int):
         arrays = [c[o] for c, o in zip(codes, orders, strict=True)]
         # Ranges of entries that share at least ``depth`` bits, for all queries at once.
         wanted, low, high = share * len(points), np.zeros(asked.shape, np.int64), np.full(asked.shape, len(points))
-        climbing = np.ones(len(queries), bool)
+        climbing, sorted_ids = np.ones(len(queries), bool), np.sort(ids)
+        own = np.searchsorted(sorted_ids, query_ids, "right") - np.searchsorted(sorted_ids, query_ids, "left")
         for depth in range(BITS, 0, -1):
             rows = np.flatnonzero(climbing)
             if not len(rows):
@@ -46,7 +47,7 @@ def forest_search(k: int, trees: int, share: float, seed: int):
             floor = asked[:, rows] >> (BITS - depth) << (BITS - depth)
             a = np.array([np.searchsorted(x, f, "left") for x, f in zip(arrays, floor, strict=True)])
             b = np.array([np.searchsorted(x, f + (1 << (BITS - depth)), "left") for x, f in zip(arrays, floor, strict=True)])
-            enough = (b - a).sum(0) >= max(wanted, k + 1)
+            enough = ((b - a).sum(0) >= wanted) & ((b - a).max(0) >= k + own[rows])
             low[:, rows[enough]], high[:, rows[enough]] = a[:, enough], b[:, enough]
             climbing[rows[enough]] = False
         found = []

@@ -54,3 +54,12 @@ def test_hash_forest_recall(spark):
         hits += (scores[own.vec_id] >= np.sort(scores)[-20] - 1e-12).sum()
     assert hits >= 0.9 * len(found) and len(found) == 150 * 20
     assert hash_forest.nearest_neighbours(df.limit(0)).collect() == []
+
+
+def test_hash_forest_fills_the_ranks_of_small_tables(spark):
+    rng = np.random.default_rng(3)
+    for n, want in ((5, {0: 4}), (30, {0: 20, 20: 20})):
+        v = rng.standard_normal((n, 12))
+        rows = [(i, [float(x) for x in r / np.linalg.norm(r)]) for i, r in enumerate(v)]
+        found = hash_forest.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas()
+        assert found.groupby("query_id").vec_id.nunique().to_dict() == want
