@@ -6,12 +6,12 @@ so a fragment holds a small part of every document and can be counted by itself:
 1. Every fragment counts, per document, the n-grams that some other text has too. The sums
    over all fragments leave only documents that share enough of themselves to have a
    partner. Passages that many otherwise different documents quote end here.
-2. Documents that are left and have one of their rarest n-grams in common form pairs. Every
-   fragment counts the partial overlap of each pair, and the sums decide.
+2. Documents that are left and have one of their rarest n-grams in common form families. Every
+   fragment counts the partial overlap of each pair within a family, and the sums decide.
 
-A group of n near copies would give n * n / 2 pairs. So each document is first paired with one
-leader of every n-gram it is found by. Only pairs that these links leave in different groups
-are then formed and counted, which loses no link between groups.
+Each document is first paired with the leader of its family only. Those linked to it are in one
+group already and are not compared with each other again, only with the rest. Large families
+are compared in blocks that return the links of a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -20,15 +20,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesdiag.llm.common import saved, small_slices
-from salesdiag.llm.near_duplicates import components, shingle_hashes
+from salesdiag.llm.near_duplicates import components, forest, shingle_hashes
 from salesdiag.sources.schema import read_table
 
 # Bytes of text whose n-grams one fragment of the first step holds.
 FRAGMENT_BYTES = 1 << 26
+# Texts compared with each other in one go.
+BLOCK = 1024
+# Bits of the filter that keeps texts without partners from being shuffled.
+FILTER_BITS = 24
 
 
 def cut_texts(width: int, fragments: int):
@@ -102,6 +106,17 @@ def segments_of(width: int, fragments: int):
     return run
 
 
+def maybe_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose ``key`` is in ``keys``, and few others. A bitmap of fixed size decides, so
+    it can be broadcast whatever the number of keys."""
+    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    word, bit = F.shiftright(place, 6).alias("word"), place.bitwiseAND(F.lit(63).cast("long")).cast("int").alias("bit")
+    single = F.expr("shiftleft(1L, bit)")
+    words = keys.select(word, bit).groupBy("word").agg(F.bit_or(single).alias("bits"))
+    marked = rows.withColumns({"word": word, "bit": bit}).join(F.broadcast(words), "word")
+    return marked.filter(F.col("bits").bitwiseAND(single) != 0).select(rows.columns)
+
+
 def ngram_groups(docs: DataFrame, width: int = 4, percent: int = 85, fragments: int = 16) -> DataFrame:
     """Group documents that share at least ``percent`` in a hundred of the ``width``-word n-grams
     that the two have together, directly or through other documents.
@@ -121,8 +136,9 @@ def ngram_groups(docs: DataFrame, width: int = 4, percent: int = 85, fragments:
     sizes = saved(counts.groupBy("key").agg(F.max("size").alias("size"), F.sum("shared").alias("shared")))
     # One row of each text that can have a partner.
     able = sizes.filter((F.col("size") > 0) & (F.col("shared") * 100 >= F.col("size") * percent)).select("key")
-    one = rows.select("key", "doc_id").join(able, "key").groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    texts = rows.join(one, "key").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("key", "text")
+    likely = maybe_in(rows, able)
+    one = likely.select("key", "doc_id").join(able, "key").groupBy("key").agg(F.min("doc_id").alias("first_id"))
+    texts = likely.join(one, "key").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("key", "text")
     segments = texts.mapInArrow(segments_of(width, fragments), "key long, size long, fragment int, grams array<long>")
     segments = saved(segments.dropDuplicates(["key", "fragment"]))
     keys = saved(linked_keys(segments, percent))
@@ -132,6 +148,72 @@ def ngram_groups(docs: DataFrame, width: int = 4, percent: int = 85, fragments:
     return named.join(lowest, "label", "left").select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id"))
 
 
+def overlaps(owner: np.ndarray, grams: np.ndarray, n: int) -> np.ndarray:
+    """How many n-grams each two of ``n`` texts share, from rows (text, n-gram) of one fragment."""
+    order = np.argsort(grams, kind="stable")
+    grams, owner = grams[order], owner[order]
+    same = grams[1:] == grams[:-1]
+    common = np.r_[same, False] | np.r_[False, same]
+    column = np.cumsum(np.r_[True, ~same][: len(grams)][common]) - 1
+    owner, out = owner[common], np.zeros((n, n), np.int64)
+    if not len(owner):
+        return out
+    bits = np.zeros((n, -(-(column[-1] + 1) // 64)), np.uint64)
+    np.bitwise_or.at(bits, (owner, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
+    for i in np.unique(owner).tolist():
+        out[i] = np.bitwise_count(bits & bits[i]).sum(1)
+    return out
+
+
+def link_blocks(percent: int):
+    """Task function: rows (block, fragment, key, size, grams), sorted by block and fragment,
+    to the links of a spanning forest of each block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, fragment, held = None, None, []
+        keys: dict[int, int] = {}
+        sizes, sums = [], np.zeros((0, 0), np.int64)
+
+        def count() -> None:
+            """Add the partial overlaps of the fragment that is complete."""
+            nonlocal sums
+            new = np.concatenate([k for k, _, _, _ in held])
+            for key, size in zip(new.tolist(), np.concatenate([s for _, s, _, _ in held]).tolist(), strict=True):
+                if keys.setdefault(key, len(keys)) == len(sizes):
+                    sizes.append(size)
+            sums = np.pad(sums, (0, len(keys) - len(sums)))
+            owner = np.repeat([keys[k] for k in new.tolist()], np.concatenate([n for _, _, n, _ in held]))
+            sums += overlaps(owner, np.concatenate([g for _, _, _, g in held]), len(keys))
+            held.clear()
+
+        def links() -> pa.RecordBatch:
+            size, names = np.array(sizes), np.array(list(keys))
+            i, j = np.nonzero(np.triu(sums * 100 >= (size[:, None] + size[None, :] - sums) * percent, 1))
+            root = forest(len(names), i, j)
+            child = np.flatnonzero(root != np.arange(len(names)))
+            return pa.RecordBatch.from_arrays([pa.array(names[child], pa.int64()), pa.array(names[root[child]], pa.int64())], ["a", "b"])
+
+        for batch in batches:
+            blocks, fragments = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            cuts = [0, *(np.flatnonzero((blocks[1:] != blocks[:-1]) | (fragments[1:] != fragments[:-1])) + 1).tolist(), len(blocks)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                if a == b:
+                    continue
+                if held and (blocks[a], fragments[a]) != (block, fragment):
+                    count()
+                if blocks[a] != block and keys:
+                    yield links()
+                    keys, sizes, sums = {}, [], sums[:0, :0]
+                block, fragment, part = blocks[a], fragments[a], batch.slice(a, b - a)
+                grams = part.column(4)
+                held.append((part.column(2).to_numpy(), part.column(3).to_numpy(), grams.value_lengths().to_numpy(), grams.flatten().to_numpy()))
+        if held:
+            count()
+            yield links()
+
+    return run
+
+
 def linked_keys(segments: DataFrame, percent: int) -> DataFrame:
     """Groups of texts: ``node`` and the smallest key ``label`` of its group."""
     grams = segments.select("key", "size", F.explode("grams").alias("gram"))
@@ -140,31 +222,32 @@ def linked_keys(segments: DataFrame, percent: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("key").orderBy("texts", "gram"))
     needed = F.ceil(F.col("size") * percent / 100)
     rare = grams.join(common, "gram").withColumn("place", place).filter(F.col("place") <= F.col("size") - needed + 1)
-    rare = saved(rare.filter("texts > 1").select("gram", "key", "size"))
-
-    def near(a: Column, b: Column) -> Column:
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    leader = rare.groupBy("gram").agg(F.min(F.struct("key", "size")).alias("lead")).select("gram", F.col("lead.key").alias("a"), F.col("lead.size").alias("a_size"))
-    led = rare.join(leader, "gram").filter((F.col("key") != F.col("a")) & near(F.col("size"), F.col("a_size")))
-    links = saved(close_pairs(led.select("a", F.col("key").alias("b"), "a_size", F.col("size").alias("b_size")).distinct(), segments, percent))
-    groups = components(links)
-    labelled = rare.join(groups, rare["key"] == groups["node"], "left").select("gram", "key", "size", F.coalesce("label", "key").alias("label"))
-    mixed = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("gram")
-    labelled = saved(labelled.join(mixed, "gram"))
-    other = labelled.select("gram", F.col("key").alias("b"), F.col("size").alias("b_size"), F.col("label").alias("b_label"))
-    rest = labelled.join(other, "gram").filter((F.col("key") < F.col("b")) & (F.col("label") != F.col("b_label")) & near(F.col("size"), F.col("b_size")))
-    rest = rest.select(F.col("key").alias("a"), "b", F.col("size").alias("a_size"), "b_size").distinct()
-    return components(links.unionByName(close_pairs(rest, segments, percent)))
-
-
-def close_pairs(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b`` and their sizes) whose partial overlaps add up to enough."""
-    mine = segments.select(F.col("key").alias("b"), "fragment", F.col("grams").alias("b_grams"))
-    theirs = segments.select(F.col("key").alias("a"), "fragment", F.col("grams").alias("a_grams"))
-    partial = pairs.join(mine, "b").join(theirs, ["a", "fragment"]).select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_grams", "b_grams")).alias("n"))
-    sums = partial.groupBy("a", "b", "a_size", "b_size").agg(F.sum("n").alias("n"))
-    return sums.filter(F.col("n") * 100 >= (F.col("a_size") + F.col("b_size") - F.col("n")) * percent).select("a", "b")
+    rare = saved(rare.filter("texts > 1").select("gram", "key", "texts"))
+    first = rare.groupBy("gram").agg(F.min("key").alias("a"))
+    family = components(rare.join(first, "gram").filter("key <> a").select("a", F.col("key").alias("b")).distinct())
+    family = family.select(F.col("node").alias("key"), F.col("label").alias("family"))
+    # The leader's n-grams are the most common ones of its family, as those of an original are.
+    known = rare.groupBy("key").agg(F.avg("texts").alias("fame")).join(family, "key")
+    leaders = known.groupBy("family").agg(F.max_by("key", F.struct("fame", "key")).alias("leader"))
+    members = saved(segments.join(family.join(leaders, "family"), "key"))
+    lead = members.filter("key = leader").select("family", "fragment", F.col("grams").alias("lead_grams"), F.col("size").alias("lead_size"))
+    partial = members.join(lead, ["family", "fragment"]).select("family", "key", "leader", "size", "lead_size", F.size(F.array_intersect("grams", "lead_grams")).alias("n"))
+    sums = partial.groupBy("family", "key", "leader", "size", "lead_size").agg(F.sum("n").alias("n"))
+    led = saved(sums.filter(F.col("n") * 100 >= (F.col("size") + F.col("lead_size") - F.col("n")) * percent).select("key", "leader"))
+    # Texts linked to their leader need not be compared with each other, only with the rest.
+    roles = family.join(led.select("key", F.lit(1).alias("led")), "key", "left").fillna(0, ["led"])
+    counts = roles.groupBy("family").agg(F.sum("led").alias("n_led"), F.sum(1 - F.col("led")).alias("n_rest")).filter("n_rest > 0")
+    half = BLOCK // 2
+    small = F.col("n_led") + F.col("n_rest") <= BLOCK
+    rest_parts, led_parts = F.ceil(F.col("n_rest") / half).cast("int"), F.ceil(F.col("n_led") / half).cast("int")
+    own = F.when(F.col("led") == 0, F.pmod(F.xxhash64("key"), rest_parts)).otherwise(rest_parts + F.pmod(F.xxhash64("key"), F.greatest(led_parts, F.lit(1))))
+    last = F.when(F.col("led") == 0, rest_parts + led_parts).otherwise(rest_parts) - 1
+    placed = roles.join(counts, "family").withColumn("part", F.when(small, 0).otherwise(own).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(small, 0).otherwise(last))))
+    placed = placed.select("key", F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
+    rows = segments.join(placed, "key").select("block", "fragment", "key", "size", "grams")
+    found = rows.repartition("block").sortWithinPartitions("block", "fragment").mapInArrow(link_blocks(percent), "a long, b long")
+    return components(found.union(led.filter("key <> leader")).distinct())
 
 
 def ngram_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
