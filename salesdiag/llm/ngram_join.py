@@ -65,22 +65,43 @@ def cut_texts(width: int, fragments: int):
     return run
 
 
-def count_shared(table: pa.Table) -> pa.Table:
-    """Per text of one fragment, how many of its n-grams there other texts have too."""
-    values = [np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", "<i8"), ("sizes", "<i4"), ("grams", "<u4"))]
-    keys, sizes, grams = values
-    if table.num_rows and table.column("fragment")[0].as_py() < 0:
-        return pa.table({"key": pa.array(keys), "size": pa.array(sizes.astype(np.int64)), "shared": pa.array(np.zeros(len(keys), np.int64))})
-    # Copies of a text count once.
-    real = np.zeros(len(keys), bool)
-    real[np.unique(keys, return_index=True)[1]] = True
-    grams, owner = grams[np.repeat(real, sizes)], np.repeat(np.arange(len(keys)), sizes * real)
-    order = np.argsort(grams, kind="stable")
-    grams = grams[order]
-    same = grams[1:] == grams[:-1]
-    shared = np.bincount(owner[order[np.r_[False, same] | np.r_[same, False]]], minlength=len(keys))
-    found = np.flatnonzero(shared)
-    return pa.table({"key": pa.array(keys[found]), "size": pa.array(np.zeros(len(found), np.int64)), "shared": pa.array(shared[found].astype(np.int64))})
+def count_shared(buckets: int):
+    """Group function: per text of one fragment, how many of its n-grams there other texts have
+    too. One row per bucket of keys."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys, sizes, grams = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", "<i8"), ("sizes", "<i4"), ("grams", "<u4")))
+        if table.column("fragment")[0].as_py() < 0:
+            return bucketed(keys, sizes, np.zeros(len(keys), np.int64), buckets)
+        # Copies of a text count once.
+        real = np.zeros(len(keys), bool)
+        real[np.unique(keys, return_index=True)[1]] = True
+        grams, owner = grams[np.repeat(real, sizes)], np.repeat(np.arange(len(keys)), sizes * real)
+        order = np.argsort(grams, kind="stable")
+        same = grams[order][1:] == grams[order][:-1]
+        shared = np.bincount(owner[order[np.r_[False, same] | np.r_[same, False]]], minlength=len(keys))
+        found = np.flatnonzero(shared)
+        return bucketed(keys[found], np.zeros(len(found), np.int64), shared[found], buckets)
+
+    return run
+
+
+def bucketed(keys: np.ndarray, sizes: np.ndarray, shared: np.ndarray, buckets: int) -> pa.Table:
+    bucket = keys % buckets
+    order = np.argsort(bucket, kind="stable")
+    numbers, starts = np.unique(bucket[order], return_index=True)
+    parts = [np.split(x[order].astype(t), starts[1:]) if len(keys) else [] for x, t in ((keys, "<i8"), (sizes, "<i4"), (shared, "<i4"))]
+    columns = [pa.array([x.tobytes() for x in part], pa.binary()) for part in parts]
+    return pa.table([pa.array(numbers, pa.int64()), *columns], ["bucket", "keys", "sizes", "shared"])
+
+
+def sum_shared(table: pa.Table) -> pa.Table:
+    """Size and number of shared n-grams of each text of one bucket."""
+    keys, sizes, shared = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", "<i8"), ("sizes", "<i4"), ("shared", "<i4")))
+    names, at = np.unique(keys, return_inverse=True)
+    size = np.zeros(len(names), np.int64)
+    np.maximum.at(size, at, sizes)
+    return pa.table({"key": names, "size": size, "shared": np.bincount(at, shared, len(names)).astype(np.int64)})
 
 
 def segments_of(width: int, fragments: int):
@@ -132,8 +153,8 @@ def ngram_groups(docs: DataFrame, width: int = 4, percent: int = 85, fragments:
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cuts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // FRAGMENT_BYTES)
     parts = rows.select("key", "text").mapInArrow(cut_texts(width, cuts), "fragment long, keys binary, sizes binary, grams binary")
-    counts = parts.groupBy("fragment").applyInArrow(count_shared, "key long, size long, shared long")
-    sizes = saved(counts.groupBy("key").agg(F.max("size").alias("size"), F.sum("shared").alias("shared")))
+    counts = parts.groupBy("fragment").applyInArrow(count_shared(cuts), "bucket long, keys binary, sizes binary, shared binary")
+    sizes = saved(counts.groupBy("bucket").applyInArrow(sum_shared, "key long, size long, shared long"))
     # One row of each text that can have a partner.
     able = sizes.filter((F.col("size") > 0) & (F.col("shared") * 100 >= F.col("size") * percent)).select("key")
     likely = maybe_in(rows, able)
