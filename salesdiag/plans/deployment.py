@@ -13,7 +13,9 @@ is computed once and compared as a value, without a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesdiag.functions import flag, growth, measure, ratio, total
@@ -24,7 +26,17 @@ TARGET = "tyq2_target"
 PRIOR = "lyq2_actual_sales"
 
 
-def segment_deployment(df: DataFrame, segment: str = "hco_province_name") -> DataFrame:
+def benchmark(stats: DataFrame, figures: dict[str, Column], level: Callable[[], Column], per: str | None) -> tuple[DataFrame, Column]:
+    """``stats`` and a column with the level that its rows are compared with: ``level`` of the
+    whole-table ``figures``, or of those of each value of ``per``."""
+    if per is None:
+        # A one-row benchmark enters as a scalar subquery: computed once, no join.
+        return stats, stats.agg(*[f.alias(c) for c, f in figures.items()]).select(level()).scalar()
+    each = stats.groupBy(per).agg(*[f.alias(c) for c, f in figures.items()]).select(per, level().alias("_level"))
+    return stats.join(each, per), F.col("_level")
+
+
+def segment_deployment(df: DataFrame, segment: str = "hco_province_name", per: str | None = None) -> DataFrame:
     """Per non-NULL segment: prior Q2 sales, Q2 target, distinct MRs (column
     ``mr_pos``), productivity ``target / mrs * 4`` and growth; ``violation`` is
     'Y' when both are strictly below the overall values, else 'N'.
@@ -32,24 +44,22 @@ def segment_deployment(df: DataFrame, segment: str = "hco_province_name") -> Dat
     Overall productivity sums the segment targets and head counts (an MR in two
     segments counts twice); overall growth divides by the prior sales of every
     row, NULL segments included. Both come from one aggregation in which the
-    NULL segment is kept as a group and only dropped afterwards.
+    NULL segment is kept as a group and only dropped afterwards. ``per`` names a
+    column whose values are judged each by itself.
     """
     require_columns(df, [segment, PRIOR, TARGET, "mr_pos"])
-    stats = df.groupBy(segment).agg(
+    stats = df.groupBy(*[c for c in (per,) if c], segment).agg(
         total(PRIOR).alias(PRIOR),
         total(TARGET).alias(TARGET),
         distinct_count("mr_pos").alias("mr_pos"),
     )
     seg_known = F.col(segment).isNotNull()
-    overall = stats.agg(
-        F.coalesce(F.sum(F.when(seg_known, F.col(TARGET))), F.lit(0.0)).alias("_t"),
-        F.coalesce(F.sum(F.when(seg_known, F.col("mr_pos"))), F.lit(0)).alias("_n"),
-        F.coalesce(F.sum(PRIOR), F.lit(0.0)).alias("_p"),
-    )
-    # One-row benchmarks enter as scalar subqueries: computed once, no join.
-    levels = overall.select(
-        F.struct((ratio("_t", "_n") * 4).alias("p"), growth("_t", "_p").alias("g"))
-    ).scalar()
+    overall = {
+        "_t": F.coalesce(F.sum(F.when(seg_known, F.col(TARGET))), F.lit(0.0)),
+        "_n": F.coalesce(F.sum(F.when(seg_known, F.col("mr_pos"))), F.lit(0)),
+        "_p": F.coalesce(F.sum(PRIOR), F.lit(0.0)),
+    }
+    stats, levels = benchmark(stats, overall, lambda: F.struct((ratio("_t", "_n") * 4).alias("p"), growth("_t", "_p").alias("g")), per)
     # Bound to one column so the subquery is planned once.
     out = stats.filter(seg_known).withColumn("_overall", levels)
     overall_productivity, overall_growth = F.col("_overall.p"), F.col("_overall.g")
@@ -70,9 +80,9 @@ def segment_deployment(df: DataFrame, segment: str = "hco_province_name") -> Dat
     )
 
 
-def personnel_deployment(df: DataFrame) -> DataFrame:
+def personnel_deployment(df: DataFrame, per: str | None = None) -> DataFrame:
     """Per province deployment check (see :func:`segment_deployment`)."""
-    return segment_deployment(df, "hco_province_name")
+    return segment_deployment(df, "hco_province_name", per)
 
 
 def span_deployment(
@@ -84,6 +94,7 @@ def span_deployment(
     low_span: int,
     floor: float = 0.7,
     measure_col: str = TARGET,
+    per: str | None = None,
 ) -> DataFrame:
     """Manager span of control and low-target violation.
 
@@ -91,19 +102,19 @@ def span_deployment(
     ``span_range_check`` 'Yes' inside the inclusive range, ``productivity`` =
     total of the measure over all rows of the code (NULL names included), and
     ``violation`` 'Yes' when span < ``low_span`` and productivity is below
-    ``floor`` times the benchmark (whole-table total / distinct codes).
+    ``floor`` times the benchmark (whole-table total / distinct codes). ``per`` names
+    a column whose values are judged each by itself; codes of two must differ.
     """
     require_columns(df, [code, name, member, measure_col])
-    per_pair = df.groupBy(code, name).agg(
+    per_pair = df.groupBy(*[c for c in (per,) if c], code, name).agg(
         distinct_count(member).alias("span_of_control"),
         total(measure_col).alias("_t"),
     )
     # The code's total over all its names (NULL names included) rides on each
     # (code, name) row through a window over the small per-pair table.
     with_total = per_pair.withColumn("productivity", F.sum("_t").over(Window.partitionBy(code)))
-    bench = per_pair.agg(
-        ratio(F.coalesce(F.sum("_t"), F.lit(0.0)), F.count_distinct(F.col(code)))
-    ).scalar()
+    figures = {"_all": F.coalesce(F.sum("_t"), F.lit(0.0)), "_codes": F.count_distinct(F.col(code))}
+    with_total, bench = benchmark(with_total, figures, lambda: ratio("_all", "_codes"), per)
     lo, hi = span_range
     rows = with_total.filter(F.col(code).isNotNull() & F.col(name).isNotNull())
     span = F.col("span_of_control")
@@ -119,16 +130,16 @@ def span_deployment(
     )
 
 
-def dm_deployment(df: DataFrame) -> DataFrame:
+def dm_deployment(df: DataFrame, per: str | None = None) -> DataFrame:
     """DM span over MRs (6 to 10 is in range); violation when span < 7 and the
     DM's Q2 target is below 70% of the average DM total."""
-    return span_deployment(df, "dm_pos", "dm_name", "mr_pos", (6, 10), 7)
+    return span_deployment(df, "dm_pos", "dm_name", "mr_pos", (6, 10), 7, per=per)
 
 
-def rm_deployment(df: DataFrame) -> DataFrame:
+def rm_deployment(df: DataFrame, per: str | None = None) -> DataFrame:
     """RM span over DMs (6 to 8 is in range); violation when span < 6 and the
     RM's Q2 target is below 70% of the average RM total."""
-    return span_deployment(df, "rm_position_cd", "rm_name", "dm_pos", (6, 8), 6)
+    return span_deployment(df, "rm_position_cd", "rm_name", "dm_pos", (6, 8), 6, per=per)
 
 
 # Hierarchy levels: (level, manager code, manager name, member code, span range).

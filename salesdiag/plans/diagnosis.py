@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesdiag.functions import flag, measure
 from salesdiag.operators import number_rows
 from salesdiag.plans import coverage, deployment, performance
-from salesdiag.sources.schema import conform_schema
+from salesdiag.sources.schema import REQUIRED_TEXT, conform_schema
 
 
 @dataclass(frozen=True)
@@ -135,36 +135,65 @@ SUMMED = (
 FIRST_POTENTIAL = "first_potential"
 
 
-def line_summary(base: DataFrame) -> DataFrame:
+def line_summary(base: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per distinct combination of all report keys and the account.
 
     Carries the measures summed (NULL when all are missing), the first row
     number and the potential on that row. Every report of the diagnosis
     gives the same rows from this summary as from the lines, because sums add
     up, distinct counts only see key columns, and the first line of an
-    account lies in the summary row with the smallest first row number.
+    account lies in the summary row with the smallest first row number. Further
+    columns to group by can be named in ``also``.
     """
-    return base.groupBy(*SUMMARY_KEYS).agg(
+    return base.groupBy(*also, *SUMMARY_KEYS).agg(
         *[F.sum(measure(m)).alias(m) for m in SUMMED],
         F.min("row_id").alias("row_id"),
         F.min_by(measure("hco_potential_value"), F.col("row_id")).alias(FIRST_POTENTIAL),
     )
 
 
-def diagnosis_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
-    """All eight reports, in order, from a :func:`line_summary`."""
+def diagnosis_from_summary(summary: DataFrame, per: str | None = None) -> dict[str, DataFrame]:
+    """All eight reports, in order, from a :func:`line_summary`. The reports that compare with
+    whole-table benchmarks take them from the rows of one value of ``per`` if it is given."""
     out = {}
     for r in REPORTS:
         if r.build in (coverage.dm_city_coverage, coverage.rm_coverage):
             out[r.display_name] = r.build(summary, potential=FIRST_POTENTIAL)
+        elif r.build in (deployment.personnel_deployment, deployment.dm_deployment, deployment.rm_deployment):
+            out[r.display_name] = r.build(summary, per=per)
         else:
             out[r.display_name] = r.build(summary)
     return out
 
 
-def report_cells(report: DataFrame, entry: Report) -> DataFrame:
+# Digits in front of every text while the lines of many files are diagnosed together.
+TAG = 15
+
+
+def diagnosis_per_file(lines: DataFrame) -> dict[str, DataFrame]:
+    """All eight reports for each ``file_no`` of ``lines`` by itself, in one plan for all files.
+
+    Every text carries the number of its file while the reports are built. So equal codes
+    and places of two files are different ones, whatever a report groups or joins by.
+    Each report has ``file_no`` as its first column.
+    """
+    base = conform_schema(lines, keep=("row_id", "file_no"))
+    tag = F.lpad(F.col("file_no").cast("string"), TAG, "0")
+    tagged = base.withColumns({c: F.concat(tag, F.col(c)) for c in REQUIRED_TEXT})
+    summary = line_summary(tagged, also=["file_no"]).checkpoint()
+    out = {}
+    for r in REPORTS:
+        report = diagnosis_from_summary(summary, per="file_no")[r.display_name]
+        own = F.substring(F.col(r.keys[0]), 1, TAG)
+        plain = {c: F.when(F.startswith(F.col(c), own), F.expr(f"substring(`{c}`, {TAG + 1})")).otherwise(F.col(c)) for c, t in report.dtypes if t == "string"}
+        out[r.display_name] = report.select(own.cast("long").alias("file_no"), *[plain.get(c, F.col(c)).alias(c) for c in report.columns])
+    return out
+
+
+def report_cells(report: DataFrame, entry: Report, keep: Sequence[str] = ()) -> DataFrame:
     """A report in long form: one row per report row and column outside its key, with the
-    value in ``text_value`` or ``number_value``. All reports share this shape."""
+    value in ``text_value`` or ``number_value``. All reports share this shape; columns named in
+    ``keep`` come first and unchanged."""
     types = dict(report.dtypes)
 
     def cell(c: str) -> F.Column:
@@ -176,15 +205,16 @@ def report_cells(report: DataFrame, entry: Report) -> DataFrame:
         )
 
     return report.select(
+        *keep,
         F.lit(entry.display_name).alias("report_name"),
         F.array(*entry.keys).alias("row_key"),
-        F.explode(F.array(*[cell(c) for c in report.columns if c not in entry.keys])).alias("_cell"),
-    ).select("report_name", "row_key", "_cell.*")
+        F.explode(F.array(*[cell(c) for c in report.columns if c not in (*entry.keys, *keep)])).alias("_cell"),
+    ).select(*keep, "report_name", "row_key", "_cell.*")
 
 
-def diagnosis_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
+def diagnosis_cells(reports: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """All reports of a diagnosis in long form."""
-    return reduce(DataFrame.unionByName, [report_cells(reports[r.display_name], r) for r in REPORTS])
+    return reduce(DataFrame.unionByName, [report_cells(reports[r.display_name], r, keep) for r in REPORTS])
 
 
 def flag_values(reports: Mapping[str, DataFrame]) -> DataFrame:

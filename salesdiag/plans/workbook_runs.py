@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesdiag.plans import diagnosis
 from salesdiag.sources import sinks
-from salesdiag.sources.schema import conform_schema
 from salesdiag.sources.workbooks import ROW_BITS, load_workbooks
 
 
@@ -22,41 +20,30 @@ def output_path(out_dir: str, source: str) -> str:
     return "/".join([out_dir.rstrip("/"), *inside, f"{sinks.run_folder_name(sinks.input_stem(source))}.xlsx"])
 
 
-def diagnose_workbooks(files: DataFrame, out_dir: str, sheet: str | None = None, parallel: int = 4) -> tuple[DataFrame, DataFrame]:
+def diagnose_workbooks(files: DataFrame, out_dir: str, sheet: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Diagnose each workbook alone and write all eight reports into a workbook of its own.
 
     ``files`` has ``path`` and ``content``; ``sheet`` names the sheet to read, else it is the first
     with data. Returns the findings in long form (see ``report_cells``) with the ``path`` of
     their file, and the outcome of every file: ``path``, ``output`` and, for files that could not
     be diagnosed, ``problem``. Rows with text in a numeric column are left out and written
-    to ``quarantine`` beside the findings. ``parallel`` diagnoses run at a time.
+    to ``quarantine`` beside the findings. All files share the same few Spark jobs.
     """
     spark = files.sparkSession
     loaded = load_workbooks(files, sheet=sheet)
     work = sinks.new_output_dir(spark, "workbook_diagnosis")
-    # One folder per file, so that each diagnosis reads its own lines only.
-    numbered = loaded.rows.withColumn("file_no", F.shiftright("row_id", ROW_BITS))
-    numbered.repartition("file_no").write.partitionBy("file_no").parquet(f"{work}/lines")
     sinks.write_dataset(loaded.quarantine, f"{work}/quarantine")
     problems = {r.path: r.problem for r in loaded.problems.collect()}
     paths = [r.path for r in files.select("path").distinct().orderBy("path").collect()]
-
-    def diagnose(number: int, path: str) -> tuple[str, str | None, str | None]:
-        if path in problems:
-            return path, None, problems[path]
-        lines = spark.read.schema(numbered.schema).parquet(f"{work}/lines").filter(F.col("file_no") == number)
-        reports = diagnosis.diagnosis_from_summary(diagnosis.line_summary(conform_schema(lines)).checkpoint())
-        output = output_path(out_dir, path)
-        sinks.write_workbook([(r.display_name, reports[r.display_name], r.keys) for r in diagnosis.REPORTS], output)
-        cells = diagnosis.diagnosis_cells(reports).select(F.lit(path).alias("path"), "*")
-        sinks.write_dataset(cells.coalesce(1), f"{work}/findings/file_no={number}")
-        return path, output, None
-
-    with ThreadPoolExecutor(parallel) as pool:
-        outcome = list(pool.map(diagnose, range(1, len(paths) + 1), paths))
-    outcomes = spark.createDataFrame(outcome, "path string, output string, problem string")
-    sinks.write_dataset(outcomes, f"{work}/outcomes")
-    schema = "path string, report_name string, row_key array<string>, column_name string, text_value string, number_value double"
-    if not any(output for _, output, _ in outcome):
-        return spark.createDataFrame([], schema), outcomes
-    return spark.read.schema(schema).parquet(f"{work}/findings/*"), outcomes
+    outputs = {i: output_path(out_dir, path) for i, path in enumerate(paths, start=1) if path not in problems}
+    outcomes = [(i, path, outputs.get(i), problems.get(path)) for i, path in enumerate(paths, start=1)]
+    outcomes = spark.createDataFrame(outcomes, "file_no long, path string, output string, problem string")
+    sinks.write_dataset(outcomes.drop("file_no"), f"{work}/outcomes")
+
+    reports = diagnosis.diagnosis_per_file(loaded.rows.withColumn("file_no", F.shiftright("row_id", ROW_BITS)))
+    sinks.write_reports(spark, reports, f"{work}/reports")
+    reports = {name: spark.read.parquet(f"{work}/reports/{name}") for name in reports}
+    sheets = [(r.display_name, reports[r.display_name], r.keys) for r in diagnosis.REPORTS]
+    sinks.write_files(sinks.workbooks(sheets, outcomes.filter("output IS NOT NULL")), outputs, out_dir)
+    findings = diagnosis.diagnosis_cells(reports, keep=["file_no"]).join(outcomes.select("file_no", "path"), "file_no")
+    return findings.select("path", "report_name", "row_key", "column_name", "text_value", "number_value"), outcomes.drop("file_no")

@@ -3,28 +3,25 @@
 Datasets are written to a staging folder outside the run folder and then
 promoted with one file-system rename, so a run folder never holds a partial
 dataset and a stopped run can be resumed by writing only what is missing.
-xlsx output is produced on executors: each sheet is encoded by one task
-(a sheet is one XML stream, capped at the format's row limit), and one task
-zips the sheets of a workbook.
+xlsx output is produced on executors and written by Spark's own writer, so it
+reaches every file system that Spark reaches, and only when it is complete.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import io
-import os
 import sys
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesdiag.sources.workbooks import decode_workbooks
 from salesdiag.sources.xlsx import sheet_xml
@@ -189,60 +186,73 @@ def run_manifest(spark: SparkSession, run_dir: str, names: Sequence[str]) -> Dat
 # ------------------------------------------------------------ xlsx
 
 
-def _write_bytes(path: str, chunks: Iterator[bytes]) -> int:
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "/" + path[len("file:") :].lstrip("/")
-    uri = path if "://" in path else "file://" + os.path.abspath(path)
-    fs, p = pafs.FileSystem.from_uri(uri)
-    fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
-    n = 0
-    with fs.open_output_stream(p) as out:
-        for c in chunks:
-            out.write(c)
-            n += len(c)
-    return n
+def write_files(files: DataFrame, paths: Mapping[int, str], folder: str) -> None:
+    """Write whole binary files to any file system that Spark can write to.
 
+    ``files`` has ``file_no`` and ``content``, and ``paths`` the new path of each number, all on the
+    file system of ``folder``. Contents must end with a line feed. They are written as text
+    of one line each, so Spark's own writer and its commits do the work: a task that is
+    lost leaves nothing behind. Files get their names by renaming once all are complete.
+    """
+    spark = files.sparkSession
+    stage = f"{folder.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    # The writer ends every line with the line feed that is taken off here.
+    text = F.expr("substring(content, 1, length(content) - 1)").cast("string").alias("value")
+    files.select("file_no", text).write.partitionBy("file_no").text(stage)
+    for number, path in paths.items():
+        if path_exists(spark, path):
+            raise FileExistsError(path)
+        part = next(n for n in list_names(spark, f"{stage}/file_no={number}") if n.startswith("part-"))
+        make_dirs(spark, path.rsplit("/", 1)[0])
+        rename(spark, f"{stage}/file_no={number}/{part}", path)
+    fs, made = _fs(spark, stage)
+    fs.delete(made, True)
+
+
+def _sheet_encoder(index: int, columns: list[str]):
+    """Task function: rows (file_no, cells of a row), sorted by file, to one sheet per file."""
 
-def _sheet_encoder(columns: list[str]):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def records():
-            for b in batches:
-                cols = [b.column(i).to_pylist() for i in range(b.num_columns)]
-                yield from zip(*cols)
-
-        xml = "".join(sheet_xml(columns, records())).encode("utf-8")
-        yield pa.RecordBatch.from_pylist([{"xml": xml}], schema=pa.schema([("xml", pa.binary())]))
+        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        for number, own in groupby(rows, key=itemgetter(0)):
+            xml = "".join(sheet_xml(columns, (row[1:] for row in own))).encode()
+            yield pa.RecordBatch.from_pydict({"file_no": pa.array([number], pa.int64()), "sheet_index": pa.array([index], pa.int32()), "xml": pa.array([xml], pa.binary())})
 
     return encode
 
 
-def sheet_parts(report: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The sheet XML of one report, in key order (NULL last), as one row."""
-    cols = [F.col(c).asc_nulls_last() for c in order]
-    schema = T.StructType([T.StructField("xml", T.BinaryType())])
-    return report.orderBy(*cols).coalesce(1).mapInArrow(_sheet_encoder(report.columns), schema)
+def workbooks(sheets: Sequence[tuple[str, DataFrame, Sequence[str]]], files: DataFrame) -> DataFrame:
+    """One workbook (``file_no``, ``content``) for each ``file_no`` of ``files``.
 
+    ``sheets`` are (name, report, order). A report's column ``file_no`` says which workbook a row
+    belongs to; the other columns are written, sorted by ``order`` with NULL last. A workbook
+    gets all sheets, also those without rows. One task encodes a sheet and one zips a
+    workbook, since both are single streams; different workbooks are made in parallel.
+    """
+    number = F.col("file_no").cast("long").alias("file_no")
+    parts = files.select(number, F.lit(None).cast("int").alias("sheet_index"), F.lit(None).cast("binary").alias("xml"))
+    headers = []
+    for i, (name, report, order) in enumerate(sheets):
+        columns = [c for c in report.columns if c != "file_no"]
+        headers.append((name, columns))
+        rows = report.select(number, *columns).repartition("file_no")
+        rows = rows.sortWithinPartitions("file_no", *[F.col(c).asc_nulls_last() for c in order])
+        parts = parts.unionByName(rows.mapInArrow(_sheet_encoder(i, columns), "file_no long, sheet_index int, xml binary"))
+
+    def assemble(table: pa.Table) -> pa.Table:
+        made = dict(zip(table.column("sheet_index").to_pylist(), table.column("xml").to_pylist(), strict=True))
+        buf = io.BytesIO()
+        zip_sheets(buf, [(name, [made[i].decode()] if i in made else sheet_xml(columns, [])) for i, (name, columns) in enumerate(headers)])
+        return pa.table({"file_no": table.column("file_no")[:1], "content": pa.array([buf.getvalue()], pa.binary())})
 
-def write_workbook(sheets: Sequence[tuple[str, DataFrame, Sequence[str]]], path: str) -> int:
-    """Write one xlsx workbook with a sheet per (name, report, order); returns bytes written."""
-    parts = None
-    for i, (name, report, order) in enumerate(sheets, start=1):
-        part = sheet_parts(report, order).select(
-            F.lit(i).alias("sheet_index"), F.lit(name).alias("sheet_name"), "xml"
-        )
-        parts = part if parts is None else parts.unionByName(part)
+    return parts.groupBy("file_no").applyInArrow(assemble, "file_no long, content binary")
 
-    def assemble(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames)) if frames else pd.DataFrame()
-        pdf = pdf.sort_values("sheet_index")
-        buf = io.BytesIO()
-        zip_sheets(buf, [(r.sheet_name, [bytes(r.xml).decode("utf-8")]) for r in pdf.itertuples()])
-        n = _write_bytes(path, [buf.getvalue()])
-        yield pd.DataFrame({"bytes": [n]})
 
-    # A shuffle, so that each sheet is encoded by its own task.
-    out = parts.repartition(1).mapInPandas(assemble, "bytes long")
-    return int(out.collect()[0]["bytes"])
+def write_workbook(sheets: Sequence[tuple[str, DataFrame, Sequence[str]]], path: str) -> None:
+    """Write one xlsx workbook with a sheet per (name, report, order) to a new path."""
+    one = sheets[0][1].sparkSession.range(1, 2).select(F.col("id").alias("file_no"))
+    content = workbooks([(name, report.withColumn("file_no", F.lit(1)), order) for name, report, order in sheets], one)
+    write_files(content, {1: path}, path.rsplit("/", 1)[0])
 
 
 def workbook_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -274,27 +284,16 @@ def workbook_manifest(spark: SparkSession, path: str) -> DataFrame:
 def split_workbooks(report: DataFrame, key: str, suffix: str, out_dir: str, order: Sequence[str]) -> DataFrame:
     """One xlsx workbook per non-NULL ``key`` value holding that key's report rows.
 
-    Each group is encoded and written by one task; returns (key, file_name,
-    row_count) per written file.
+    Returns (key, file_name, row_count) per written file. ``report`` is read twice; store it
+    before if it is costly.
     """
-    columns = report.columns
-    order = list(order)
-
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        code = pdf[key].iloc[0]
-        pdf = pdf.sort_values(order, na_position="last", kind="mergesort")
-        recs = (
-            tuple(None if (isinstance(v, float) and v != v) else v for v in row)
-            for row in pdf[columns].astype(object).where(pdf[columns].notna(), None).itertuples(index=False)
-        )
-        buf = io.BytesIO()
-        zip_sheets(buf, [("Sheet1", sheet_xml(columns, recs))])
-        name = f"{code}_{suffix}.xlsx"
-        _write_bytes(f"{out_dir}/{name}", [buf.getvalue()])
-        return pd.DataFrame({key: [code], "file_name": [name], "row_count": [len(pdf)]})
-
-    schema = f"{key} string, file_name string, row_count long"
-    return report.filter(F.col(key).isNotNull()).groupBy(key).applyInPandas(write_group, schema)
+    spark = report.sparkSession
+    known = report.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).orderBy(key).collect()
+    names = [(i, r[key], f"{r[key]}_{suffix}.xlsx", r.row_count) for i, r in enumerate(known, start=1)]
+    files = spark.createDataFrame(names, f"file_no long, {key} string, file_name string, row_count long")
+    rows = report.join(files.select("file_no", key), key).select("file_no", *report.columns)
+    write_files(workbooks([("Sheet1", rows, order)], files), {i: f"{out_dir}/{name}" for i, _, name, _ in names}, out_dir)
+    return files.drop("file_no")
 
 
 # Ship this module's code with the tasks that call it, so executors need only

@@ -237,8 +237,11 @@ def sheet_xml(header: list[str], rows: Iterable[Iterable]) -> Iterator[str]:
 
 
 def write_workbook(fh, sheets: list[tuple[str, Iterable[str]]]) -> None:
-    """Write a workbook to a binary file object; ``sheets`` are (name, XML chunks)."""
+    """Write a workbook to a binary file object; ``sheets`` are (name, XML chunks).
+
+    The archive's comment is a line feed, so that the file ends as a line of text does."""
     with zipfile.ZipFile(fh, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+        zf.comment = b"\n"
         ct = _CONTENT_TYPES_HEAD + "".join(
             f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType="{_SHEET_CT}"/>'
             for i in range(1, len(sheets) + 1)

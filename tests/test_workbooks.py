@@ -3,6 +3,7 @@ round trips. The first workbook is hand-written XML, so the reader is not
 only tested against this package's own writer."""
 
 import io
+import os
 import zipfile
 
 import pytest
@@ -200,3 +201,38 @@ def test_each_workbook_is_diagnosed_alone(spark, scratch):
     for side in ("north", "south"):
         assert rows_of(findings.filter(findings.path == f"s3a://b/{side}/x.xlsx").drop("path")) == expected
     assert findings.select("path").distinct().count() == 2
+
+
+def test_a_file_is_diagnosed_the_same_whatever_comes_with_it(spark, sf0001, scratch):
+    files = spark.read.parquet(f"{sf0001}/workbook_files.parquet")
+    jobs_before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    together = diagnose_workbooks(files, f"{scratch}/all")[0].persist()
+    all_jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - jobs_before
+    path = together.agg({"path": "max"}).first()[0]
+    alone, outcome = diagnose_workbooks(files.filter(files.path == path), f"{scratch}/one")
+    one_jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - jobs_before - all_jobs
+    assert rows_of(together.filter(together.path == path)) == rows_of(alone)
+    assert outcome.count() == 1 and files.count() > 2
+    # The number of Spark jobs does not follow the number of files.
+    assert all_jobs < one_jobs * 1.5
+
+
+def test_files_appear_only_when_all_are_complete(spark, scratch):
+    content = b"first line\nand \x00\xff bytes that are no text\n"
+
+    def broken(batches):
+        for batch in batches:
+            yield batch
+            raise OSError("made up for this test: the task dies after its first file")
+
+    files = spark.createDataFrame([(1, bytearray(content)), (2, bytearray(content))], "file_no long, content binary").repartition(2, "file_no")
+    paths = {1: f"file:{scratch}/out/a.bin", 2: f"file:{scratch}/out/deep/b.bin"}
+    with pytest.raises(Exception, match="the task dies"):
+        sinks.write_files(files.mapInArrow(broken, files.schema), paths, f"file:{scratch}/out")
+    assert not [f for _, _, names in os.walk(f"{scratch}/out") for f in names if f.endswith(".bin")]
+    sinks.write_files(files, paths, f"file:{scratch}/out")
+    for path in paths.values():
+        with open(path.removeprefix("file:"), "rb") as written:
+            assert written.read() == content
+    with pytest.raises(FileExistsError):
+        sinks.write_files(files, paths, f"file:{scratch}/out")
