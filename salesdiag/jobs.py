@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdiag.plans import coverage, deployment, diagnosis, feed, incremental, performance, planning, quality, roster, sources_to_base
+from salesdiag.plans import coverage, deployment, diagnosis, feed, forecast, incremental, performance, planning, quality, repair, roster, sources_to_base
 from salesdiag.plans.workbook_runs import diagnose_workbooks
 from salesdiag.sources import headers, sinks
 from salesdiag.sources.schema import REQUIRED_COLUMNS, conform_schema, ordered_by_values, read_table
@@ -416,9 +416,46 @@ def account_code_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sources_to_base.account_code_recovery(_raw(spark, tables_dir), _raw(spark, tables_dir, "hospitals"))
 
 
+def repaired_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diagnose the repaired base table; write it, the lines left out, all repairs and the reports."""
+    lines, quarantine, repairs = repair.repaired_lines(_raw(spark, tables_dir), _raw(spark, tables_dir, "hospitals"))
+    out = sinks.new_output_dir(spark, "repaired_diagnosis")
+    for name, table in (("base_table", lines), ("quarantine", quarantine), ("repairs", repairs)):
+        sinks.write_dataset(table, f"{out}/{name}")
+    summary = stored_summary(spark, conform_schema(spark.read.parquet(f"{out}/base_table")))
+    run_dir = f"{out}/{sinks.run_folder_name('repaired')}"
+    sinks.write_reports(spark, diagnosis.diagnosis_from_summary(summary), run_dir)
+    return diagnosis.diagnosis_cells({name: spark.read.parquet(f"{run_dir}/{name}") for name in diagnosis.REPORT_NAMES})
+
+
+def extract_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the latest month's extracts change in the base table, per key and column."""
+    return feed.extract_changes(_raw(spark, tables_dir))
+
+
+def sales_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per representative as known at each past month-end."""
+    return feed.sales_as_known(_feed(spark, tables_dir))
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next quarter's monthly sales per representative, with a backtest on the last known one."""
+    return forecast.sales_forecast(_feed(spark, tables_dir))
+
+
+def coverage_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage of the company and each region, province and city."""
+    return coverage.coverage_subtotals(_raw(spark, tables_dir))
+
+
 # ------------------------------------------------------------ roster
 
 
+def team_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales of every manager's whole team, as the hierarchy stood then."""
+    return roster.team_sales_rollup(feed.feed_latest_restatement(_feed(spark, tables_dir)), _raw(spark, tables_dir, "positions"))
+
+
 def roster_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster.roster_current(_raw(spark, tables_dir, "positions"))
 

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesdiag.functions import flag, total
+from salesdiag.functions import flag, measure, total
 from salesdiag.operators import (
     any_over,
     distinct_over,
@@ -33,7 +33,7 @@ from salesdiag.operators import (
     summed_with_first_rows,
     top_by,
 )
-from salesdiag.plans.sqltext import not_null, tot, yes
+from salesdiag.plans.sqltext import not_null, num, tot, yes
 
 SALES = "r6m_actual_sales"
 POTENTIAL = "hco_potential_value"
@@ -216,6 +216,43 @@ def deduplicated_potential(
     )
 
 
+PLACES = ("region", "hco_province_name", "hco_city_name")
+LEVELS = ("total", "region", "province", "city")
+
+
+def coverage_subtotals(df: DataFrame) -> DataFrame:
+    """Accounts, representatives, potential, sales and target for the whole table and for each
+    region, province and city.
+
+    ``level`` tells a subtotal from a row whose place is missing. Within each row an account
+    counts once, with the potential on its first line there. Lines are reduced to accounts and
+    representatives per city before they are repeated for the four levels. An empty table
+    gives the total alone.
+    """
+    require_columns(df, [*PLACES, "hco_cd", "mr_pos", "row_id", POTENTIAL, SALES, "tyq2_target"])
+
+    def at_all_levels(rows: DataFrame) -> DataFrame:
+        known = [F.struct(F.lit(level).alias("level"), *[(F.col(p) if i < n else F.lit(None).cast("string")).alias(p) for i, p in enumerate(PLACES)]) for n, level in enumerate(LEVELS)]
+        return rows.withColumn("_at", F.explode(F.array(*known))).drop(*PLACES).select("_at.*", *[c for c in rows.columns if c not in PLACES])
+
+    keys = ["level", *PLACES]
+    first = [F.min("row_id").alias("row_id"), F.min_by("potential", "row_id").alias("potential"), F.sum("sales").alias("sales"), F.sum("target").alias("target")]
+    lines = df.select(*PLACES, "hco_cd", "row_id", measure(POTENTIAL).alias("potential"), measure(SALES).alias("sales"), measure("tyq2_target").alias("target"))
+    accounts = at_all_levels(lines.groupBy(*PLACES, "hco_cd").agg(*first)).groupBy(*keys, "hco_cd").agg(*first)
+    mrs = at_all_levels(df.select(*PLACES, "mr_pos").filter("mr_pos IS NOT NULL").distinct()).distinct()
+    # A line of its own, so that an empty table has a total too.
+    whole = df.sparkSession.range(1).select(F.lit("total").alias("level"))
+    rows = accounts.unionByName(mrs, allowMissingColumns=True).unionByName(whole, allowMissingColumns=True)
+    own = F.when(F.col("hco_cd").isNotNull(), F.col("potential"))
+    return rows.groupBy(*keys).agg(
+        F.count("hco_cd").alias("accounts"),
+        F.count("mr_pos").alias("mrs"),
+        total(own).alias(POTENTIAL),
+        total("sales").alias(SALES),
+        total("target").alias("tyq2_target"),
+    )
+
+
 def top_place_per_owner(
     df: DataFrame,
     owner: str = "rm_position_cd",
@@ -357,3 +394,17 @@ SELECT rm_position_cd, top_place, top_value, places FROM (
          row_number() OVER (PARTITION BY rm_position_cd ORDER BY v DESC, hco_city_name) AS rn
   FROM per) WHERE rn = 1
 """
+
+
+def _subtotal_sql(n: int) -> str:
+    keys = PLACES[:n]
+    shown = ", ".join(p if p in keys else f"CAST(NULL AS VARCHAR) AS {p}" for p in PLACES)
+    return f"""
+SELECT '{LEVELS[n]}' AS level, {shown}, COUNT(DISTINCT hco_cd) AS accounts, COUNT(DISTINCT mr_pos) AS mrs,
+  COALESCE(SUM(CASE WHEN rn = 1 AND hco_cd IS NOT NULL THEN {num(POTENTIAL)} END), 0.0) AS {POTENTIAL},
+  {tot(SALES)} AS {SALES}, {tot("tyq2_target")} AS tyq2_target
+FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join([*keys, "hco_cd"])} ORDER BY row_id) AS rn FROM territory_rows)
+{"GROUP BY " + ", ".join(keys) if keys else ""}"""
+
+
+COVERAGE_SUBTOTALS_SQL = " UNION ALL ".join(_subtotal_sql(n) for n in range(4))

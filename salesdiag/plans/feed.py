@@ -142,7 +142,8 @@ UPSERT_KEY = ("mr_pos", "hco_cd", "product_cd")
 EXTRACT_MONTH = r"_(\d{6})\.xlsx$"
 
 
-def _unmatchable(df: DataFrame) -> F.Column:
+def unmatchable(df: DataFrame) -> F.Column:
+    """Whether a line's key is missing or a placeholder."""
     bad = F.lit(False)
     for k in UPSERT_KEY:
         bad = bad | F.col(k).isNull()
@@ -160,7 +161,7 @@ def surviving_lines(rows: DataFrame) -> DataFrame:
     largest row_id. Lines whose key cannot be matched are left out."""
     keep = [c for c in rows.columns if c not in UPSERT_KEY]
     line = F.max_by(F.struct(*[F.col(c) for c in keep]), F.struct(extract_month(), F.col("row_id")))
-    return rows.filter(~_unmatchable(rows)).groupBy(*UPSERT_KEY).agg(line.alias("_v")).select(*UPSERT_KEY, "_v.*")
+    return rows.filter(~unmatchable(rows)).groupBy(*UPSERT_KEY).agg(line.alias("_v")).select(*UPSERT_KEY, "_v.*")
 
 
 def before_latest_extract(rows: DataFrame) -> DataFrame:
@@ -173,4 +174,48 @@ def base_extract_upsert(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge monthly base extracts. Returns the surviving lines and, as quarantine, those
     whose key cannot be matched. The merge is order-free and idempotent."""
     keep = [*UPSERT_KEY, "row_id", "source_file", "tyq2_target", "r6m_actual_sales"]
-    return surviving_lines(rows.select(*keep)), rows.filter(_unmatchable(rows))
+    return surviving_lines(rows.select(*keep)), rows.filter(unmatchable(rows))
+
+
+def extract_changes(rows: DataFrame) -> DataFrame:
+    """What the extracts of the latest month change, per key of their lines.
+
+    The surviving line of each key in the latest month is compared with the one of all earlier
+    months: ``status`` is 'added', 'changed' or 'same', and ``changed_columns`` names what
+    differs. NULL equals NULL and NaN equals NaN. Keys that the latest month lacks give no
+    row, since an extract may be partial. Both lines come from one aggregation.
+    """
+    values = sorted(c for c in rows.columns if c not in (*UPSERT_KEY, "row_id", "source_file", "sheet_row"))
+    month, latest = F.col("_month"), rows.select(F.max(extract_month())).scalar()
+    line, order = F.struct("row_id", *values), F.struct("_month", "row_id")
+    dated = rows.filter(~unmatchable(rows)).withColumn("_month", extract_month()).withColumn("_new", month == latest)
+    both = dated.groupBy(*UPSERT_KEY).agg(
+        F.max_by(line, F.when(~F.col("_new"), order)).alias("old"),
+        F.max_by(line, F.when(F.col("_new"), order)).alias("new"),
+    )
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values]))
+    changed = F.when(F.col("old").isNull(), F.array().cast("array<string>")).otherwise(differing)
+    status = F.when(F.col("old").isNull(), "added").when(F.size("changed_columns") > 0, "changed").otherwise("same")
+    found = both.filter("new IS NOT NULL").withColumn("changed_columns", changed)
+    return found.select(*UPSERT_KEY, status.alias("status"), F.col("old.row_id").alias("old_row_id"), F.col("new.row_id").alias("new_row_id"), "changed_columns")
+
+
+def sales_as_known(feed: DataFrame) -> DataFrame:
+    """Monthly sales per representative as known at each past month-end.
+
+    A version adds its amount to its own representative and month when it arrives, and takes
+    away the amount of the version that it replaces from that one's. ``known_at`` is the first
+    day (UTC) after the month in which something arrived; running sums give what was known
+    then. Months without arrivals have no row: the latest earlier one still holds.
+    """
+    versions = feed.select("record_id", "received_at", "mr_pos", "sales_month", measure("amount").alias("amount"))
+    versions = versions.dropDuplicates(["record_id", "received_at"])
+    before = F.lag(F.struct("mr_pos", "sales_month", "amount")).over(Window.partitionBy("record_id").orderBy("received_at"))
+    arrived = F.trunc(F.to_utc_timestamp("received_at", F.current_timezone()).cast("date"), "month")
+    gain = F.struct("mr_pos", "sales_month", F.coalesce("amount", F.lit(0.0)).alias("amount"), F.lit(1).alias("records"))
+    loss = F.struct("before.mr_pos", "before.sales_month", (-F.coalesce("before.amount", F.lit(0.0))).alias("amount"), F.lit(-1).alias("records"))
+    changes = versions.withColumn("before", before).select(F.add_months(arrived, 1).alias("known_at"), F.inline(F.array(gain, loss)))
+    net = changes.filter("mr_pos IS NOT NULL").groupBy("mr_pos", "sales_month", "known_at").agg(F.sum("amount").alias("amount"), F.sum("records").alias("records"))
+    so_far = Window.partitionBy("mr_pos", "sales_month").orderBy("known_at")
+    records, amount = F.sum("records").over(so_far), F.sum("amount").over(so_far)
+    return net.select("mr_pos", "sales_month", "known_at", F.when(records == 0, 0.0).otherwise(amount).alias("amount"), records.alias("records"))

@@ -4,6 +4,7 @@ the streaming feed jobs (whose final results equal batch computations)."""
 from __future__ import annotations
 
 from salesdiag.plans.sqltext import div, num
+from salesdiag.sources.headers import CANONICAL_COLUMNS
 
 CURRENT_FEED = """
 SELECT * EXCLUDE (rn) FROM (
@@ -144,3 +145,57 @@ FROM t GROUP BY sales_month
 """
 
 STREAMING_DEDUP_FEED_SQL = "SELECT DISTINCT * FROM monthly_actuals"
+
+SALES_AS_KNOWN_SQL = f"""
+WITH v AS (SELECT DISTINCT record_id, received_at, mr_pos, sales_month, amount FROM monthly_actuals),
+n AS (SELECT *, lead(received_at) OVER w AS replaced_at, lag(mr_pos) OVER w AS old_mr, lag(sales_month) OVER w AS old_month,
+             CAST(date_trunc('month', received_at) + INTERVAL 1 MONTH AS DATE) AS known_at
+      FROM v WINDOW w AS (PARTITION BY record_id ORDER BY received_at)),
+t AS (SELECT mr_pos, sales_month, known_at FROM n WHERE mr_pos IS NOT NULL
+      UNION SELECT old_mr, old_month, known_at FROM n WHERE old_mr IS NOT NULL)
+SELECT t.mr_pos, t.sales_month, t.known_at, COALESCE(SUM({num("n.amount")}), 0.0) AS amount, COUNT(n.record_id) AS records
+FROM t LEFT JOIN n ON n.mr_pos = t.mr_pos AND n.sales_month = t.sales_month AND n.received_at < t.known_at
+  AND (n.replaced_at IS NULL OR n.replaced_at >= t.known_at)
+GROUP BY t.mr_pos, t.sales_month, t.known_at
+"""
+
+TEAM_SALES_ROLLUP_SQL = f"""
+WITH RECURSIVE cur AS (SELECT * FROM ({CURRENT_FEED}) WHERE mr_pos IS NOT NULL),
+days AS (SELECT DISTINCT sales_month FROM cur),
+links AS (SELECT position_cd, parent_position_cd, sales_month FROM (
+    SELECT p.*, d.sales_month, row_number() OVER (PARTITION BY p.position_cd, d.sales_month ORDER BY p.valid_from DESC, p.updated_at DESC) AS rn
+    FROM positions p JOIN days d ON p.valid_from <= date_trunc('month', d.sales_month)
+      AND (p.valid_to IS NULL OR p.valid_to > date_trunc('month', d.sales_month))) WHERE rn = 1),
+chain AS (
+    SELECT DISTINCT mr_pos, sales_month, mr_pos AS position_cd, [mr_pos] AS path FROM cur
+    UNION ALL
+    SELECT c.mr_pos, c.sales_month, l.parent_position_cd, list_append(c.path, l.parent_position_cd)
+    FROM chain c JOIN links l ON l.position_cd = c.position_cd AND l.sales_month = c.sales_month
+    WHERE l.parent_position_cd IS NOT NULL AND NOT list_contains(c.path, l.parent_position_cd))
+SELECT chain.position_cd, chain.sales_month, SUM({num("amount")}) AS amount,
+       COUNT(DISTINCT cur.mr_pos) AS representatives, COUNT(*) AS records
+FROM chain JOIN cur ON cur.mr_pos = chain.mr_pos AND cur.sales_month = chain.sales_month
+GROUP BY chain.position_cd, chain.sales_month
+"""
+
+_COMPARED = sorted(c for c in CANONICAL_COLUMNS if c not in ("mr_pos", "hco_cd", "product_cd"))
+_DIFFERING = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED)
+
+EXTRACT_CHANGES_SQL = f"""
+WITH dated AS (SELECT *, regexp_extract(source_file, '_([0-9]{{6}})[.]xlsx$', 1) AS month FROM territory_rows
+               WHERE mr_pos IS NOT NULL AND product_cd IS NOT NULL AND hco_cd IS NOT NULL AND hco_cd NOT IN ('', 'N/A')),
+last AS (SELECT max(regexp_extract(source_file, '_([0-9]{{6}})[.]xlsx$', 1)) AS m FROM territory_rows),
+ranked AS (SELECT *, month = (SELECT m FROM last) AS fresh,
+                  row_number() OVER (PARTITION BY mr_pos, hco_cd, product_cd, month = (SELECT m FROM last)
+                                     ORDER BY month DESC, row_id DESC) AS rn FROM dated),
+pairs AS (SELECT n.mr_pos, n.hco_cd, n.product_cd, o.row_id AS old_row_id, n.row_id AS new_row_id,
+                 [{_DIFFERING}] AS marks
+          FROM (SELECT * FROM ranked WHERE fresh AND rn = 1) n
+          LEFT JOIN (SELECT * FROM ranked WHERE NOT fresh AND rn = 1) o
+            ON o.mr_pos = n.mr_pos AND o.hco_cd = n.hco_cd AND o.product_cd = n.product_cd),
+named AS (SELECT *, CASE WHEN old_row_id IS NULL THEN [] ELSE list_filter(marks, lambda x: x IS NOT NULL) END AS changed_columns FROM pairs)
+SELECT mr_pos, hco_cd, product_cd,
+       CASE WHEN old_row_id IS NULL THEN 'added' WHEN len(changed_columns) > 0 THEN 'changed' ELSE 'same' END AS status,
+       old_row_id, new_row_id, changed_columns
+FROM named
+"""

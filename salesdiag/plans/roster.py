@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesdiag.functions import total
 from salesdiag.operators import distinct_count
 
 ROSTER_COLUMNS = (
@@ -156,3 +157,36 @@ def org_tree_paths(positions: DataFrame, as_of: _dt.date = _dt.date(2024, 9, 30)
         F.when(cyc, F.lit(None)).otherwise(F.size("path") - 1).cast("int").alias("depth"),
         F.when(cyc, F.lit(None)).otherwise(F.col("path")).alias("path"),
     )
+
+
+def team_sales_rollup(current_feed: DataFrame, positions: DataFrame) -> DataFrame:
+    """Monthly sales of every position's whole team, by the hierarchy of the sales month.
+
+    A record counts for its representative and for every manager above, as the roster stood on
+    the first day of its month. A chain ends at a position without manager or valid version,
+    and before a code that it already holds. Sales are summed per representative first; then
+    each level of the hierarchy is one join of the chains that still go on.
+    """
+    sales = current_feed.filter(F.col("mr_pos").isNotNull()).groupBy("mr_pos", "sales_month").agg(
+        total("amount").alias("amount"), F.count(F.lit(1)).alias("records")
+    )
+    sales = sales.checkpoint()
+    links = versions(positions).select(F.col("position_cd").alias("top"), "parent_position_cd", "valid_from", "valid_to").checkpoint()
+    chains = sales.select("mr_pos", "sales_month", F.array("mr_pos").alias("path"))
+    managed = F.max_by("parent_position_cd", F.when(valid_on(F.trunc("sales_month", "month")), F.col("valid_from")))
+    done = None
+    while True:
+        above = chains.withColumn("top", F.element_at("path", -1)).join(links, "top", "left")
+        above = above.groupBy("mr_pos", "sales_month", "path").agg(managed.alias("parent"))
+        above = above.withColumn("goes_on", F.col("parent").isNotNull() & ~F.coalesce(F.array_contains("path", F.col("parent")), F.lit(False)))
+        longer = F.when(F.col("goes_on"), F.array_append("path", F.col("parent"))).otherwise(F.col("path"))
+        above = above.select("mr_pos", "sales_month", longer.alias("path"), "goes_on").checkpoint()
+        ended = above.filter("NOT goes_on").drop("goes_on")
+        done = ended if done is None else done.unionByName(ended)
+        chains = above.filter("goes_on").drop("goes_on")
+        if chains.isEmpty():
+            break
+    members = done.select("mr_pos", "sales_month", F.explode("path").alias("position_cd"))
+    return members.join(sales, ["mr_pos", "sales_month"]).groupBy("position_cd", "sales_month").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("representatives"), F.sum("records").alias("records")
+    )

@@ -72,6 +72,10 @@ CASES = {
     "quarter_growth_by_territory": (jobs.quarter_growth_by_territory, feed_sql.QUARTER_GROWTH_BY_TERRITORY_SQL),
     "feed_vs_extract_reconciliation": (jobs.feed_vs_extract_reconciliation, feed_sql.FEED_VS_EXTRACT_RECONCILIATION_SQL),
     "base_extract_upsert": (jobs.base_extract_upsert, feed_sql.BASE_EXTRACT_UPSERT_SQL),
+    "sales_as_known": (jobs.sales_as_known, feed_sql.SALES_AS_KNOWN_SQL),
+    "extract_changes": (jobs.extract_changes, feed_sql.EXTRACT_CHANGES_SQL),
+    "team_sales_rollup": (jobs.team_sales_rollup, feed_sql.TEAM_SALES_ROLLUP_SQL),
+    "coverage_subtotals": (jobs.coverage_subtotals, coverage.COVERAGE_SUBTOTALS_SQL),
     "roster_current": (jobs.roster_current, feed_sql.ROSTER_CURRENT_SQL),
     "roster_upsert": (jobs.roster_upsert, feed_sql.ROSTER_UPSERT_SQL),
     "roster_asof_attribution": (jobs.roster_asof_attribution, feed_sql.ROSTER_ASOF_ATTRIBUTION_SQL),
