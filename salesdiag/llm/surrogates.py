@@ -2,16 +2,17 @@
 
 Every detected entity is a number within the set of values of its own format: a
 phone number among those with the same punctuation, a given name among those of the
-same gender and script. A keyed Feistel permutation of that set picks the surrogate.
-So the same entity gets the same surrogate in every document (coreference), different
-entities get different ones (distinctness), and no table of replacements has to be
-kept. A surrogate that would equal another entity of the same document is permuted
-again until it does not.
+same gender and script. A keyed Feistel permutation puts that set into a secret ring, and
+the next value in the ring is the surrogate. So the same entity gets the same surrogate in
+every document (coreference), different entities get different ones (distinctness), nothing
+keeps its value, and no table of replacements has to be kept. Names outside the lists are
+respelled; a result that collides with a listed name moves on in the ring.
 """
 
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -32,7 +33,7 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): "Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Сергей".split(),
 }
 LISTED = {name: names for names in GIVEN_NAMES.values() for name in names}
-# Further given names that tell a person. They are respelled, not exchanged.
+# Further given names that tell a person. They are respelled, with the ending that marks gender kept.
 MORE_NAMES = set(
     "Aaron Abdul Abdullah Abigail Adam Adriana Adrian Agnieszka Aisha Akira Alan Albert Alberto Alejandra Alejandro Alessandro Alessia Alexandra Alexandre Alfred Ali Alicia Amanda Amir Amy Ana Anders Andrea Andreas Andrei Andrzej Angela Anita Anja Anthony Antoine Anton Arjun Arthur Astrid Ayşe "
     "Beatriz Benjamin Bernard Bernd Birgit Björn Brandon Brenda Brian Brigitte Bruno Camille Carmen Carol Caroline Catherine Cécile Céline Christian Christina Christine Christoph Christopher Claudia Claude Cristina Cynthia Daniela Danielle Deborah Deepak Denise Dennis Diana Dieter Dietmar Dmitri Donald Donna Dorothy Douglas "
@@ -45,11 +46,15 @@ MORE_NAMES = set(
 )
 # Symbols that may stand for each other, so that a made-up word stays pronounceable.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
+# Names in Han characters exchange them within the common block.
+HAN = "".join(map(chr, range(0x4E00, 0x9FA6)))
 PLACE = {c: (alphabet, i) for alphabet in ALPHABETS for i, c in enumerate(alphabet)}
 HEX = {c: ("0123456789abcdef", i) for i, c in enumerate("0123456789abcdef")} | {c: ("0123456789ABCDEF", i) for i, c in enumerate("ABCDEF", 10)}
 
 ENTITY = re.compile(
     r"(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
+    # Access tokens that begin with a mark of their service.
+    r"|\b(?P<token>(?:gh[pousr]_|github_pat_|glpat-|sk-|xox[abps]-|AKIA)[A-Za-z0-9_-]{16,})"
     r"|(?<![\w.])(?:(?P<secret>(?=[0-9A-Fa-f]*[A-Fa-f])(?=[0-9A-Fa-f]*\d)[0-9A-Fa-f]{32,})"
     r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
     r"|(?P<card>\d(?:[ -]?\d){12,18})"
@@ -57,48 +62,59 @@ ENTITY = re.compile(
     # After a country code digits stand in any groups; +1 and +7 have ten of them.
     r"|(?P<phone>\+[17](?:[ \xa0\u202f().\/-]{0,2}\d){10}|\+\d(?:[ \xa0\u202f().\/-]{0,2}\d){7,15}|(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]?\d{3,4}))(?!\w)"
 )
+IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# Digits in groups of three are an amount, not a phone number.
+AMOUNT = re.compile(r"\d{1,3}(?:[ .]\d{3})+")
 EXTENDED = [chr(c) for c in range(0x100, 0x250)]
 CAPITAL = "A-ZÀ-ÖØ-ÞА-ЯЁ" + "".join(c for c in EXTENDED if c.isupper())
 SMALL = "a-zß-öø-ÿа-яё" + "".join(c for c in EXTENDED if c.islower())
 TITLES = set("Mr Mrs Ms Miss Dr Prof Professor Doctor Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Srta Signor Signora Господин Госпожа".split())
 WORD = rf"(?:[{CAPITAL}]['’])?(?:Mc|Mac)?[{CAPITAL}][{SMALL}]+(?:-[{CAPITAL}][{SMALL}]+)?"
 # A look-ahead, so that a title, a given and a family name form two pairs.
-PERSON = re.compile(rf"\b(?=([{CAPITAL}][{SMALL}]+(?:-[{CAPITAL}][{SMALL}]+)?)\.? (?:[{CAPITAL}]\. )?(?:(?:van|von|de|del|der|den|la|di|da|dos|bin|al) ){{0,2}}({WORD})\b)")
+PERSON = re.compile(rf"\b(?=([{CAPITAL}][{SMALL}]+(?:-[{CAPITAL}][{SMALL}]+)?)(\.?) (?:[{CAPITAL}]\. )?(?:(?:van|von|de|del|der|den|la|di|da|dos|bin|al) ){{0,2}}({WORD})\b)")
 # Words that introduce a name, whatever the name is.
 INTRODUCED = re.compile(
     r"\b(?:[Mm]y name is|[Ss]igned by|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут|(?:[Ff]ull |[Ll]ast |[Ff]irst )?[Nn]ame:|[Aa]uthor:|[Cc]ontact:)"
     rf" ({WORD}(?: (?:[{CAPITAL}]\. )?{WORD}){{0,2}})\b"
 )
+INTRODUCED_HAN = re.compile(r"(?:我叫|我的名字是|姓名[::] ?|联系人[::] ?)([\u4e00-\u9fa5]{2,4})(?![\u4e00-\u9fa5])")
 # A name in front of its email address.
 ADDRESSED = re.compile(rf"\b({WORD}(?: (?:[{CAPITAL}]\. )?{WORD}){{1,2}}),? [<(\[]?$")
 SIGNS = re.compile(r"[0-9@]")
 
 
-def permuted(value: int, size: int, key: bytes) -> int:
-    """A keyed permutation of 0 .. size-1: a Feistel network over pairs of digits in
-    base ``ceil(sqrt(size))``, repeated while it leaves the range."""
+def permuted(value: int, size: int, key: bytes, back: bool = False) -> int:
+    """A keyed permutation of 0 .. size-1, or its inverse: a Feistel network over pairs of
+    digits in base ``ceil(sqrt(size))``, repeated while it leaves the range."""
     base = isqrt(max(size - 1, 0)) + 1
     while True:
         left, right = divmod(value, base)
-        for turn in range(6):
-            mark = blake2b(b"%d|%d|%d" % (turn, right, size), key=key, digest_size=32).digest()
-            left, right = right, (left + int.from_bytes(mark, "big")) % base
+        for turn in reversed(range(6)) if back else range(6):
+            mark = blake2b(b"%d|%d|%d" % (turn, left if back else right, size), key=key, digest_size=32).digest()
+            shift = int.from_bytes(mark, "big")
+            left, right = ((right - shift) % base, left) if back else (right, (left + shift) % base)
         value = left * base + right
         if value < size:
             return value
 
 
+def next_in_ring(value: int, size: int, key: bytes) -> int:
+    """The value after ``value`` in a secret ring of 0 .. size-1. Never the same one, unless it is alone."""
+    return permuted((permuted(value, size, key) + 1) % size, size, key, back=True)
+
+
 def respelled(text: str, key: bytes, places: dict[str, tuple[str, int]] = PLACE) -> str:
     """``text`` with every known symbol replaced by one of the same kind."""
-    known = [places[c] for c in text if c in places]
+    place = lambda c: places.get(c) or ((HAN, ord(c) - ord(HAN[0])) if HAN[0] <= c <= HAN[-1] else None)
+    known = [p for c in text if (p := place(c))]
     value, size = 0, 1
     for alphabet, at in known:
         value, size = value * len(alphabet) + at, size * len(alphabet)
-    value, new = permuted(value, size, key), []
+    value, new = next_in_ring(value, size, key), []
     for alphabet, _ in reversed(known):
         value, at = divmod(value, len(alphabet))
         new.append(alphabet[at])
-    return "".join(new.pop() if c in places else c for c in text)
+    return "".join(new.pop() if place(c) else c for c in text)
 
 
 def with_digits(text: str, digits: str) -> str:
@@ -130,7 +146,7 @@ def new_address(text: str, key: bytes) -> str:
         return text
     low, high = next((a, b) for a, b in ((0, 1), (1, 224), (224, 256)) if a <= parts[0] < b)
     value = int.from_bytes(bytes(parts), "big") - (low << 24)
-    return ".".join(map(str, ((low << 24) + permuted(value, (high - low) << 24, key)).to_bytes(4, "big")))
+    return ".".join(map(str, ((low << 24) + next_in_ring(value, (high - low) << 24, key)).to_bytes(4, "big")))
 
 
 def new_email(text: str, key: bytes) -> str:
@@ -150,9 +166,36 @@ def new_secret(text: str, key: bytes) -> str:
     return respelled(text.lower(), key, HEX).upper() if text.isupper() else respelled(text, key, HEX)
 
 
+def new_token(text: str, key: bytes) -> str:
+    """Keeps the mark of the service."""
+    mark = re.match(r"AKIA|sk-|github_pat_|glpat-|\w{3,4}?[_-]", text)[0]
+    return mark + respelled(text[len(mark) :], key)
+
+
+def remainder(account: str) -> int:
+    """Remainder by 97 of an international account number; 1 for a valid one."""
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def new_iban(text: str, key: bytes) -> str:
+    """Keeps the country and has valid check digits."""
+    body = respelled(text[4:], key)
+    return f"{text[:2]}{98 - remainder(text[:2] + '00' + body):02d}{body}"
+
+
 def new_given(text: str, key: bytes) -> str:
     names = LISTED[text]
-    return names[permuted(names.index(text), len(names), key)]
+    return names[next_in_ring(names.index(text), len(names), key)]
+
+
+def new_name(text: str, key: bytes) -> str:
+    """Keeps the last letter, which often marks gender, and is never a listed name."""
+    while True:
+        last = "" if HAN[0] <= text[-1] <= HAN[-1] else text[-1]
+        text = respelled(text[: len(text) - len(last)], key) + last
+        if text not in LISTED:
+            return text
 
 
 MAKERS: dict[str, Callable[[str, bytes], str]] = {
@@ -163,7 +206,9 @@ MAKERS: dict[str, Callable[[str, bytes], str]] = {
     "social": respelled,
     "phone": new_phone,
     "given": new_given,
-    "family": respelled,
+    "family": new_name,
+    "token": new_token,
+    "iban": new_iban,
 }
 
 
@@ -172,27 +217,47 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return MAKERS[kind](text, blake2b(kind.encode(), key=key, digest_size=32).digest())
 
 
+def personal(kind: str, text: str) -> bool:
+    """Whether a number found as ``kind`` can be one. Cards have 15, 16 or 19 digits; numbers of
+    another length count only with a card's first digit and check digit."""
+    if kind == "phone":
+        return not AMOUNT.fullmatch(text)
+    digits = re.sub(r"\D", "", text)
+    return kind != "card" or len(digits) in (15, 16, 19) or (digits[0] in "3456" and check_digit(digits[:-1]) == digits[-1] and not AMOUNT.fullmatch(text))
+
+
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every entity. Names count where a known given name or a
     title stands before a capitalised word, after words that introduce a name, and in
     front of an email address; then each part counts by itself in the whole text."""
-    found = [(m.start(), m.end(), m.lastgroup) for m in ENTITY.finditer(text)] if SIGNS.search(text) else []
+    found: list[tuple[int, int, str]] = []
+    if SIGNS.search(text):
+        found = [(m.start(), m.end(), "iban") for m in IBAN.finditer(text) if remainder(m[0]) == 1]
+        accounts = found.copy()
+        found += [
+            (m.start(), m.end(), m.lastgroup)
+            for m in ENTITY.finditer(text)
+            if personal(m.lastgroup, m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in accounts)
+        ]
     parts: list[str] = []
     for m in PERSON.finditer(text):
-        if m[1] in LISTED or m[1] in MORE_NAMES or m[1] in TITLES:
-            parts += [m[2]] if m[1] in TITLES else [m[1], m[2]]
+        if m[1] in TITLES:
+            parts.append(m[3])
+        elif not m[2] and (m[1] in LISTED or m[1] in MORE_NAMES):
+            parts += [m[1], m[3]]
     for m in INTRODUCED.finditer(text):
         parts += re.findall(WORD, m[1])
+    han = set(INTRODUCED_HAN.findall(text))
     for a, _, kind in found:
         if kind == "email" and (m := ADDRESSED.search(text, max(0, a - 80), a)):
             parts += re.findall(WORD, m[1])
-    names = {part: "given" if part in LISTED else "family" for part in parts if part not in TITLES}
+    names = {part: "given" if part in LISTED else "family" for part in [*parts, *han] if part not in TITLES}
     if names:
-        either = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
+        either = "|".join(re.escape(n) if n in han else rf"\b{re.escape(n)}\b" for n in sorted(names, key=len, reverse=True))
         taken = found.copy()
         found += [
             (m.start(), m.end(), names[m[0]])
-            for m in re.finditer(rf"\b(?:{either})\b", text)
+            for m in re.finditer(either, text)
             if not any(a < m.end() and m.start() < b for a, b, _ in taken)
         ]
     return sorted(found)
@@ -203,20 +268,9 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     found = entities(text)
     if not found:
         return text, 0
-    originals = {(kind, text[a:b]) for a, b, kind in found}
-    chosen = {}
-    for kind, old in originals:
-        new = surrogate(kind, old, key)
-        # Walking on past other originals keeps the choice one to one. A whole cycle
-        # of originals (every listed name in one text) ends at the first step.
-        walked = {old}
-        while (kind, new) in originals and new not in walked:
-            walked.add(new)
-            new = surrogate(kind, new, key)
-        chosen[kind, old] = new if (kind, new) not in originals else surrogate(kind, old, key)
     out, at = [], 0
     for a, b, kind in found:
-        out += [text[at:a], chosen[kind, text[a:b]]]
+        out += [text[at:a], surrogate(kind, text[a:b], key)]
         at = b
     return "".join(out) + text[at:], len(found)
 
@@ -224,9 +278,9 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text_col`` and the number of entities in ``entities``.
 
-    Emails, phone, card and social security numbers, IPv4 addresses, long hexadecimal
-    secrets and personal names are replaced; everything else, and every text without
-    them, stays as it is. ``key`` must be kept secret: whoever has it can undo the
+    Emails, phone, card, account and social security numbers, IPv4 addresses, access tokens,
+    long hexadecimal secrets and personal names are replaced; everything else, and every text
+    without them, stays as it is. ``key`` must be kept secret: whoever has it can undo the
     replacement. NULL texts stay NULL with 0 entities. Other columns and repeated rows
     pass through; a column already called ``entities`` is replaced.
     """
@@ -245,6 +299,12 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     return docs.mapInArrow(run, schema)
 
 
-def personal_data_surrogates(spark: SparkSession, tables_dir: str, key: str = "replace this key") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The key set as ``spark.salesdiag.surrogates.secret``, or a new one that nobody keeps. Set
+    it to get the same surrogates in every run."""
+    return spark.conf.get("spark.salesdiag.surrogates.secret", None) or secrets.token_hex(32)
+
+
+def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced: id, text and number of entities."""
-    return replace_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+    return replace_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"), session_key(spark))

@@ -90,6 +90,38 @@ def test_surrogates_are_one_to_one_and_keep_the_rest():
     assert len(cards) == 10_000
 
 
+def test_different_people_get_different_surrogates_everywhere():
+    key = b"k" * 32
+    listed = list(surrogates.LISTED)
+    alone = {name: surrogates.pseudonymised(f"{name} Testperson", key)[0].split()[0] for name in listed}
+    assert len(set(alone.values())) == len(listed) and not [n for n in listed if alone[n] == n]
+    assert all(alone[n] in surrogates.LISTED[n] for n in listed)
+    for first in listed:
+        for second in listed:
+            if first != second:
+                new = surrogates.pseudonymised(f"{first} Testperson, {second} Testperson", key)[0].split()
+                assert (new[0], new[2]) == (alone[first], alone[second])
+    # Respelled names of a small set: all different, none unchanged, none listed.
+    short = [a + b + "a" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "eiou"]
+    new = [surrogates.surrogate("family", name, key) for name in short if name not in surrogates.LISTED]
+    assert len(set(new)) == len(new) and not set(new) & set(surrogates.LISTED) and all(n.endswith("a") for n in new)
+    assert not [1 for old, n in zip((s for s in short if s not in surrogates.LISTED), new, strict=True) if old == n]
+
+
+def test_surrogates_of_tokens_accounts_and_han_names():
+    # Invented values.
+    for old in ("ghp_0123456789abcdefABCDEF", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "王小明"):
+        new, count = surrogates.pseudonymised(f"我叫{old}, yes" if old == "王小明" else f"It is {old}, yes 1", b"k" * 32)
+        assert count == 1 and old not in new, old
+    new = surrogates.pseudonymised("Pay to DE89 3704 0044 0532 0130 00 now", b"k" * 32)[0]
+    assert new[7:9] == "DE" and surrogates.remainder(new[7:-4]) == 1 and len(new) == 38
+
+
+def test_amounts_and_times_stay():
+    for clean in ("10 000 000 people", "at 1718006400000 ms", "1 234 567 890 123 stars", "We saw Leon. Then it rained.", "no IBAN: DE12 3456 7890 ABCD"):
+        assert surrogates.pseudonymised(clean, b"k" * 32) == (clean, 0)
+
+
 def test_surrogates_of_upper_case_secrets():
     token = "0123456789ABCDEF" * 2 + "89AB"  # made up for the test
     new, count = surrogates.pseudonymised(f'TOKEN = "{token}"', b"k" * 32)
