@@ -57,18 +57,27 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     return bins, starts
 
 
-def pack(items: DataFrame, capacity: int = 2048, per_source: int = 2, group_items: int = 4096) -> DataFrame:
+def pack(items: DataFrame, capacity: int = 2048, per_source: int | None = None, group_items: int = 4096) -> DataFrame:
     """Pack ``items`` (``doc_id``, ``source``, ``cluster``, ``size`` in words) into bins.
 
     One row per piece: ``bin_id``, ``first_slot`` (its place in the bin), ``doc_id``,
     ``first_word``, ``words``. A document longer than a bin is cut; its full pieces fill
     bins of their own. Documents of size 0 take no room and get no row. NULL sources
     count as one source; a NULL cluster conflicts with nothing. Repeated rows are packed
-    each. Items are dealt evenly into groups of about ``group_items`` that are packed on
-    their own, so no task holds a whole source or cluster. Other columns are ignored.
+    each. A bin holds at most ``per_source`` documents of one source; by default twice a
+    source's even share of a full bin, and at least two, so that bins fill up however few
+    sources there are. Items are dealt evenly into groups of about ``group_items`` that are packed
+    on their own, so no task holds a whole source or cluster. The same items give the same
+    bins, however they are partitioned. Other columns are ignored.
     """
-    rows = saved(items.filter("size > 0").select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "cluster", F.col("size").cast("long").alias("size")))
-    groups = max(1, rows.count() // group_items)
+    size = F.col("size").cast("long").alias("size")
+    alike = items.filter("size > 0").groupBy("doc_id", F.col("source").cast("string").alias("source"), "cluster", size).count()
+    copy = F.explode(F.sequence(F.lit(1).cast("long"), "count")).alias("copy")
+    rows = saved(alike.select("doc_id", "source", "cluster", "size", copy).withColumn("row", F.xxhash64("doc_id", "source", "cluster", "size", "copy")))
+    count, words, sources = rows.agg(F.count("row"), F.sum(F.col("size") % capacity), F.count_distinct(F.coalesce("source", F.lit("")))).first()
+    if per_source is None:
+        per_source = max(2, -(-2 * capacity * count // max(1, words * sources))) if words else 2
+    groups = max(1, count // group_items)
     rows = rows.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
     full = rows.filter(F.col("size") >= capacity).select(
         "row", "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("size") / capacity) - 1)).alias("part")
@@ -113,7 +122,7 @@ def pack(items: DataFrame, capacity: int = 2048, per_source: int = 2, group_item
     return whole.unionByName(packed)
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int | None = None) -> DataFrame:
     """Pack whole documents (``doc_id``, ``text``, ``source``) with the near-duplicate
     groups as clusters, so that no sequence repeats a text. See ``pack``."""
     groups = near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))

@@ -46,6 +46,32 @@ def test_mix_reaches_targets_and_limits(spark):
     assert mixing.mix(docs(spark, []))[1].collect() == []
 
 
+def test_packing_takes_the_tightest_compatible_bin():
+    rng = np.random.default_rng(4)
+    for per_source in (1, 2, 3):
+        sizes = np.sort(rng.integers(1, 60, 400))[::-1].tolist()
+        sources, clusters = rng.integers(0, 6, 400).tolist(), rng.integers(0, 90, 400).tolist()
+        bins, starts = packing.best_fit(sizes, sources, clusters, 100, per_source)
+        held = {}
+        for size, source, cluster, chosen, start in zip(sizes, sources, clusters, bins, starts, strict=True):
+            fits = [
+                100 - sum(s for s, _, _ in items)
+                for items in held.values()
+                if sum(s for s, _, _ in items) + size <= 100 and all(c != cluster for _, _, c in items) and sum(o == source for _, o, _ in items) < per_source
+            ]
+            assert 100 - start == (min(fits) if fits else 100)
+            held.setdefault(chosen, []).append((size, source, cluster))
+
+
+def test_packing_is_the_same_for_any_partitioning_and_full_with_one_source(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i % 900, "only", None, int(n)) for i, n in enumerate(rng.integers(20, 700, 1000))]
+    items = spark.createDataFrame(rows, "doc_id long, source string, cluster long, size long")
+    first, second = (sorted(map(tuple, packing.pack(items.repartition(n), 2048).collect())) for n in (3, 11))
+    assert first == second
+    assert sum(r[4] for r in first) / 2048 > 0.9 * len({r[0] for r in first})
+
+
 def test_packing_covers_every_word_without_conflicts(spark):
     texts = [f"t{i} " * (1 + i * 37 % 700) for i in range(200)] + ODD
     packed = packing.pack_documents(docs(spark, texts), capacity=512).collect()
