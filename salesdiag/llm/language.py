@@ -20,6 +20,7 @@ from salesdiag.llm.common import in_training_part, small_slices
 from salesdiag.sources.schema import read_table
 
 TRIGRAMS = 1 << 15
+SCORES = 1 << 26  # scores held at a time
 NONE = TRIGRAMS  # the trigram number of what belongs to no word
 # First UTF-8 bytes of scripts: Latin, Greek, Cyrillic, Armenian and Hebrew, Arabic,
 # South and South-East Asian, Georgian to Greek extended, Kana, Han, Hangul, others.
@@ -89,17 +90,79 @@ def best_languages(scores: np.ndarray, words: np.ndarray, start: np.ndarray, pen
     return out
 
 
+def piece_size(model: Model) -> int:
+    """Bytes of text whose scores in all languages take about a quarter of a GB."""
+    return max(1 << 12, min(8 << 20, SCORES // max(1, len(model.languages))))
+
+
+def word_scores(model: Model, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Score of every word in each language, for all texts one after another, and each
+    text's number of words."""
+    codes, starts, script, words = trigrams(texts)
+    if not len(starts):
+        return np.zeros((0, len(model.languages)), np.float32), words
+    return np.add.reduceat(model.scores[codes], starts, axis=0) + model.barred[script], words
+
+
+def pieces(text: str, size: int) -> list[str]:
+    """``text`` cut at white space into pieces of about ``size`` characters. Letters without
+    any white space for as long again are cut too, and then count as several words."""
+    cuts = [0]
+    while len(text) - cuts[-1] > size:
+        space = re.compile(r"\s").search(text, cuts[-1] + size, cuts[-1] + 2 * size)
+        cuts.append(space.start() if space else min(len(text), cuts[-1] + 2 * size))
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True) if b > a]
+
+
+def long_text_languages(model: Model, text: str, size: int, penalty: float) -> np.ndarray:
+    """The language of every word of one very long text. The values at the start of each
+    piece are kept, and the choices within it are worked out again on the way back."""
+
+    def walk(scores: np.ndarray, value: np.ndarray, begins: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        stays, tops = np.ones(scores.shape, bool), np.zeros(len(scores), np.int16)
+        for t, own in enumerate(scores):
+            if t or not begins:
+                tops[t] = value.argmax()
+                switched = value[tops[t]] - penalty
+                stays[t] = value >= switched
+                value = np.maximum(value, switched)
+            value = value + own
+        return value, stays, tops
+
+    parts, values, known = pieces(text, size), [model.start], [False]
+    for part in parts:
+        scores = word_scores(model, [part])[0]
+        values.append(walk(scores, values[-1], not known[-1])[0] if len(scores) else values[-1])
+        known.append(known[-1] or len(scores) > 0)
+    state, found = int(values[-1].argmax()), []
+    for part, value, begun in zip(reversed(parts), values[-2::-1], known[-2::-1], strict=True):
+        scores = word_scores(model, [part])[0]
+        _, stays, tops = walk(scores, value, not begun)
+        own = np.zeros(len(scores), np.int16)
+        for t in range(len(scores) - 1, -1, -1):
+            own[t] = state
+            state = state if stays[t, state] else int(tops[t])
+        found.append(own)
+    return np.concatenate(found[::-1])
+
+
 def identify(model: Model, texts: list[str | None], penalty: float) -> list[tuple[str, float, list[dict]]]:
     """Language, its share of the words, and the spans, for each whole text."""
     has_letter = [bool(t) and A_LETTER.search(t) is not None for t in texts]
     if not model.languages:
         return [("und", 0.0, [])] * len(texts)
-    codes, starts, script, words = trigrams([t if ok else "" for t, ok in zip(texts, has_letter, strict=True)])
-    if len(starts):
-        scores = np.add.reduceat(model.scores[codes], starts, axis=0) + model.barred[script]
+    size = piece_size(model)
+    if len(texts) > 1 and (long := [i for i, t in enumerate(texts) if t and len(t) > size]):
+        found = identify(model, [None if i in long else t for i, t in enumerate(texts)], penalty)
+        for i in long:
+            found[i] = identify(model, [texts[i]], penalty)[0]
+        return found
+    if len(texts) == 1 and has_letter[0] and len(texts[0]) > size:
+        chosen = long_text_languages(model, texts[0], size, penalty)
+        words = np.array([len(chosen)])
     else:
-        scores = np.zeros((0, len(model.languages)), np.float32)
-    chosen = best_languages(scores, words, model.start, penalty)
+        scores, words = word_scores(model, [t if ok else "" for t, ok in zip(texts, has_letter, strict=True)])
+        chosen = best_languages(scores, words, model.start, penalty)
     found, at = [], 0
     for ok, n in zip(has_letter, words.tolist(), strict=True):
         own, at = chosen[at : at + n], at + n
@@ -157,7 +220,7 @@ def identify_languages(docs: DataFrame, penalty: float = 12.0) -> DataFrame:
     span = pa.list_(pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("lang", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", piece_size(model.value)):
             lang, score, spans = zip(*identify(model.value, batch.column(2).to_pylist(), penalty), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(lang), pa.array(score), pa.array(spans, span)],

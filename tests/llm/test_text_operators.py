@@ -316,3 +316,23 @@ def test_training_sequences_are_written_as_shards(spark, sf0001):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ordered = training_order.in_training_order(spark.read.parquet(f"{sf0001}/documents.parquet"), path)
     assert ordered.orderBy("slot").collect() == rows
+
+
+def test_languages_of_a_long_text_do_not_depend_on_its_pieces(monkeypatch):
+    rng = np.random.default_rng(8)
+    # Made-up languages of their own letters, many of them without a word in the text.
+    letters = {f"l{i}": "abcdefghijklmnopqrstuvwxyz"[i : i + 9] for i in range(15)}
+    write = lambda lang, n: " ".join("".join(rng.choice(list(letters[lang]), 5)) for _ in range(n))
+    counts, scripts = {}, {}
+    for lang in letters:
+        codes, _, script, _ = language.trigrams([write(lang, 2000)])
+        counts[lang] = np.bincount(codes, minlength=language.TRIGRAMS + 1)[: language.TRIGRAMS]
+        scripts[lang] = np.bincount(script, minlength=len(language.SCRIPT_STARTS))
+    model = language.Model(counts, scripts)
+    text = "1234 " * 2000 + " ".join(write(lang, 300) for lang in ("l0", "l9", "l3", "l14")) + " 99" * 3000
+    whole = language.identify(model, [text], 12.0)
+    monkeypatch.setattr(language, "SCORES", 1)
+    assert language.piece_size(model) * 4 < len(text)
+    assert language.identify(model, [text], 12.0) == whole and len(whole[0][2]) >= 4
+    assert language.identify(model, ["abc", text, None], 12.0)[1] == whole[0]
+    assert "".join(language.pieces("a" * 50000 + " b", 4096)) == "a" * 50000 + " b"
