@@ -1,9 +1,9 @@
 """A gated recurrent language model over words, in numpy.
 
-The output softmax is factored into classes. Frequent words stand in classes of
-``PER_CLASS`` words, each chosen by a second softmax. All other words stand in
-classes by their ending, where a word's share of the class's corpus count is its
-probability. Texts run through in parallel lanes; a lane carries its state from
+The output softmax is factored into classes, each with a second softmax over its
+members. Frequent words stand in classes of ``PER_CLASS`` words. All other words share
+the last class, whose members are word endings; a word's share of its ending's corpus
+count is its probability. So a frequent word never pays for the endings. Texts run through in parallel lanes; a lane carries its state from
 window to window and drops it only where a new text begins.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 
 PER_CLASS, WORD_CLASSES, ENDING_CLASSES = 64, 32, 96
 FREQUENT = PER_CLASS * WORD_CLASSES
-CLASSES = WORD_CLASSES + ENDING_CLASSES
+CLASSES = WORD_CLASSES + 1
 STATE = 32
 
 Net = dict[str, np.ndarray]
@@ -24,11 +24,11 @@ Net = dict[str, np.ndarray]
 def new_net(words: np.ndarray, endings: np.ndarray, seed: int = 0) -> Net:
     """A net that starts as the unigram model of the counts of the frequent ``words``
     and of the words by ``endings``. Tokens below FREQUENT are words, later ones
-    ending classes."""
+    endings."""
     rng = np.random.default_rng(seed)
     full = np.zeros(FREQUENT)
     full[: len(words)] = words
-    classes = np.r_[full.reshape(WORD_CLASSES, PER_CLASS).sum(1), endings] + 1.0
+    classes = np.r_[full.reshape(WORD_CLASSES, PER_CLASS).sum(1), np.sum(endings)] + 1.0
     return {
         "input": (rng.standard_normal((FREQUENT + ENDING_CLASSES, 3 * STATE)) * 0.3).astype(np.float32),
         "state": (rng.standard_normal((STATE, 3 * STATE)) * STATE**-0.5).astype(np.float32),
@@ -36,6 +36,8 @@ def new_net(words: np.ndarray, endings: np.ndarray, seed: int = 0) -> Net:
         "class_bias": np.log(classes / classes.sum()).astype(np.float32),
         "word": np.zeros((WORD_CLASSES, STATE, PER_CLASS), np.float32),
         "word_bias": np.log(full + 0.01).astype(np.float32).reshape(WORD_CLASSES, PER_CLASS),
+        "ending": np.zeros((STATE, ENDING_CLASSES), np.float32),
+        "ending_bias": np.log(np.asarray(endings) + 1.0).astype(np.float32),
     }
 
 
@@ -91,15 +93,19 @@ def weighed(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.nda
     return x
 
 
-def class_of(tokens: np.ndarray) -> np.ndarray:
-    return np.where(tokens < FREQUENT, tokens // PER_CLASS, tokens - FREQUENT + WORD_CLASSES)
+def by_class(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts tokens of one class together, the classes in that order, and
+    where each class that occurs stands in it."""
+    classes = np.minimum(tokens // PER_CLASS, WORD_CLASSES).astype(np.uint8)
+    order = np.argsort(classes, kind="stable")
+    classes = classes[order]
+    bounds = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
+    return order, classes, [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a]
 
 
-def by_class(tokens: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """The positions of the frequent words of each class."""
-    order = np.argsort(class_of(tokens), kind="stable")
-    bounds = np.searchsorted(class_of(tokens)[order], np.arange(WORD_CLASSES + 1))
-    return [(c, order[a:b]) for c, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a]
+def members(values: Net, c: int) -> tuple[np.ndarray, np.ndarray]:
+    """Views of the weights and biases, or of their slopes, of the members of a class."""
+    return (values["word"][c], values["word_bias"][c]) if c < WORD_CLASSES else (values["ending"], values["ending_bias"])
 
 
 def run_window(net: Net, before: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: list | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -124,10 +130,14 @@ def run_window(net: Net, before: np.ndarray, fresh: np.ndarray, state: np.ndarra
 
 
 def log_chances(net: Net, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Natural log probability of each token: of its class, and of a frequent word in it."""
-    out = log_share(weighed(states, net["class"], net["class_bias"]), class_of(tokens))
-    for c, rows in by_class(tokens):
-        out[rows] += log_share(weighed(states[rows], net["word"][c], net["word_bias"][c]), tokens[rows] % PER_CLASS)
+    """Natural log probability of each token: of its class, and of the member in it."""
+    order, classes, found = by_class(tokens)
+    states, tokens = states[order], tokens[order]
+    chances = log_share(weighed(states, net["class"], net["class_bias"]), classes)
+    for c, rows in found:
+        chances[rows] += log_share(weighed(states[rows], *members(net, c)), tokens[rows] - c * PER_CLASS)
+    out = np.empty_like(chances)
+    out[order] = chances
     return out
 
 
@@ -197,22 +207,24 @@ def slopes_of(net: Net, real: np.ndarray, tokens: np.ndarray, before: np.ndarray
     """The state after a window, and the slopes of its mean loss per lane and step."""
     keep: list = []
     states, last = run_window(net, before, fresh, state, keep)
-    flat, wanted, scale = states[real], tokens[real], np.float32(1 / max(1, real.sum()))
-    slopes = {"word": np.zeros_like(net["word"]), "word_bias": np.zeros_like(net["word_bias"])}
+    order, classes, found = by_class(tokens[real])
+    places, scale = np.flatnonzero(real)[order], np.float32(1 / max(1, len(order)))
+    flat, wanted = states.reshape(-1, STATE)[places], tokens.reshape(-1)[places]
+    slopes = {k: np.zeros_like(net[k]) for k in ("word", "word_bias", "ending", "ending_bias")}
     wrong = softmax(weighed(flat, net["class"], net["class_bias"]))
-    wrong[class_of(wanted), np.arange(len(wanted))] -= 1
+    wrong[classes, np.arange(len(wanted))] -= 1
     wrong *= scale
     slopes["class"], slopes["class_bias"] = (wrong @ flat).T, wrong.sum(1)
-    back = (net["class"] @ wrong).T
-    for c, rows in by_class(wanted):
-        own = flat[rows]
-        wrong = softmax(weighed(own, net["word"][c], net["word_bias"][c]))
-        wrong[wanted[rows] % PER_CLASS, np.arange(len(rows))] -= 1
+    back = wrong.T @ net["class"].T
+    for c, rows in found:
+        own, (weights, bias), (to_weights, to_bias) = flat[rows], members(net, c), members(slopes, c)
+        wrong = softmax(weighed(own, weights, bias))
+        wrong[wanted[rows] - c * PER_CLASS, np.arange(len(own))] -= 1
         wrong *= scale
-        slopes["word"][c], slopes["word_bias"][c] = (wrong @ own).T, wrong.sum(1)
-        back[rows] += (net["word"][c] @ wrong).T
+        to_weights[:], to_bias[:] = (wrong @ own).T, wrong.sum(1)
+        back[rows] += wrong.T @ weights.T
     to_states = np.zeros_like(states)
-    to_states[real] = back
+    to_states.reshape(-1, STATE)[places] = back
     # What the slopes at a state are multiplied by on their way into its step.
     old, own, stay, reset, new = map(np.array, zip(*keep, strict=True))
     by_new = (1 - stay) * (1 - new * new)
@@ -232,9 +244,7 @@ def slopes_of(net: Net, real: np.ndarray, tokens: np.ndarray, before: np.ndarray
     slopes["state"] = old.reshape(-1, STATE).T @ to_own.reshape(-1, 3 * STATE)
     to_input = to_own
     to_input[:, :, 2 * STATE :] = to_new
-    order = np.argsort(before.reshape(-1), kind="stable")
-    read = before.reshape(-1)[order]
-    starts = np.flatnonzero(np.r_[True, read[1:] != read[:-1]])
     slopes["input"] = np.zeros_like(net["input"])
-    slopes["input"][read[starts]] = np.add.reduceat(to_input.reshape(-1, 3 * STATE)[order], starts, axis=0)
+    cells = before.reshape(-1, 1) * np.intp(3 * STATE) + np.arange(3 * STATE)
+    np.add.at(slopes["input"].reshape(-1), cells.reshape(-1), to_input.reshape(-1))
     return last, slopes
