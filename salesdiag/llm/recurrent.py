@@ -244,7 +244,9 @@ def slopes_of(net: Net, real: np.ndarray, tokens: np.ndarray, before: np.ndarray
     slopes["state"] = old.reshape(-1, STATE).T @ to_own.reshape(-1, 3 * STATE)
     to_input = to_own
     to_input[:, :, 2 * STATE :] = to_new
-    slopes["input"] = np.zeros_like(net["input"])
+    # Of the same type object as the values added: arrays of a net that came with a task have
+    # an equal type of their own, for which ``add.at`` is many times slower.
+    slopes["input"] = np.zeros(net["input"].shape, to_input.dtype)
     cells = before.reshape(-1, 1) * np.intp(3 * STATE) + np.arange(3 * STATE)
     np.add.at(slopes["input"].reshape(-1), cells.reshape(-1), to_input.reshape(-1))
     return last, slopes
