@@ -10,10 +10,10 @@ reaches every file system that Spark reaches, and only when it is complete.
 from __future__ import annotations
 
 import datetime as _dt
-import io
 import sys
+import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
@@ -28,6 +28,8 @@ from salesdiag.sources.xlsx import sheet_xml
 from salesdiag.sources.xlsx import write_workbook as zip_sheets
 
 COMPLETE_MARKER = "_DIAGNOSIS_COMPLETE"
+# Bytes of a workbook or its sheets that pass between tasks in one row.
+PIECE = 1 << 20
 
 
 # ------------------------------------------------------------ locations
@@ -190,15 +192,17 @@ def write_files(files: DataFrame, paths: Mapping[int, str], folder: str) -> None
     """Write whole binary files to any file system that Spark can write to.
 
     ``files`` has ``file_no`` and ``content``, and ``paths`` the new path of each number, all on the
-    file system of ``folder``. Contents must end with a line feed. They are written as text
-    of one line each, so Spark's own writer and its commits do the work: a task that is
-    lost leaves nothing behind. Files get their names by renaming once all are complete.
+    file system of ``folder``. A file may come in several rows of one partition, in their order.
+    Each row's content must end with a line feed. They are written as lines of text, so
+    Spark's own writer and its commits do the work: a task that is lost leaves nothing
+    behind. Files get their names by renaming once all are complete.
     """
     spark = files.sparkSession
     stage = f"{folder.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     # The writer ends every line with the line feed that is taken off here.
     text = F.expr("substring(content, 1, length(content) - 1)").cast("string").alias("value")
-    files.select("file_no", text).write.partitionBy("file_no").text(stage)
+    lines = files.select("file_no", text, F.monotonically_increasing_id().alias("place")).sortWithinPartitions("file_no", "place")
+    lines.select("file_no", "value").write.partitionBy("file_no").text(stage)
     for number, path in paths.items():
         if path_exists(spark, path):
             raise FileExistsError(path)
@@ -209,43 +213,87 @@ def write_files(files: DataFrame, paths: Mapping[int, str], folder: str) -> None
     fs.delete(made, True)
 
 
+def _joined(chunks: Iterable[str]) -> Iterator[str]:
+    """The same text in chunks of about ``PIECE`` characters."""
+    held, size = [], 0
+    for chunk in chunks:
+        held.append(chunk)
+        size += len(chunk)
+        if size >= PIECE:
+            yield "".join(held)
+            held, size = [], 0
+    yield "".join(held)
+
+
 def _sheet_encoder(index: int, columns: list[str]):
-    """Task function: rows (file_no, cells of a row), sorted by file, to one sheet per file."""
+    """Task function: rows (file_no, cells of a row), sorted by file, to the pieces of one sheet per file."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
         for number, own in groupby(rows, key=itemgetter(0)):
-            xml = "".join(sheet_xml(columns, (row[1:] for row in own))).encode()
-            yield pa.RecordBatch.from_pydict({"file_no": pa.array([number], pa.int64()), "sheet_index": pa.array([index], pa.int32()), "xml": pa.array([xml], pa.binary())})
+            for piece, xml in enumerate(_joined(sheet_xml(columns, (row[1:] for row in own)))):
+                yield pa.RecordBatch.from_pydict(
+                    {"file_no": pa.array([number], pa.int64()), "sheet_index": pa.array([index], pa.int32()), "piece": pa.array([piece], pa.int32()), "xml": pa.array([xml.encode()], pa.binary())}
+                )
 
     return encode
 
 
+def _sheets_of(pieces: Iterator[tuple], headers: Sequence[tuple[str, list[str]]]) -> list[tuple[str, Iterator[str]]]:
+    """All sheets of one workbook as (name, XML chunks), to be read in their order, from its
+    ``pieces`` (file_no, sheet_index, xml) in order. Sheets without pieces get a header only."""
+    sheets = groupby(pieces, key=itemgetter(1))
+    found = next(sheets, None)
+
+    def chunks(index: int, columns: list[str]) -> Iterator[str]:
+        nonlocal found
+        if found and found[0] is None:
+            found = next(sheets, None)
+        if found and found[0] == index:
+            yield from (xml.as_py().decode() for _, _, xml in found[1])
+            found = next(sheets, None)
+        else:
+            yield from sheet_xml(columns, [])
+
+    return [(name, chunks(i, columns)) for i, (name, columns) in enumerate(headers)]
+
+
+def _workbook_assembler(headers: Sequence[tuple[str, list[str]]]):
+    """Task function: rows (file_no, sheet_index, xml), sorted, to workbooks in pieces that end with a line feed."""
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2), strict=True))
+        for number, own in groupby(rows, key=itemgetter(0)):
+            with tempfile.SpooledTemporaryFile(16 * PIECE) as made:
+                zip_sheets(made, _sheets_of(own, headers))
+                made.seek(0)
+                while lines := made.readlines(PIECE):
+                    yield pa.RecordBatch.from_pydict({"file_no": pa.array([number], pa.int64()), "content": pa.array([b"".join(lines)], pa.binary())})
+
+    return assemble
+
+
 def workbooks(sheets: Sequence[tuple[str, DataFrame, Sequence[str]]], files: DataFrame) -> DataFrame:
-    """One workbook (``file_no``, ``content``) for each ``file_no`` of ``files``.
+    """One workbook for each ``file_no`` of ``files``, as ``write_files`` takes it: rows (``file_no``,
+    ``content``) that hold its pieces in order.
 
     ``sheets`` are (name, report, order). A report's column ``file_no`` says which workbook a row
     belongs to; the other columns are written, sorted by ``order`` with NULL last. A workbook
     gets all sheets, also those without rows. One task encodes a sheet and one zips a
-    workbook, since both are single streams; different workbooks are made in parallel.
+    workbook, since both are single streams; different workbooks are made in parallel. Tasks
+    hold a few pieces at a time, however long a sheet is.
     """
     number = F.col("file_no").cast("long").alias("file_no")
-    parts = files.select(number, F.lit(None).cast("int").alias("sheet_index"), F.lit(None).cast("binary").alias("xml"))
+    parts = files.select(number, *[F.lit(None).cast(t).alias(c) for c, t in (("sheet_index", "int"), ("piece", "int"), ("xml", "binary"))])
     headers = []
     for i, (name, report, order) in enumerate(sheets):
         columns = [c for c in report.columns if c != "file_no"]
         headers.append((name, columns))
         rows = report.select(number, *columns).repartition("file_no")
         rows = rows.sortWithinPartitions("file_no", *[F.col(c).asc_nulls_last() for c in order])
-        parts = parts.unionByName(rows.mapInArrow(_sheet_encoder(i, columns), "file_no long, sheet_index int, xml binary"))
-
-    def assemble(table: pa.Table) -> pa.Table:
-        made = dict(zip(table.column("sheet_index").to_pylist(), table.column("xml").to_pylist(), strict=True))
-        buf = io.BytesIO()
-        zip_sheets(buf, [(name, [made[i].decode()] if i in made else sheet_xml(columns, [])) for i, (name, columns) in enumerate(headers)])
-        return pa.table({"file_no": table.column("file_no")[:1], "content": pa.array([buf.getvalue()], pa.binary())})
-
-    return parts.groupBy("file_no").applyInArrow(assemble, "file_no long, content binary")
+        parts = parts.unionByName(rows.mapInArrow(_sheet_encoder(i, columns), "file_no long, sheet_index int, piece int, xml binary"))
+    parts = parts.repartition("file_no").sortWithinPartitions("file_no", "sheet_index", "piece")
+    return parts.select("file_no", "sheet_index", "xml").mapInArrow(_workbook_assembler(headers), "file_no long, content binary")
 
 
 def write_workbook(sheets: Sequence[tuple[str, DataFrame, Sequence[str]]], path: str) -> None:

@@ -2,12 +2,14 @@
 round trips. The first workbook is hand-written XML, so the reader is not
 only tested against this package's own writer."""
 
+import hashlib
 import io
 import os
 import zipfile
 
 import pytest
 from conftest import rows_of
+from pyspark.sql import functions as F
 
 from salesdiag.plans import diagnosis
 from salesdiag.plans.workbook_runs import diagnose_workbooks
@@ -20,7 +22,7 @@ from salesdiag.sources.workbooks import (
     unreadable_files,
     workbook_scan,
 )
-from salesdiag.sources.xlsx import sheet_xml, write_workbook
+from salesdiag.sources.xlsx import read_cells, sheet_xml, write_workbook
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -149,6 +151,22 @@ GOOD_ROW = ["R1", "Rm", "P", "C", "D1", "Dm", "P", "C", "M1", "Mr", "C", "G", "P
 HEADERS = [LEGACY[c] for c in INGEST_CANON]
 
 
+def test_long_sheet_is_written_in_pieces(spark, scratch):
+    rows = spark.range(60_000).selectExpr("id AS k", "sha2(cast(id AS string), 256) AS t")
+    one = spark.range(1, 2).toDF("file_no")
+    made = sinks.workbooks([("Long", rows.withColumn("file_no", F.lit(1)), ["k"])], one)
+    sizes = [r.n for r in made.select(F.length("content").alias("n")).collect()]
+    assert len(sizes) > 2 and max(sizes) < 2 * sinks.PIECE
+    path = f"{scratch}/long.xlsx"
+    sinks.write_workbook([("Long", rows, ["k"]), ("None", rows.filter("k < 0"), ["k"]), ("Short", rows.filter("k < 3"), ["k"])], path)
+    with open(path, "rb") as file:
+        cells = list(read_cells(file.read()))
+    expected = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(60_000)]
+    assert [c.text for c in cells if c.sheet_name == "Long" and c.column == 2] == ["t", *expected]
+    assert [c.text for c in cells if c.sheet_name == "None"] == ["k", "t"]
+    assert [c.text for c in cells if c.sheet_name == "Short" and c.column == 2] == ["t", *expected[:3]]
+
+
 def test_large_damaged_workbook_gives_no_rows(spark):
     # Made up: the sheet's XML breaks off after 20,000 good rows.
     xml = "".join(sheet_xml(HEADERS, [GOOD_ROW] * 20_000))
