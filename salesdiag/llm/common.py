@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,14 @@ def saved(df: DataFrame) -> DataFrame:
     """The rows of ``df``, written once to the session's checkpoint folder, so
     that several later steps share them and a lost executor costs no recomputation."""
     return df.checkpoint(eager=True)
+
+
+def saved_with_size(df: DataFrame) -> DataFrame:
+    """Like ``saved``, with the real size of the rows as Spark's estimate. Otherwise a
+    checkpoint keeps the estimate of its plan, which multiplies the sizes that a join reads.
+    In a loop of joins its number of digits doubles each round and fills the driver's memory."""
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    kept.count()
+    out = saved(kept)
+    kept.unpersist()
+    return out

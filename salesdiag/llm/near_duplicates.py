@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdiag.llm.common import saved, small_slices, words_of
+from salesdiag.llm.common import saved, saved_with_size, small_slices, words_of
 from salesdiag.sources.schema import read_table
 
 SEED = 42
@@ -191,9 +191,10 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
 
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the links (a, b): one row per linked node with the
-    smallest node it reaches. Labels spread along links and jump to their own
-    label's label, so rounds grow with the logarithm of a chain's length."""
-    both = saved(edges.select("a", "b").union(edges.select("b", "a")))
+    smallest node it reaches. Labels spread along links, are handed on to the node that
+    gave the old label, and jump to their own label's label, so rounds grow with the
+    logarithm of a chain's length."""
+    both = saved_with_size(edges.select("a", "b").union(edges.select("b", "a")))
     labels = saved(both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), F.least("a", "low").alias("label")))
     while True:
         seen = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near"))
@@ -202,8 +203,9 @@ def components(edges: DataFrame) -> DataFrame:
                 "node", F.col("label").alias("was"), F.least("label", "near").alias("label")
             )
         )
-        up = spread.select(F.col("node").alias("label"), F.col("label").alias("top"))
-        labels = saved(spread.join(up, "label", "left").select("node", "was", F.least("label", "top").alias("label")))
+        known = spread.select(F.explode(F.array("node", "was")).alias("label"), F.col("label").alias("top"))
+        up = known.groupBy("label").agg(F.min("top").alias("top"))
+        labels = saved_with_size(spread.join(up, "label", "left").select("node", "was", F.least("label", "top").alias("label")))
         if labels.filter("label <> was").isEmpty():
             return labels.select("node", "label")
         labels = labels.select("node", "label")

@@ -50,6 +50,17 @@ def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
     assert len(found) == len(values) and {r.label for r in found} == {0}
 
 
+def test_long_chains_take_few_rounds_and_keep_size_estimates_small(spark, monkeypatch):
+    nodes = np.random.default_rng(2).permutation(600).tolist()
+    df = spark.createDataFrame(list(zip(nodes, nodes[1:], strict=False)), "a long, b long")
+    rounds, real = [], nd.saved
+    monkeypatch.setattr(nd, "saved", lambda rows: rounds.append(rows) or real(rows))
+    found = nd.components(df)
+    assert {(r.node, r.label) for r in found.collect()} == {(n, 0) for n in nodes}
+    assert len(rounds) <= 15
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 30
+
+
 def test_empty_and_repeated_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicates(empty).collect() == []
