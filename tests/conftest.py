@@ -14,6 +14,8 @@ def spark():
         .appName("salesdiag-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # Tests count jobs, and Spark forgets those beyond this number.
+        .config("spark.ui.retainedJobs", "100000")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
