@@ -62,10 +62,31 @@ def slots(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def token_sequences(docs: DataFrame, ranks: bytes, length: int) -> DataFrame:
-    """Sequences of ``length`` token ids, two bytes each, numbered within their task. An end
-    token, the first id after the ranks, follows each text and fills up the last sequence."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+def frequent_first(docs: DataFrame, tokens: tiktoken.Encoding) -> np.ndarray:
+    """All token ids, the end token included, those most frequent at the start of a few texts first."""
+    texts = docs.select(F.substring(F.col("text").cast("string"), 1, 2000).alias("text")).limit(200).toArrow().column("text")
+    found = [tokens.encode_to_numpy(t or "", disallowed_special=()) for t in texts.to_pylist()]
+    counts = np.bincount(np.concatenate([np.empty(0, np.int64), *found]).astype(np.int64), minlength=tokens.n_vocab + 1)
+    return np.argsort(-counts, kind="stable").astype("<u2")
+
+
+def packed(ids: np.ndarray, places: np.ndarray) -> bytes:
+    """Token ids in about half their space. ``places`` has each id's place by frequency; written
+    as a UTF-8 character, a small one takes a single byte."""
+    text = places[ids].astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    return pa.compress(text.encode("utf-8", "surrogatepass"), "zstd", asbytes=True)
+
+
+def unpacked(content: bytes, order: np.ndarray) -> np.ndarray:
+    """The token ids that were ``packed``; ``order`` has the id at each place."""
+    text = pa.input_stream(pa.py_buffer(content), compression="zstd").read().decode("utf-8", "surrogatepass")
+    return order[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
+
+
+def token_sequences(docs: DataFrame, ranks: bytes, order: np.ndarray, length: int) -> DataFrame:
+    """Sequences of ``length`` token ids, packed by ``order`` and numbered within their task. An
+    end token, the first id after the ranks, follows each text and fills up the last sequence."""
+    shared, places = docs.sparkSession.sparkContext.broadcast(ranks), np.argsort(order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoding(shared.value)
@@ -73,7 +94,7 @@ def token_sequences(docs: DataFrame, ranks: bytes, length: int) -> DataFrame:
 
         def cut(ids: np.ndarray) -> pa.RecordBatch:
             nonlocal done
-            rows = [x.tobytes() for x in ids.reshape(-1, length)]
+            rows = [packed(x, places) for x in ids.reshape(-1, length)]
             numbers, done = np.arange(done, done + len(rows)), done + len(rows)
             return pa.RecordBatch.from_arrays([pa.array([task] * len(rows), pa.int32()), pa.array(numbers), pa.array(rows, pa.binary())], ["task", "number", "tokens"])
 
@@ -99,13 +120,15 @@ def in_training_order(docs: DataFrame, ranks_path: str, length: int = 2048, per_
     ``per_shard`` sequences (the last may have fewer). ``ranks_path`` is a rank file with
     fewer than 65,536 tokens. NULL and empty texts give one end token; no rows give no
     sequences. Repeated rows are kept. Other columns are ignored. The sequences are
-    written once below spark.checkpoint.dir before they are ordered.
+    written once below spark.checkpoint.dir before they are ordered. Until they are in
+    order they stay packed, which halves the disk space of that copy and of the shuffle.
     """
     spark = docs.sparkSession
     with open(ranks_path, "rb") as file:
         ranks = file.read()
     written = f"{spark.sparkContext.getCheckpointDir()}/sequences-{uuid.uuid4().hex}"
-    token_sequences(docs, ranks, length).write.option("compression", "zstd").parquet(written)
+    order = frequent_first(docs, encoding(ranks))
+    token_sequences(docs, ranks, order, length).write.option("compression", "zstd").parquet(written)
     rows = spark.read.parquet(written)
     # One count per task that wrote sequences.
     counts = rows.groupBy("task").agg(F.max("number").alias("last")).toPandas().sort_values("task")
@@ -119,8 +142,14 @@ def in_training_order(docs: DataFrame, ranks_path: str, length: int = 2048, per_
             slot = slots(start + batch.column(1).to_numpy(), total, key)
             yield pa.RecordBatch.from_arrays([pa.array((slot // per_shard).astype(np.int32)), pa.array(slot), batch.column(2)], ["shard", "slot", "tokens"])
 
-    placed = rows.mapInArrow(place, "shard int, slot long, tokens binary")
-    return placed.repartitionById(max(1, -(-total // per_shard)), F.col("shard")).sortWithinPartitions("slot")
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = pa.array([unpacked(x.as_py(), order).tobytes() for x in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), tokens], ["shard", "slot", "tokens"])
+
+    schema = "shard int, slot long, tokens binary"
+    placed = rows.mapInArrow(place, schema).repartitionById(max(1, -(-total // per_shard)), F.col("shard"))
+    return placed.sortWithinPartitions("slot").mapInArrow(unpack, schema)
 
 
 def write_shards(ordered: DataFrame, folder: str) -> None:

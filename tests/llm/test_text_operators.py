@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from salesdiag.llm import language, language_model, mixing, packing, quality, recurrent, surrogates, training_order
@@ -303,6 +304,31 @@ def test_training_order_round_trip(spark, scratch):
     assert training_order.in_training_order(docs(spark, []), path).collect() == []
 
 
+def test_token_ids_are_packed_in_less_space():
+    rng = np.random.default_rng(3)
+    order = rng.permutation(65_536).astype("<u2")
+    places = np.argsort(order)
+    for ids in (order, order[:0], np.array([0xD800, 0xDFFF, 0, 65_535], "<u2")):
+        assert training_order.unpacked(training_order.packed(ids, places), order).tolist() == ids.tolist()
+    # Frequencies as in natural text: the n-th token occurs about 1/n times as often as the first.
+    ids = order[np.minimum(rng.zipf(1.3, 2048), 50_000)]
+    assert len(training_order.packed(ids, places)) < 0.8 * len(pa.compress(ids.tobytes(), "zstd"))
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a rank file")
+def test_sequences_wait_for_their_order_in_little_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/sequences-*"
+    before, rng = set(glob.glob(kept)), np.random.default_rng(5)
+    words = [f"{a}{b}{c}" for a in ("re", "un", "in", "con") for b in ("form", "test", "port", "sign", "act") for c in ("", "s", "ed", "ing", "er")]
+    texts = [" ".join(words[i % 100] for i in rng.zipf(1.3, 3000)) for _ in range(60)]
+    rows = training_order.in_training_order(docs(spark, texts).coalesce(1), path).collect()
+    (folder,) = set(glob.glob(kept)) - before
+    # These rows are shuffled as they are.
+    waiting = spark.read.parquet(folder).agg(F.sum(F.length("tokens"))).first()[0]
+    assert waiting < 0.4 * sum(len(r.tokens) for r in rows)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a rank file")
 def test_training_sequences_are_written_as_shards(spark, sf0001):
     pattern = spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/shards-*"
