@@ -1,10 +1,11 @@
 """A gated recurrent language model over words, in numpy.
 
 The output softmax is factored into classes, each with a second softmax over its
-members. Frequent words stand in classes of ``PER_CLASS`` words. All other words share
-the last class, whose members are word endings; a word's share of its ending's corpus
-count is its probability. So a frequent word never pays for the endings. Texts run through in parallel lanes; a lane carries its state from
-window to window and drops it only where a new text begins.
+members. Frequent words stand in classes by frequency. The members of the last classes
+are word endings, which all other words share; a word's share of its ending's corpus
+count is its probability. What is read often, the first words and the endings, stands in
+small classes, so most tokens pay for few members. Texts run through in parallel lanes; a
+lane carries its state from window to window and drops it only where a new text begins.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ import heapq
 
 import numpy as np
 
-PER_CLASS, WORD_CLASSES, ENDING_CLASSES = 64, 32, 96
-FREQUENT = PER_CLASS * WORD_CLASSES
-CLASSES = WORD_CLASSES + 1
-STATE = 32
+FREQUENT, ENDING_CLASSES, STATE = 2048, 96, 32
+# Members of each class: 2,048 frequent words, then 96 endings.
+SIZES = np.array([16] * 4 + [64] * 7 + [128] * 12 + [32] * 3)
+CLASSES = len(SIZES)
+STARTS = np.cumsum(SIZES) - SIZES
+CLASS_OF = np.repeat(np.arange(CLASSES, dtype=np.uint8), SIZES)
 
 Net = dict[str, np.ndarray]
 
@@ -26,18 +29,16 @@ def new_net(words: np.ndarray, endings: np.ndarray, seed: int = 0) -> Net:
     and of the words by ``endings``. Tokens below FREQUENT are words, later ones
     endings."""
     rng = np.random.default_rng(seed)
-    full = np.zeros(FREQUENT)
-    full[: len(words)] = words
-    classes = np.r_[full.reshape(WORD_CLASSES, PER_CLASS).sum(1), np.sum(endings)] + 1.0
+    full = np.r_[np.full(FREQUENT, 0.01), np.asarray(endings) + 1.0]
+    full[: len(words)] += words
+    classes = np.add.reduceat(full, STARTS) + 1.0
     return {
         "input": (rng.standard_normal((FREQUENT + ENDING_CLASSES, 3 * STATE)) * 0.3).astype(np.float32),
-        "state": (rng.standard_normal((STATE, 3 * STATE)) * STATE**-0.5).astype(np.float32),
-        "class": np.zeros((STATE, CLASSES), np.float32),
+        "state": (rng.standard_normal((STATE, 3 * STATE)) * STATE**-0.5).astype(np.float32).T.copy(),
+        "class": np.zeros((CLASSES, STATE), np.float32),
         "class_bias": np.log(classes / classes.sum()).astype(np.float32),
-        "word": np.zeros((WORD_CLASSES, STATE, PER_CLASS), np.float32),
-        "word_bias": np.log(full + 0.01).astype(np.float32).reshape(WORD_CLASSES, PER_CLASS),
-        "ending": np.zeros((STATE, ENDING_CLASSES), np.float32),
-        "ending_bias": np.log(np.asarray(endings) + 1.0).astype(np.float32),
+        "member": np.zeros((len(full), STATE), np.float32),
+        "member_bias": np.log(full).astype(np.float32),
     }
 
 
@@ -64,18 +65,20 @@ def lanes(texts: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    """In place."""
-    np.negative(x, out=x)
-    np.exp(x, out=x)
-    x += 1
-    return np.reciprocal(x, out=x)
+    """In place, by the tangent, which is faster than the exponential."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    """Of each column, in place."""
+def loss_slopes(x: np.ndarray, chosen: np.ndarray, scale: np.float32) -> np.ndarray:
+    """The softmax of each column less one at its chosen place, times ``scale``. In place."""
     x -= x.max(0)
     np.exp(x, out=x)
-    x /= x.sum(0)
+    x *= scale / x.sum(0)
+    x[chosen, np.arange(len(chosen))] -= scale
     return x
 
 
@@ -88,7 +91,7 @@ def log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 def weighed(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """One column of sums for each state. Columns make the sums over classes fast."""
-    x = weights.T @ states.T
+    x = weights @ states.T
     x += bias[:, None]
     return x
 
@@ -96,7 +99,7 @@ def weighed(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.nda
 def by_class(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
     """An order that puts tokens of one class together, the classes in that order, and
     where each class that occurs stands in it."""
-    classes = np.minimum(tokens // PER_CLASS, WORD_CLASSES).astype(np.uint8)
+    classes = CLASS_OF[tokens]
     order = np.argsort(classes, kind="stable")
     classes = classes[order]
     bounds = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
@@ -105,28 +108,34 @@ def by_class(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int
 
 def members(values: Net, c: int) -> tuple[np.ndarray, np.ndarray]:
     """Views of the weights and biases, or of their slopes, of the members of a class."""
-    return (values["word"][c], values["word_bias"][c]) if c < WORD_CLASSES else (values["ending"], values["ending_bias"])
+    own = slice(STARTS[c], STARTS[c] + SIZES[c])
+    return values["member"][own], values["member_bias"][own]
 
 
 def run_window(net: Net, before: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: list | None = None) -> tuple[np.ndarray, np.ndarray]:
     """States after each step of a window. ``before``: the tokens read; ``fresh``: where a
-    text begins. ``keep`` collects what the way back needs."""
-    given = net["input"][before]
-    states = np.empty((*before.shape, STATE), np.float32)
+    text begins. ``keep`` collects what the way back needs. Inside, lanes are columns,
+    so that each gate lies in unbroken memory."""
+    states = np.empty((len(before), STATE, before.shape[1]), np.float32)
+    # One place for each step, or one that all steps use.
+    steps = 1 if keep is None else len(before)
+    olds, owns, gates, news = (np.empty((steps, n * STATE, before.shape[1]), net["state"].dtype) for n in (1, 3, 2, 1))
+    state = state.T
     for t in range(len(before)):
-        if fresh[t].any():
-            state = state * ~fresh[t][:, None]
-        own = state @ net["state"]
-        gates = sigmoid(given[t, :, : 2 * STATE] + own[:, : 2 * STATE])
-        stay, reset = gates[:, :STATE], gates[:, STATE:]
-        new = reset * own[:, 2 * STATE :]
-        new += given[t, :, 2 * STATE :]
+        old, own, gate, new = olds[t % steps], owns[t % steps], gates[t % steps], news[t % steps]
+        given = net["input"][before[t]].T.copy()
+        np.multiply(state, ~fresh[t], out=old)
+        np.matmul(net["state"], old, out=own)
+        sigmoid(np.add(given[: 2 * STATE], own[: 2 * STATE], out=gate))
+        np.multiply(gate[STATE:], own[2 * STATE :], out=new)
+        new += given[2 * STATE :]
         np.tanh(new, out=new)
-        if keep is not None:
-            keep.append((state, own[:, 2 * STATE :], stay, reset, new))
-        state = new + stay * (state - new)
-        states[t] = state
-    return states, state
+        state = np.subtract(old, new, out=states[t])
+        state *= gate[:STATE]
+        state += new
+    if keep is not None:
+        keep += [olds, owns[:, 2 * STATE :], gates[:, :STATE], gates[:, STATE:], news]
+    return states.transpose(0, 2, 1), state.T
 
 
 def log_chances(net: Net, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -135,7 +144,7 @@ def log_chances(net: Net, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     states, tokens = states[order], tokens[order]
     chances = log_share(weighed(states, net["class"], net["class_bias"]), classes)
     for c, rows in found:
-        chances[rows] += log_share(weighed(states[rows], *members(net, c)), tokens[rows] - c * PER_CLASS)
+        chances[rows] += log_share(weighed(states[rows], *members(net, c)), tokens[rows] - STARTS[c])
     out = np.empty_like(chances)
     out[order] = chances
     return out
@@ -210,43 +219,40 @@ def slopes_of(net: Net, real: np.ndarray, tokens: np.ndarray, before: np.ndarray
     order, classes, found = by_class(tokens[real])
     places, scale = np.flatnonzero(real)[order], np.float32(1 / max(1, len(order)))
     flat, wanted = states.reshape(-1, STATE)[places], tokens.reshape(-1)[places]
-    slopes = {k: np.zeros_like(net[k]) for k in ("word", "word_bias", "ending", "ending_bias")}
-    wrong = softmax(weighed(flat, net["class"], net["class_bias"]))
-    wrong[classes, np.arange(len(wanted))] -= 1
-    wrong *= scale
-    slopes["class"], slopes["class_bias"] = (wrong @ flat).T, wrong.sum(1)
-    back = wrong.T @ net["class"].T
+    slopes = {k: np.zeros_like(net[k]) for k in ("member", "member_bias")}
+    wrong = loss_slopes(weighed(flat, net["class"], net["class_bias"]), classes, scale)
+    slopes["class"], slopes["class_bias"] = wrong @ flat, wrong.sum(1)
+    back = wrong.T @ net["class"]
     for c, rows in found:
         own, (weights, bias), (to_weights, to_bias) = flat[rows], members(net, c), members(slopes, c)
-        wrong = softmax(weighed(own, weights, bias))
-        wrong[wanted[rows] - c * PER_CLASS, np.arange(len(own))] -= 1
-        wrong *= scale
-        to_weights[:], to_bias[:] = (wrong @ own).T, wrong.sum(1)
-        back[rows] += wrong.T @ weights.T
-    to_states = np.zeros_like(states)
-    to_states.reshape(-1, STATE)[places] = back
+        wrong = loss_slopes(weighed(own, weights, bias), wanted[rows] - STARTS[c], scale)
+        to_weights[:], to_bias[:] = wrong @ own, wrong.sum(1)
+        back[rows] += wrong.T @ weights
+    to_states = np.zeros((before.size, STATE), states.dtype)
+    to_states[places] = back
+    to_states = to_states.reshape(states.shape).transpose(0, 2, 1).copy()
     # What the slopes at a state are multiplied by on their way into its step.
-    old, own, stay, reset, new = map(np.array, zip(*keep, strict=True))
+    old, own, stay, reset, new = keep
     by_new = (1 - stay) * (1 - new * new)
     by_stay, by_reset = (old - new) * stay * (1 - stay), own * reset * (1 - reset)
-    goes_on, back_in = ~fresh[:, :, None], np.ascontiguousarray(net["state"].T)
-    to_own, later = np.empty((*before.shape, 3 * STATE), states.dtype), np.zeros_like(state)
-    to_new = np.empty_like(states)
+    goes_on, back_in = ~fresh, net["state"].T.copy()
+    to_own, later = np.empty((len(before), 3 * STATE, before.shape[1]), states.dtype), np.zeros_like(to_states[0])
+    to_new = np.empty_like(to_states)
     for t in range(len(before) - 1, -1, -1):
         up = later + to_states[t]
         np.multiply(up, by_new[t], out=to_new[t])
-        np.multiply(up, by_stay[t], out=to_own[t, :, :STATE])
-        np.multiply(to_new[t], by_reset[t], out=to_own[t, :, STATE : 2 * STATE])
-        np.multiply(to_new[t], reset[t], out=to_own[t, :, 2 * STATE :])
-        later = up * stay[t]
-        later += to_own[t] @ back_in
+        np.multiply(up, by_stay[t], out=to_own[t, :STATE])
+        np.multiply(to_new[t], by_reset[t], out=to_own[t, STATE : 2 * STATE])
+        np.multiply(to_new[t], reset[t], out=to_own[t, 2 * STATE :])
+        later = np.multiply(up, stay[t], out=up)
+        later += back_in @ to_own[t]
         later *= goes_on[t]
-    slopes["state"] = old.reshape(-1, STATE).T @ to_own.reshape(-1, 3 * STATE)
-    to_input = to_own
-    to_input[:, :, 2 * STATE :] = to_new
+    slopes["state"] = (to_own @ old.transpose(0, 2, 1)).sum(0)
+    to_own[:, 2 * STATE :] = to_new
+    to_input = to_own.transpose(0, 2, 1).reshape(-1)
     # Of the same type object as the values added: arrays of a net that came with a task have
     # an equal type of their own, for which ``add.at`` is many times slower.
     slopes["input"] = np.zeros(net["input"].shape, to_input.dtype)
     cells = before.reshape(-1, 1) * np.intp(3 * STATE) + np.arange(3 * STATE)
-    np.add.at(slopes["input"].reshape(-1), cells.reshape(-1), to_input.reshape(-1))
+    np.add.at(slopes["input"].reshape(-1), cells.reshape(-1), to_input)
     return last, slopes

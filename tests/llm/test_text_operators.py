@@ -258,6 +258,16 @@ def test_recurrent_slopes_equal_differences():
     assert np.allclose(recurrent.log_likelihoods(net, texts, width=2, length=4), alone, rtol=1e-4)
 
 
+def test_common_tokens_pay_for_few_members():
+    assert recurrent.SIZES.sum() == recurrent.FREQUENT + recurrent.ENDING_CLASSES == len(recurrent.CLASS_OF)
+    assert recurrent.SIZES[: recurrent.CLASS_OF[recurrent.FREQUENT]].sum() == recurrent.FREQUENT
+    # Half the tokens are endings; of the others, the n-th word occurs 1/n times as often as the first.
+    shares = np.r_[1 / np.arange(1, recurrent.FREQUENT + 1), np.ones(recurrent.ENDING_CLASSES)]
+    for part in (shares[: recurrent.FREQUENT], shares[recurrent.FREQUENT :]):
+        part /= 2 * part.sum()
+    assert recurrent.CLASSES + shares @ recurrent.SIZES[recurrent.CLASS_OF] < 80
+
+
 def test_document_scores(spark, monkeypatch):
     from zlib import crc32
 
